@@ -344,3 +344,32 @@ def daily_facts_from_samples(spark, root, as_of=DEFAULT_AS_OF):
         "duration_min", "distance_km", "kcal")
     return D.daily_facts(j.checkins, j.sets, band_days, band_workouts, j.food,
                          j.staged_plan, j.staged_goals, as_of)
+
+
+# Model, history and whole-run jobs.
+def next_energy_model(spark, root, as_of=DEFAULT_AS_OF):
+    """Next-morning energy predicted for every day by a population model."""
+    from trainbook.operators.model import next_energy_model as _model
+    return _model(_j(spark, root, as_of).daily)
+
+
+def history_replay(spark, root, history_path=None):
+    """Plan history rebuilt by replaying every run in time order, stored after each step."""
+    from trainbook.plans.stateful import replay_history
+    from trainbook.sources.store import run_dir
+    path = history_path or run_dir(spark, "plan-history-replay")
+    return replay_history(spark, read_table(spark, root, "plan_observations"), X.PLAN_KEYS, path)
+
+
+def restated_days(spark, root, cutoff=None, as_of="2026-09-30"):
+    """Days whose daily rows change when data arriving after `cutoff` is added."""
+    import datetime as dt
+    from trainbook.plans.stateful import restated_days as _restated
+    cutoff = cutoff or dt.datetime(2026, 10, 1)
+    return _restated(_j(spark, root), cutoff, as_of)
+
+
+def nightly_refresh(spark, root, out_dir=None, as_of=DEFAULT_AS_OF):
+    """The whole nightly job; returns its data-check report."""
+    from trainbook.plans.nightly import nightly_refresh as _nightly
+    return _nightly(spark, root, out_dir, as_of)

@@ -51,6 +51,14 @@ class Journal:
         return cls(spark, t("journal_files"), t("plan_observations"), t("goal_observations"),
                    t("food_days"), t("subjects"), as_of=as_of)
 
+    def using(self, **tables: DataFrame) -> "Journal":
+        """A copy whose named tables (any property below) are replaced, for
+        example by tables that a job has already written."""
+        other = Journal(self.spark, self.journal_files, self.plan_observations, self.goal_observations,
+                        self.food_days, self.subjects, as_of=self.as_of, food_since=self.food_since)
+        other.__dict__.update(tables)
+        return other
+
     # Notes and raw tables.
     @cached_property
     def notes(self) -> DataFrame:

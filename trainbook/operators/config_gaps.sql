@@ -1,0 +1,17 @@
+-- Spans with no plan or goals.
+-- needs: staged_plan, staged_goals
+WITH r AS (
+  SELECT subject_id, 'plan' AS kind, valid_from, valid_to FROM staged_plan
+  UNION ALL SELECT subject_id, 'goals', valid_from, valid_to FROM staged_goals
+), keys AS (SELECT DISTINCT subject_id, kind FROM r),
+spans AS (SELECT * FROM r WHERE valid_from < valid_to),
+bounds AS (
+  SELECT k.subject_id, k.kind, DATE '1900-01-01' AS p FROM keys k
+  UNION SELECT subject_id, kind, valid_to FROM spans
+), gaps AS (
+  SELECT b.subject_id, b.kind, b.p AS gap_from,
+         coalesce((SELECT min(s.valid_from) FROM spans s WHERE s.subject_id = b.subject_id AND s.kind = b.kind AND s.valid_from >= b.p), DATE '9999-12-31') AS gap_to
+  FROM bounds b
+  WHERE NOT EXISTS (SELECT 1 FROM spans s WHERE s.subject_id = b.subject_id AND s.kind = b.kind AND s.valid_from <= b.p AND b.p < s.valid_to)
+)
+SELECT subject_id, kind, gap_from, gap_to FROM gaps WHERE gap_from < gap_to

@@ -1,0 +1,13 @@
+-- The daily table.
+-- needs: daily_plan_status, daily_nutrition, daily_strength, daily_cardio, stage_checkins, stage_health, next_checkins
+SELECT p.subject_id, p.date, p.weekday, p.planned_session, p.is_planned_training, p.plan_status,
+       n.kcal_target, n.protein_target, n.kcal, n.protein_g, n.carbs_g, n.fat_g, n.food_status, n.hit_protein,
+       st.exercises, st.sets, st.volume_kg, c.energy, c.mood, c.gut, coalesce(h.sleep_h, c.sleep_h_manual) AS sleep_h,
+       h.resting_hr, h.steps, ca.cardio_min, ca.cardio_km, ca.workout_kcal, x.next_energy, x.next_mood, x.next_gut
+FROM daily_plan_status p
+JOIN daily_nutrition n ON n.subject_id = p.subject_id AND n.date = p.date
+LEFT JOIN daily_strength st ON st.subject_id = p.subject_id AND st.date = p.date
+LEFT JOIN daily_cardio ca ON ca.subject_id = p.subject_id AND ca.date = p.date
+LEFT JOIN stage_checkins c ON c.subject_id = p.subject_id AND c.date = p.date
+LEFT JOIN stage_health h ON h.subject_id = p.subject_id AND h.date = p.date
+LEFT JOIN next_checkins x ON x.subject_id = p.subject_id AND x.date = p.date

@@ -1,0 +1,17 @@
+-- Daily intake against targets.
+-- needs: plan_as_of, goals_as_of, food_daily
+WITH t AS (
+  SELECT p.subject_id, p.date,
+         CASE WHEN p.is_planned_training THEN g.kcal_training ELSE g.kcal_rest END AS kcal_target,
+         CASE WHEN p.is_planned_training THEN g.protein_training ELSE g.protein_rest END AS protein_target,
+         f.kcal, f.protein_g, f.carbs_g, f.fat_g
+  FROM plan_as_of p
+  JOIN goals_as_of g ON g.subject_id = p.subject_id AND g.date = p.date
+  LEFT JOIN food_daily f ON f.subject_id = p.subject_id AND f.date = p.date
+)
+SELECT subject_id, date, kcal_target, protein_target, kcal, protein_g, carbs_g, fat_g,
+       CASE WHEN kcal IS NULL THEN 'not_logged' WHEN kcal_target IS NULL THEN 'no_target'
+            WHEN kcal < 0.5 * kcal_target THEN 'incomplete' WHEN kcal > 1.1 * kcal_target THEN 'over'
+            WHEN kcal < 0.9 * kcal_target THEN 'under' ELSE 'on_target' END AS food_status,
+       protein_g >= protein_target AS hit_protein
+FROM t

@@ -1,0 +1,11 @@
+-- Daily plan status.
+-- needs: plan_as_of, daily_strength, date_spine
+SELECT p.subject_id, p.date, s.weekday, p.planned_session, p.is_planned_training,
+       st.subject_id IS NOT NULL AS did_strength,
+       CASE WHEN p.is_planned_training AND st.subject_id IS NOT NULL THEN 'done'
+            WHEN p.is_planned_training AND p.date = DATE '2026-12-31' THEN 'planned'
+            WHEN p.is_planned_training THEN 'skipped'
+            WHEN st.subject_id IS NOT NULL THEN 'extra' ELSE 'rest' END AS plan_status
+FROM plan_as_of p
+JOIN date_spine s ON s.subject_id = p.subject_id AND s.date = p.date
+LEFT JOIN daily_strength st ON st.subject_id = p.subject_id AND st.date = p.date

@@ -1,0 +1,8 @@
+-- Daily wellbeing.
+-- needs: date_spine, stage_checkins, stage_health, next_checkins
+SELECT s.subject_id, s.date, c.energy, c.mood, c.gut, coalesce(h.sleep_h, c.sleep_h_manual) AS sleep_h,
+       h.resting_hr, h.steps, n.next_energy, n.next_mood, n.next_gut
+FROM date_spine s
+LEFT JOIN stage_checkins c ON c.subject_id = s.subject_id AND c.date = s.date
+LEFT JOIN stage_health h ON h.subject_id = s.subject_id AND h.date = s.date
+LEFT JOIN next_checkins n ON n.subject_id = s.subject_id AND n.date = s.date

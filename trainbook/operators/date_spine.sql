@@ -1,0 +1,11 @@
+-- Dense calendar per person.
+-- needs: stage_checkins, stage_sets, stage_health, food_daily
+WITH d AS (
+  SELECT subject_id, date FROM stage_checkins UNION ALL SELECT subject_id, date FROM stage_sets
+  UNION ALL SELECT subject_id, date FROM stage_health UNION ALL SELECT subject_id, date FROM food_daily
+), s AS (
+  SELECT subject_id, min(date) AS start FROM d GROUP BY subject_id HAVING min(date) <= DATE '2026-12-31'
+), days AS (
+  SELECT subject_id, CAST(unnest(generate_series(CAST(start AS TIMESTAMP), TIMESTAMP '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS date FROM s
+)
+SELECT subject_id, date, lower(dayname(date)) AS weekday FROM days

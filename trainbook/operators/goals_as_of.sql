@@ -1,0 +1,5 @@
+-- Targets in force per day.
+-- needs: date_spine, staged_goals
+SELECT s.subject_id, s.date, g.kcal_training, g.protein_training, g.kcal_rest, g.protein_rest
+FROM date_spine s
+LEFT JOIN staged_goals g ON g.subject_id = s.subject_id AND g.valid_from <= s.date AND s.date < g.valid_to

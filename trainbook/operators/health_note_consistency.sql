@@ -1,0 +1,5 @@
+-- Health notes against band figures.
+-- needs: stage_health, wearable_daily
+SELECT h.subject_id, h.date, h.file, h.sleep_h AS note_sleep_h, w.sleep_h AS band_sleep_h, h.resting_hr AS note_resting_hr,
+       w.resting_hr AS band_resting_hr, h.steps AS note_steps, w.steps AS band_steps
+FROM stage_health h JOIN wearable_daily w ON w.subject_id = h.subject_id AND w.date = h.date

@@ -1,0 +1,9 @@
+-- Monthly summary.
+-- needs: daily_facts
+SELECT subject_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS days,
+       count(*) FILTER (WHERE plan_status = 'done') AS done, count(*) FILTER (WHERE plan_status = 'skipped') AS skipped,
+       count(*) FILTER (WHERE plan_status = 'extra') AS extra,
+       count(*) FILTER (WHERE food_status <> 'not_logged') AS food_logged,
+       count(*) FILTER (WHERE food_status = 'on_target') AS on_target,
+       avg(sleep_h) AS avg_sleep_h, avg(steps) AS avg_steps, avg(energy) AS avg_energy, sum(volume_kg) AS volume_kg
+FROM daily_facts GROUP BY ALL

@@ -1,0 +1,8 @@
+-- Personal records.
+-- needs: exercise_sessions
+WITH b AS (
+  SELECT subject_id, exercise, date, est_1rm_kg,
+         max(est_1rm_kg) OVER (PARTITION BY subject_id, exercise ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_best_kg
+  FROM exercise_sessions
+)
+SELECT * FROM b WHERE est_1rm_kg IS NOT NULL AND (previous_best_kg IS NULL OR est_1rm_kg > previous_best_kg)

@@ -1,0 +1,5 @@
+-- Plan in force per day.
+-- needs: date_spine, staged_plan
+SELECT s.subject_id, s.date, p.session AS planned_session, coalesce(p.is_training, false) AS is_planned_training
+FROM date_spine s
+LEFT JOIN staged_plan p ON p.subject_id = s.subject_id AND p.weekday = s.weekday AND p.valid_from <= s.date AND s.date < p.valid_to

@@ -1,0 +1,7 @@
+-- Weekly protein hit rate.
+-- needs: daily_facts
+SELECT subject_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(hit_protein) AS judged_days,
+       count(*) FILTER (WHERE hit_protein) AS hit_days,
+       CASE WHEN count(hit_protein) > 0 THEN CAST(count(*) FILTER (WHERE hit_protein) AS DOUBLE) / count(hit_protein) END AS hit_share,
+       count(*) FILTER (WHERE hit_protein AND is_planned_training) AS training_hit_days
+FROM daily_facts GROUP BY ALL

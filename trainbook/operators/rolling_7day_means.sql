@@ -1,0 +1,7 @@
+-- Trailing seven-day means.
+-- needs: daily_facts
+WITH days AS (SELECT DISTINCT subject_id, date FROM daily_facts)
+SELECT d.subject_id, d.date, avg(f.sleep_h) AS sleep_h_7d, avg(f.steps) AS steps_7d, avg(f.kcal) AS kcal_7d,
+       avg(f.energy) AS energy_7d, count(f.sleep_h) AS days_with_sleep
+FROM days d JOIN daily_facts f ON f.subject_id = d.subject_id AND f.date BETWEEN d.date - 6 AND d.date
+GROUP BY d.subject_id, d.date

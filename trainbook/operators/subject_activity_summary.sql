@@ -1,0 +1,12 @@
+-- Data per person.
+-- needs: date_spine, dated_notes, food_daily, plan_history, goals_history
+SELECT s.subject_id,
+       (SELECT min(date) FROM date_spine d WHERE d.subject_id = s.subject_id) AS first_day,
+       (SELECT count(*) FROM date_spine d WHERE d.subject_id = s.subject_id) AS spine_days,
+       (SELECT count(*) FROM dated_notes n WHERE n.subject_id = s.subject_id AND n.folder = 'Days') AS days_notes,
+       (SELECT count(*) FROM dated_notes n WHERE n.subject_id = s.subject_id AND n.folder = 'Workouts') AS workout_notes,
+       (SELECT count(*) FROM dated_notes n WHERE n.subject_id = s.subject_id AND n.folder = 'Health') AS health_notes,
+       (SELECT count(*) FROM food_daily f WHERE f.subject_id = s.subject_id) AS food_days,
+       (SELECT count(*) FROM plan_history p WHERE p.subject_id = s.subject_id) AS plan_versions,
+       (SELECT count(*) FROM goals_history g WHERE g.subject_id = s.subject_id) AS goal_versions
+FROM subjects s

@@ -1,0 +1,11 @@
+-- Adherence per weekday.
+-- needs: daily_facts
+WITH per AS (
+  SELECT weekday, subject_id, count(*) FILTER (WHERE is_planned_training AND plan_status <> 'planned') AS planned,
+         count(*) FILTER (WHERE plan_status = 'done') AS done, count(*) FILTER (WHERE plan_status = 'skipped') AS skipped
+  FROM daily_facts GROUP BY ALL
+)
+SELECT weekday, sum(planned) AS planned, sum(done) AS done, sum(skipped) AS skipped,
+       CASE WHEN sum(planned) > 0 THEN CAST(sum(done) AS DOUBLE) / sum(planned) END AS done_share,
+       count(*) FILTER (WHERE planned > 0) AS subjects
+FROM per GROUP BY weekday

@@ -1,0 +1,7 @@
+-- Labels outside the allowed lists.
+-- needs: staged_plan, daily_facts
+SELECT 'plan' AS table_name, 'weekday' AS column_name, weekday AS value, count(*) AS rows FROM staged_plan WHERE weekday NOT IN ('monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday') GROUP BY weekday
+UNION ALL
+SELECT 'daily' AS table_name, 'plan_status' AS column_name, plan_status AS value, count(*) AS rows FROM daily_facts WHERE plan_status NOT IN ('done', 'planned', 'skipped', 'extra', 'rest') GROUP BY plan_status
+UNION ALL
+SELECT 'daily' AS table_name, 'food_status' AS column_name, food_status AS value, count(*) AS rows FROM daily_facts WHERE food_status NOT IN ('not_logged', 'no_target', 'incomplete', 'over', 'under', 'on_target') GROUP BY food_status

@@ -1,0 +1,44 @@
+-- The daily table with band figures in place of Health notes.
+-- needs: stage_checkins, stage_sets, food_daily, wearable_daily, wearable_workouts, staged_plan, staged_goals, daily_strength, next_checkins
+WITH d AS (
+  SELECT subject_id, date FROM stage_checkins UNION ALL SELECT subject_id, date FROM stage_sets
+  UNION ALL SELECT subject_id, date FROM wearable_daily UNION ALL SELECT subject_id, date FROM food_daily
+), st AS (
+  SELECT subject_id, min(date) AS start FROM d GROUP BY subject_id HAVING min(date) <= DATE '2026-12-31'
+), spine AS (
+  SELECT subject_id, date, lower(dayname(date)) AS weekday FROM (
+    SELECT subject_id, CAST(unnest(generate_series(CAST(start AS TIMESTAMP), TIMESTAMP '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS date FROM st)
+), cardio AS (
+  SELECT subject_id, date,
+         sum(duration_min) FILTER (WHERE NOT (contains(w, 'strength') OR contains(w, 'siłow'))) AS cardio_min,
+         sum(distance_km) AS cardio_km, sum(kcal) AS workout_kcal
+  FROM (SELECT *, lower(regexp_replace(workout, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS w FROM wearable_workouts) GROUP BY subject_id, date
+), base AS (
+  SELECT s.subject_id, s.date, s.weekday, p.session AS planned_session, coalesce(p.is_training, false) AS is_planned_training,
+         g.kcal_training, g.protein_training, g.kcal_rest, g.protein_rest, ds.subject_id IS NOT NULL AS did,
+         ds.exercises, ds.sets, ds.volume_kg
+  FROM spine s
+  LEFT JOIN staged_plan p ON p.subject_id = s.subject_id AND p.weekday = s.weekday AND p.valid_from <= s.date AND s.date < p.valid_to
+  LEFT JOIN staged_goals g ON g.subject_id = s.subject_id AND g.valid_from <= s.date AND s.date < g.valid_to
+  LEFT JOIN daily_strength ds ON ds.subject_id = s.subject_id AND ds.date = s.date
+), t AS (
+  SELECT b.*, CASE WHEN is_planned_training THEN kcal_training ELSE kcal_rest END AS kcal_target,
+         CASE WHEN is_planned_training THEN protein_training ELSE protein_rest END AS protein_target,
+         f.kcal, f.protein_g, f.carbs_g, f.fat_g
+  FROM base b LEFT JOIN food_daily f ON f.subject_id = b.subject_id AND f.date = b.date
+)
+SELECT t.subject_id, t.date, t.weekday, t.planned_session, t.is_planned_training,
+       CASE WHEN is_planned_training AND did THEN 'done' WHEN is_planned_training AND t.date = DATE '2026-12-31' THEN 'planned'
+            WHEN is_planned_training THEN 'skipped' WHEN did THEN 'extra' ELSE 'rest' END AS plan_status,
+       kcal_target, protein_target, t.kcal, protein_g, carbs_g, fat_g,
+       CASE WHEN t.kcal IS NULL THEN 'not_logged' WHEN kcal_target IS NULL THEN 'no_target'
+            WHEN t.kcal < 0.5 * kcal_target THEN 'incomplete' WHEN t.kcal > 1.1 * kcal_target THEN 'over'
+            WHEN t.kcal < 0.9 * kcal_target THEN 'under' ELSE 'on_target' END AS food_status,
+       protein_g >= protein_target AS hit_protein, exercises, sets, volume_kg,
+       c.energy, c.mood, c.gut, coalesce(w.sleep_h, c.sleep_h_manual) AS sleep_h, w.resting_hr, w.steps,
+       ca.cardio_min, ca.cardio_km, ca.workout_kcal, x.next_energy, x.next_mood, x.next_gut
+FROM t
+LEFT JOIN stage_checkins c ON c.subject_id = t.subject_id AND c.date = t.date
+LEFT JOIN wearable_daily w ON w.subject_id = t.subject_id AND w.date = t.date
+LEFT JOIN cardio ca ON ca.subject_id = t.subject_id AND ca.date = t.date
+LEFT JOIN next_checkins x ON x.subject_id = t.subject_id AND x.date = t.date

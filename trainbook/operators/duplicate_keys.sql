@@ -1,0 +1,9 @@
+-- Repeated per-person dates.
+-- needs: stage_checkins, stage_health, daily_facts, weekly_training
+SELECT 'checkins' AS table_name, 'date' AS column_name, subject_id, date AS value, count(*) AS rows FROM stage_checkins WHERE date IS NOT NULL GROUP BY subject_id, date HAVING count(*) > 1
+UNION ALL
+SELECT 'health' AS table_name, 'date' AS column_name, subject_id, date AS value, count(*) AS rows FROM stage_health WHERE date IS NOT NULL GROUP BY subject_id, date HAVING count(*) > 1
+UNION ALL
+SELECT 'daily' AS table_name, 'date' AS column_name, subject_id, date AS value, count(*) AS rows FROM daily_facts WHERE date IS NOT NULL GROUP BY subject_id, date HAVING count(*) > 1
+UNION ALL
+SELECT 'weekly_training' AS table_name, 'week_start' AS column_name, subject_id, week_start AS value, count(*) AS rows FROM weekly_training WHERE week_start IS NOT NULL GROUP BY subject_id, week_start HAVING count(*) > 1

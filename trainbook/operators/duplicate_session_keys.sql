@@ -1,0 +1,3 @@
+-- Repeated session keys.
+-- needs: exercise_sessions
+SELECT subject_id, date, exercise, count(*) AS rows FROM exercise_sessions GROUP BY ALL HAVING count(*) > 1

@@ -1,0 +1,17 @@
+-- NULLs in required columns.
+-- needs: stage_checkins, stage_sets, stage_health, stage_workouts, daily_facts, weekly_training
+SELECT 'checkins' AS table_name, 'date' AS column_name, 'error' AS severity, subject_id, CAST(file AS VARCHAR) AS file, CAST(NULL AS DATE) AS row_date FROM stage_checkins WHERE date IS NULL
+UNION ALL
+SELECT 'health' AS table_name, 'date' AS column_name, 'error' AS severity, subject_id, CAST(file AS VARCHAR) AS file, CAST(NULL AS DATE) AS row_date FROM stage_health WHERE date IS NULL
+UNION ALL
+SELECT 'sets' AS table_name, 'reps' AS column_name, 'warn' AS severity, subject_id, CAST(file AS VARCHAR) AS file, date AS row_date FROM stage_sets WHERE reps IS NULL
+UNION ALL
+SELECT 'workouts' AS table_name, 'duration_min' AS column_name, 'warn' AS severity, subject_id, CAST(file AS VARCHAR) AS file, date AS row_date FROM stage_workouts WHERE duration_min IS NULL
+UNION ALL
+SELECT 'daily' AS table_name, 'date' AS column_name, 'error' AS severity, subject_id, CAST(NULL AS VARCHAR) AS file, CAST(NULL AS DATE) AS row_date FROM daily_facts WHERE date IS NULL
+UNION ALL
+SELECT 'daily' AS table_name, 'plan_status' AS column_name, 'error' AS severity, subject_id, CAST(NULL AS VARCHAR) AS file, date AS row_date FROM daily_facts WHERE plan_status IS NULL
+UNION ALL
+SELECT 'daily' AS table_name, 'food_status' AS column_name, 'error' AS severity, subject_id, CAST(NULL AS VARCHAR) AS file, date AS row_date FROM daily_facts WHERE food_status IS NULL
+UNION ALL
+SELECT 'weekly_training' AS table_name, 'week_start' AS column_name, 'error' AS severity, subject_id, CAST(NULL AS VARCHAR) AS file, CAST(NULL AS DATE) AS row_date FROM weekly_training WHERE week_start IS NULL

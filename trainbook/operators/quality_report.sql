@@ -1,0 +1,59 @@
+-- One row per data check.
+-- needs: range_violations, null_violations, duplicate_keys, accepted_value_violations, duplicate_session_keys, lost_text_warnings, note_date_errors
+WITH checks(check_name, table_name, column_name, severity) AS (VALUES
+  ('between:checkins.energy', 'checkins', 'energy', 'error'),
+  ('between:checkins.mood', 'checkins', 'mood', 'error'),
+  ('between:checkins.gut', 'checkins', 'gut', 'error'),
+  ('between:sets.reps', 'sets', 'reps', 'error'),
+  ('between:sets.weight_kg', 'sets', 'weight_kg', 'error'),
+  ('between:health.sleep_h', 'health', 'sleep_h', 'error'),
+  ('between:health.resting_hr', 'health', 'resting_hr', 'error'),
+  ('between:health.steps', 'health', 'steps', 'error'),
+  ('between:workouts.duration_min', 'workouts', 'duration_min', 'error'),
+  ('between:workouts.distance_km', 'workouts', 'distance_km', 'error'),
+  ('between:workouts.kcal', 'workouts', 'kcal', 'error'),
+  ('between:goals.kcal_training', 'goals', 'kcal_training', 'error'),
+  ('between:goals.kcal_rest', 'goals', 'kcal_rest', 'error'),
+  ('between:goals.protein_training', 'goals', 'protein_training', 'error'),
+  ('between:goals.protein_rest', 'goals', 'protein_rest', 'error'),
+  ('between:weekly_training.adherence', 'weekly_training', 'adherence', 'error'),
+  ('not_null:checkins.date', 'checkins', 'date', 'error'),
+  ('not_null:health.date', 'health', 'date', 'error'),
+  ('not_null:sets.reps', 'sets', 'reps', 'warn'),
+  ('not_null:workouts.duration_min', 'workouts', 'duration_min', 'warn'),
+  ('not_null:daily.date', 'daily', 'date', 'error'),
+  ('not_null:daily.plan_status', 'daily', 'plan_status', 'error'),
+  ('not_null:daily.food_status', 'daily', 'food_status', 'error'),
+  ('not_null:weekly_training.week_start', 'weekly_training', 'week_start', 'error'),
+  ('unique:checkins.date', 'checkins', 'date', 'error'),
+  ('unique:health.date', 'health', 'date', 'error'),
+  ('unique:daily.date', 'daily', 'date', 'error'),
+  ('unique:weekly_training.week_start', 'weekly_training', 'week_start', 'error'),
+  ('accepted_values:plan.weekday', 'plan', 'weekday', 'error'),
+  ('accepted_values:daily.plan_status', 'daily', 'plan_status', 'error'),
+  ('accepted_values:daily.food_status', 'daily', 'food_status', 'error'),
+  ('unique_combination:exercise_sessions.date,exercise', 'exercise_sessions', 'date,exercise', 'error'),
+  ('lost_text:checkins.energy', 'checkins', 'energy', 'warn'),
+  ('lost_text:checkins.mood', 'checkins', 'mood', 'warn'),
+  ('lost_text:checkins.gut', 'checkins', 'gut', 'warn'),
+  ('lost_text:checkins.sleep_h_manual', 'checkins', 'sleep_h_manual', 'warn'),
+  ('lost_text:health.sleep_h', 'health', 'sleep_h', 'warn'),
+  ('lost_text:health.resting_hr', 'health', 'resting_hr', 'warn'),
+  ('lost_text:health.steps', 'health', 'steps', 'warn'),
+  ('lost_text:goals.kcal_training', 'goals', 'kcal_training', 'warn'),
+  ('lost_text:goals.protein_training', 'goals', 'protein_training', 'warn'),
+  ('lost_text:goals.kcal_rest', 'goals', 'kcal_rest', 'warn'),
+  ('lost_text:goals.protein_rest', 'goals', 'protein_rest', 'warn'),
+  ('note_errors:notes.file', 'notes', 'file', 'warn')
+), failing AS (
+  SELECT 'between:' || table_name || '.' || column_name AS check_name FROM range_violations
+  UNION ALL SELECT 'not_null:' || table_name || '.' || column_name FROM null_violations
+  UNION ALL SELECT 'unique:' || table_name || '.' || column_name FROM duplicate_keys
+  UNION ALL SELECT 'accepted_values:' || table_name || '.' || column_name FROM accepted_value_violations
+  UNION ALL SELECT 'unique_combination:exercise_sessions.date,exercise' FROM duplicate_session_keys
+  UNION ALL SELECT 'lost_text:' || table_name || '.' || column_name FROM lost_text_warnings
+  UNION ALL SELECT 'note_errors:notes.file' FROM note_date_errors
+), counts AS (SELECT check_name, count(*) AS failures FROM failing GROUP BY check_name)
+SELECT c.check_name, c.table_name, c.column_name, c.severity, coalesce(n.failures, 0) AS failures,
+       CASE WHEN coalesce(n.failures, 0) = 0 THEN 'pass' ELSE c.severity END AS status
+FROM checks c LEFT JOIN counts n ON n.check_name = c.check_name

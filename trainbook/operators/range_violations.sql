@@ -1,0 +1,33 @@
+-- Rows outside the configured inclusive ranges.
+-- needs: stage_checkins, stage_sets, stage_health, stage_workouts, staged_goals, weekly_training
+SELECT 'checkins' AS table_name, 'energy' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(energy AS DOUBLE) AS value FROM stage_checkins WHERE energy < 1 OR energy > 5
+UNION ALL
+SELECT 'checkins' AS table_name, 'mood' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(mood AS DOUBLE) AS value FROM stage_checkins WHERE mood < 1 OR mood > 5
+UNION ALL
+SELECT 'checkins' AS table_name, 'gut' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(gut AS DOUBLE) AS value FROM stage_checkins WHERE gut < 1 OR gut > 5
+UNION ALL
+SELECT 'sets' AS table_name, 'reps' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(reps AS DOUBLE) AS value FROM stage_sets WHERE reps < 1 OR reps > 100
+UNION ALL
+SELECT 'sets' AS table_name, 'weight_kg' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(weight_kg AS DOUBLE) AS value FROM stage_sets WHERE weight_kg < 0 OR weight_kg > 400
+UNION ALL
+SELECT 'health' AS table_name, 'sleep_h' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(sleep_h AS DOUBLE) AS value FROM stage_health WHERE sleep_h < 0 OR sleep_h > 16
+UNION ALL
+SELECT 'health' AS table_name, 'resting_hr' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(resting_hr AS DOUBLE) AS value FROM stage_health WHERE resting_hr < 30 OR resting_hr > 120
+UNION ALL
+SELECT 'health' AS table_name, 'steps' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(steps AS DOUBLE) AS value FROM stage_health WHERE steps < 0 OR steps > 100000
+UNION ALL
+SELECT 'workouts' AS table_name, 'duration_min' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(duration_min AS DOUBLE) AS value FROM stage_workouts WHERE duration_min < 1 OR duration_min > 600
+UNION ALL
+SELECT 'workouts' AS table_name, 'distance_km' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(distance_km AS DOUBLE) AS value FROM stage_workouts WHERE distance_km < 0 OR distance_km > 300
+UNION ALL
+SELECT 'workouts' AS table_name, 'kcal' AS column_name, subject_id, date AS row_date, CAST(file AS VARCHAR) AS file, CAST(kcal AS DOUBLE) AS value FROM stage_workouts WHERE kcal < 0 OR kcal > 5000
+UNION ALL
+SELECT 'goals' AS table_name, 'kcal_training' AS column_name, subject_id, valid_from AS row_date, CAST(NULL AS VARCHAR) AS file, CAST(kcal_training AS DOUBLE) AS value FROM staged_goals WHERE kcal_training < 800 OR kcal_training > 6000
+UNION ALL
+SELECT 'goals' AS table_name, 'kcal_rest' AS column_name, subject_id, valid_from AS row_date, CAST(NULL AS VARCHAR) AS file, CAST(kcal_rest AS DOUBLE) AS value FROM staged_goals WHERE kcal_rest < 800 OR kcal_rest > 6000
+UNION ALL
+SELECT 'goals' AS table_name, 'protein_training' AS column_name, subject_id, valid_from AS row_date, CAST(NULL AS VARCHAR) AS file, CAST(protein_training AS DOUBLE) AS value FROM staged_goals WHERE protein_training < 0 OR protein_training > 400
+UNION ALL
+SELECT 'goals' AS table_name, 'protein_rest' AS column_name, subject_id, valid_from AS row_date, CAST(NULL AS VARCHAR) AS file, CAST(protein_rest AS DOUBLE) AS value FROM staged_goals WHERE protein_rest < 0 OR protein_rest > 400
+UNION ALL
+SELECT 'weekly_training' AS table_name, 'adherence' AS column_name, subject_id, week_start AS row_date, CAST(NULL AS VARCHAR) AS file, CAST(adherence AS DOUBLE) AS value FROM weekly_training WHERE adherence < 0 OR adherence > 1

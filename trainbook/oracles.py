@@ -15,8 +15,11 @@ from pathlib import Path
 PACKAGE = Path(__file__).parent
 
 
-def _files() -> dict[str, Path]:
-    return {p.stem: p for p in sorted(PACKAGE.rglob("*.sql"))}
+def _files(extra_dirs=()) -> dict[str, Path]:
+    found = {p.stem: p for p in sorted(PACKAGE.rglob("*.sql"))}
+    for d in extra_dirs:
+        found.update({p.stem: p for p in sorted(Path(d).rglob("*.sql"))})
+    return found
 
 
 def _parse(path: Path) -> tuple[list[str], str]:
@@ -29,9 +32,9 @@ def _parse(path: Path) -> tuple[list[str], str]:
     return needs, "\n".join(body).strip()
 
 
-def reference_sql(name: str) -> str:
+def reference_sql(name: str, extra_dirs=()) -> str:
     """One DuckDB statement computing `name` from the landing tables."""
-    files = _files()
+    files = _files(extra_dirs)
     order: list[str] = []
     seen: set[str] = set()
 
@@ -51,8 +54,8 @@ def reference_sql(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM (\n{body}\n)"
 
 
-def all_sql(names=None) -> dict[str, str]:
+def all_sql(names=None, extra_dirs=()) -> dict[str, str]:
     """Reference SQL for every query (or the given names) that has a file."""
-    files = _files()
+    files = _files(extra_dirs)
     wanted = files if names is None else [n for n in names if n in files]
-    return {n: reference_sql(n) for n in wanted}
+    return {n: reference_sql(n, extra_dirs) for n in wanted}

@@ -1,0 +1,3 @@
+-- The nightly job returns the data-check report over the tables it built.
+-- needs: quality_report
+SELECT * FROM quality_report

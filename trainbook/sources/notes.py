@@ -69,6 +69,12 @@ def note_date_errors(notes: DataFrame) -> DataFrame:
 NOTES_SCHEMA = "subject_id BIGINT, folder STRING, file STRING, text STRING"
 
 
+def _plain_path(c):
+    """A file path without URL encoding or scheme prefix, so listings and
+    reader paths compare equal."""
+    return F.regexp_replace(F.coalesce(F.try_url_decode(c), c), r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/")
+
+
 def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
                root_files=("Plan.md", "Goals.md")) -> DataFrame:
     """Read `<root>/<subject_id>/<folder>/*.md` and `<root>/<subject_id>/<root file>`.
@@ -92,15 +98,21 @@ def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 continue
             raise
-        segs = F.split(F.col("path"), "/")
+        # The binaryFile source skips zero-byte files; its file listing does
+        # not, so contents are joined onto the listing and an empty file
+        # gets ''. Only file names pass through the driver, as in any scan.
+        listing = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path STRING")
+        contents = raw.select(_plain_path(F.col("path")).alias("_p"), "content")
+        files = listing.select(_plain_path(F.col("path")).alias("_p")).join(contents, "_p", "left")
+        segs = F.split(F.col("_p"), "/")
         n = F.size(segs)
-        subject_at = n - 2 if folder == "" else n - 3
+        subject_at = n - 1 if folder == "" else n - 2
         frames.append(
-            raw.select(
+            files.select(
                 F.element_at(segs, subject_at).try_cast("bigint").alias("subject_id"),
                 F.lit(folder).alias("folder"),
-                F.url_decode(F.element_at(segs, -1)).alias("file"),
-                F.decode(F.col("content"), "UTF-8").alias("text"),
+                F.element_at(segs, -1).alias("file"),
+                F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("text"),
             ).where(F.col("file").endswith(".md"))
         )
     if not frames:

@@ -221,8 +221,10 @@ def daily_facts(checkins: DataFrame, sets: DataFrame, health: DataFrame, workout
     (the sample-based variant); by default the Health notes start it.
     """
     start_health = health if spine_health is None else spine_health
-    spine = date_spine(logged_dates(checkins, sets, start_health, food), as_of)
     strength = daily_strength(sets)
+    # The strength aggregate has a row for exactly the days with set rows, so
+    # the calendar reads it instead of the sets, and the plan reuses its shuffle.
+    spine = date_spine(logged_dates(checkins, strength, start_health, food), as_of)
     days = goals_as_of(plan_as_of(spine, plan), goals)
     days = (
         days.join(food.select(*DAY, *FOOD_COLUMNS), DAY, "left")

@@ -213,3 +213,61 @@ def quality_report(spark: SparkSession, ranges: DataFrame, nulls: DataFrame, dup
     return report.select(
         "check_name", "table_name", "column_name", "severity", failures.alias("failures"),
         F.when(failures == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"))
+
+
+def _counts_row(df: DataFrame, named: list[tuple[str, F.Column]]) -> DataFrame:
+    """One aggregation over `df` giving a (check_name, failures) row per named count."""
+    agg = df.agg(*[c.alias(f"_c{i}") for i, (_, c) in enumerate(named)])
+    cells = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(f"_c{i}").cast("bigint").alias("failures"))
+                      for i, (n, _) in enumerate(named)])
+    return agg.select(F.inline(cells))
+
+
+def _grouped_count(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Failures of a uniqueness check: the number of keys that occur more than once."""
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return repeated.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.lit(name).alias("check_name"), "failures")
+
+
+def check_counts(tables: dict[str, DataFrame], raw_checkins: DataFrame, raw_health: DataFrame,
+                 goal_ranges: DataFrame, sessions: DataFrame, note_errors: DataFrame) -> DataFrame:
+    """Failure count of every check, with one aggregation per table.
+
+    Row checks (ranges, required columns, lost text) become `count_if`
+    columns of a single pass over their table, label checks count distinct
+    offending values, and uniqueness checks count repeated keys. The counts
+    equal the row counts of the matching violation queries.
+    """
+    per_table: dict[str, list[tuple[str, F.Column]]] = {}
+    for t, c, lo, hi in RANGE_CHECKS:
+        per_table.setdefault(t, []).append((f"between:{t}.{c}", F.count_if(~F.col(c).between(lo, hi))))
+    for t, c, _ in NOT_NULL_CHECKS:
+        per_table.setdefault(t, []).append((f"not_null:{t}.{c}", F.count_if(F.col(c).isNull())))
+    for t, c, values in ACCEPTED_CHECKS:
+        bad = F.when(~F.col(c).isin(list(values)), F.col(c))
+        per_table.setdefault(t, []).append((f"accepted_values:{t}.{c}", F.count_distinct(bad)))
+    frames = [_counts_row(tables[t], named) for t, named in per_table.items()]
+    for t, c in UNIQUE_CHECKS:
+        frames.append(_grouped_count(tables[t].where(F.col(c).isNotNull()), f"unique:{t}.{c}", ["subject_id", c]))
+    frames.append(_grouped_count(sessions, "unique_combination:exercise_sessions.date,exercise",
+                                 ["subject_id", "date", "exercise"]))
+    sources = {"checkins": raw_checkins, "health": raw_health, "goals": goal_ranges}
+    lost: dict[str, list[tuple[str, F.Column]]] = {}
+    for table, typed, raw in LOST_TEXT_CHECKS:
+        raw_col = F.col(raw)
+        lost.setdefault(table, []).append(
+            (f"lost_text:{table}.{typed}", F.count_if(raw_col.isNotNull() & _converted(table, typed, raw_col).isNull())))
+    frames += [_counts_row(sources[t], named) for t, named in lost.items()]
+    frames.append(note_errors.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        F.lit("note_errors:notes.file").alias("check_name"), "failures"))
+    return _union(frames)
+
+
+def report_from_counts(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """Join failure counts to the list of checks and decide pass, warn or error."""
+    report = check_list(spark).join(counts, "check_name", "left")
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+    return report.select(
+        "check_name", "table_name", "column_name", "severity", failures.alias("failures"),
+        F.when(failures == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"))

@@ -181,7 +181,8 @@ class Journal:
         return Q.lost_text_warnings(self.raw_checkins, self.raw_health, goal_ranges)
 
     def quality_report(self) -> DataFrame:
-        return Q.quality_report(
-            self.spark, self.range_violations(), self.null_violations(), self.duplicate_keys(),
-            self.accepted_value_violations(), self.duplicate_session_keys(),
-            self.lost_text_warnings(), self.note_errors)
+        """One row per data check, counted with one aggregation per table."""
+        goal_ranges = H.validity_intervals(self.goals_history, X.GOAL_KEYS)
+        counts = Q.check_counts(self.check_tables, self.raw_checkins, self.raw_health, goal_ranges,
+                                self.sessions, self.note_errors)
+        return Q.report_from_counts(self.spark, counts)

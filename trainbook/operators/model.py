@@ -2,7 +2,7 @@
 activity and intake.
 
 Training uses Spark ML's distributed linear regression over the daily table;
-missing inputs are imputed with population medians and flagged, so days with
+missing inputs are filled with training medians and flagged, so days with
 partial data still score. People are split into training and held-out groups
 by a hash of their id, so the held-out error measures how the model does on
 people it has not seen.
@@ -11,24 +11,28 @@ people it has not seen.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC = ["sleep_h", "steps", "kcal", "protein_g", "volume_kg", "cardio_min", "energy"]
-FLAGS = {
-    "trained": F.col("plan_status").isin("done", "extra"),
-    "planned_training": F.col("is_planned_training"),
-    "skipped": F.col("plan_status") == "skipped",
-}
+FLAGS = ["trained", "planned_training", "skipped"]
+
+
+def _flags() -> dict:
+    return {
+        "trained": F.col("plan_status").isin("done", "extra"),
+        "planned_training": F.col("is_planned_training"),
+        "skipped": F.col("plan_status") == "skipped",
+    }
 
 
 def _features(daily: DataFrame, holdout_share: float) -> DataFrame:
     rows = daily.select(
         "subject_id", "date", F.col("next_energy").cast("double").alias("label"),
         *[F.col(c).cast("double").alias(c) for c in NUMERIC],
-        *[F.coalesce(e, F.lit(False)).cast("double").alias(n) for n, e in FLAGS.items()],
+        *[F.coalesce(e, F.lit(False)).cast("double").alias(n) for n, e in _flags().items()],
         *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in NUMERIC],
     )
     bucket = F.pmod(F.xxhash64("subject_id"), F.lit(1000)) / F.lit(1000.0)
@@ -44,15 +48,20 @@ def next_energy_model(daily: DataFrame, holdout_share: float = 0.2, reg: float =
     # Fitting passes over the data several times; cut the lineage once so the
     # daily table is not recomputed on every pass.
     rows = _features(daily, holdout_share).checkpoint()
+    train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
+    # Medians of the training rows fill missing inputs (0 where a column has
+    # no value at all); one row of medians comes back to the driver.
+    medians = train.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in NUMERIC]).first()
     imputed = [f"{c}_filled" for c in NUMERIC]
+    rows = rows.select("*", *[F.coalesce(F.col(c), F.lit(medians[c] if medians[c] is not None else 0.0))
+                              .cast("double").alias(f"{c}_filled") for c in NUMERIC])
+    train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
     stages = [
-        Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed + list(FLAGS) + [f"{c}_missing" for c in NUMERIC],
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                          standardization=True),
     ]
-    train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(rows)
     return scored.select("subject_id", "date", "split", F.col("label").alias("next_energy"),

@@ -61,17 +61,16 @@ def header_entries(text: Column) -> Column:
     NULL). When a key repeats, the last line wins, so every key occurs once.
     """
     block = F.regexp_extract(text, HEADER_PATTERN, 1)
-    lines = F.filter(F.split(block, "\n"), lambda line: line.contains(":"))
-    entries = F.transform(
-        lines,
-        lambda line: F.struct(
-            strip(F.substring_index(line, ":", 1)).alias("key"),
-            _clean_header_value(F.regexp_replace(line, r"^[^:]*:", "")).alias("value"),
-        ),
-    )
-    newest_first = F.reverse(entries)
-    keys = F.transform(newest_first, lambda e: e["key"])
-    unique = F.filter(newest_first, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
+    numbered = F.transform(F.split(block, "\n"), lambda line, i: F.struct(
+        strip(F.substring_index(line, ":", 1)).alias("key"), (-i).alias("order"),
+        line.contains(":").alias("has_colon"), line.alias("line")))
+    # Sorting by (key, -position) puts each key's last line first, so a key's
+    # winner is the element whose predecessor has another key: O(n log n).
+    ordered = F.sort_array(F.filter(numbered, lambda e: e["has_colon"]))
+    winners = F.filter(ordered, lambda e, i: (i == 0) | (F.get(ordered, i - 1)["key"] != e["key"]))
+    unique = F.transform(winners, lambda e: F.struct(
+        e["key"].alias("key"),
+        _clean_header_value(F.regexp_replace(e["line"], r"^[^:]*:", "")).alias("value")))
     empty = F.array().cast("array<struct<key:string,value:string>>")
     return F.when(text.rlike(HEADER_PATTERN), unique).otherwise(empty)
 

@@ -12,6 +12,7 @@ run goes on.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,9 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     if loaded_at is None:
         loaded_at = dt.datetime.combine(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1), dt.time(6))
     j = Journal.from_root(spark, root, as_of=as_of)
-    stamp = loaded_at.strftime("%Y%m%dT%H%M%S")
+    # Every run writes new folders (never over an earlier run's), named by the
+    # load time and a run id; publishing points the catalog at the newest.
+    stamp = f"{loaded_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
     raw_frames = {"raw_checkins": j.raw_checkins, "raw_sets": j.raw_sets, "raw_health": j.raw_health,
                   "raw_workouts": j.raw_workouts, "raw_plan": j.raw_plan, "raw_goals": j.raw_goals}

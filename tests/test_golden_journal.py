@@ -107,3 +107,11 @@ def test_subjects_do_not_affect_each_other(spark):
     j = Journal(spark, *both, as_of=AS_OF)
     daily = j.daily.where(F.col("subject_id") == 1)
     assert rows(daily, DAILY_COLS, ["date"]) == EXPECTED_DAILY
+
+
+def test_daily_table_builds_without_food(spark):
+    files, plan, goals, food, subjects = tables(spark)
+    daily = Journal(spark, files, plan, goals, None, subjects, as_of=AS_OF).daily
+    got = {r.date: (r.food_status, r.kcal) for r in daily.collect()}
+    assert got[D(2026, 10, 5)] == ("not_logged", None)
+    assert len(got) == 9

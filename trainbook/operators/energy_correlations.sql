@@ -1,0 +1,19 @@
+-- Per person, Pearson correlation of each day measure with next-morning energy and mood.
+-- needs: daily_facts
+WITH cells AS (
+  SELECT subject_id, 'sleep_h' AS measure, 'next_energy' AS outcome, CAST(sleep_h AS DOUBLE) AS x, CAST(next_energy AS DOUBLE) AS y FROM daily_facts WHERE sleep_h IS NOT NULL AND next_energy IS NOT NULL
+  UNION ALL SELECT subject_id, 'sleep_h' AS measure, 'next_mood' AS outcome, CAST(sleep_h AS DOUBLE) AS x, CAST(next_mood AS DOUBLE) AS y FROM daily_facts WHERE sleep_h IS NOT NULL AND next_mood IS NOT NULL
+  UNION ALL SELECT subject_id, 'steps' AS measure, 'next_energy' AS outcome, CAST(steps AS DOUBLE) AS x, CAST(next_energy AS DOUBLE) AS y FROM daily_facts WHERE steps IS NOT NULL AND next_energy IS NOT NULL
+  UNION ALL SELECT subject_id, 'steps' AS measure, 'next_mood' AS outcome, CAST(steps AS DOUBLE) AS x, CAST(next_mood AS DOUBLE) AS y FROM daily_facts WHERE steps IS NOT NULL AND next_mood IS NOT NULL
+  UNION ALL SELECT subject_id, 'kcal' AS measure, 'next_energy' AS outcome, CAST(kcal AS DOUBLE) AS x, CAST(next_energy AS DOUBLE) AS y FROM daily_facts WHERE kcal IS NOT NULL AND next_energy IS NOT NULL
+  UNION ALL SELECT subject_id, 'kcal' AS measure, 'next_mood' AS outcome, CAST(kcal AS DOUBLE) AS x, CAST(next_mood AS DOUBLE) AS y FROM daily_facts WHERE kcal IS NOT NULL AND next_mood IS NOT NULL
+  UNION ALL SELECT subject_id, 'protein_g' AS measure, 'next_energy' AS outcome, CAST(protein_g AS DOUBLE) AS x, CAST(next_energy AS DOUBLE) AS y FROM daily_facts WHERE protein_g IS NOT NULL AND next_energy IS NOT NULL
+  UNION ALL SELECT subject_id, 'protein_g' AS measure, 'next_mood' AS outcome, CAST(protein_g AS DOUBLE) AS x, CAST(next_mood AS DOUBLE) AS y FROM daily_facts WHERE protein_g IS NOT NULL AND next_mood IS NOT NULL
+  UNION ALL SELECT subject_id, 'volume_kg' AS measure, 'next_energy' AS outcome, CAST(volume_kg AS DOUBLE) AS x, CAST(next_energy AS DOUBLE) AS y FROM daily_facts WHERE volume_kg IS NOT NULL AND next_energy IS NOT NULL
+  UNION ALL SELECT subject_id, 'volume_kg' AS measure, 'next_mood' AS outcome, CAST(volume_kg AS DOUBLE) AS x, CAST(next_mood AS DOUBLE) AS y FROM daily_facts WHERE volume_kg IS NOT NULL AND next_mood IS NOT NULL
+  UNION ALL SELECT subject_id, 'cardio_min' AS measure, 'next_energy' AS outcome, CAST(cardio_min AS DOUBLE) AS x, CAST(next_energy AS DOUBLE) AS y FROM daily_facts WHERE cardio_min IS NOT NULL AND next_energy IS NOT NULL
+  UNION ALL SELECT subject_id, 'cardio_min' AS measure, 'next_mood' AS outcome, CAST(cardio_min AS DOUBLE) AS x, CAST(next_mood AS DOUBLE) AS y FROM daily_facts WHERE cardio_min IS NOT NULL AND next_mood IS NOT NULL
+)
+SELECT subject_id, measure, outcome, count(*) AS pairs,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM cells GROUP BY subject_id, measure, outcome

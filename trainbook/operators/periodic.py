@@ -122,11 +122,14 @@ def energy_correlations(daily: DataFrame, min_pairs: int = 3) -> DataFrame:
     ])
     cells = daily.select("subject_id", F.inline(pairs)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     stats = cells.groupBy("subject_id", "measure", "outcome").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr("x", "y").alias("_r"),
+        F.count(F.lit(1)).alias("pairs"), F.covar_pop("x", "y").alias("_cov"),
         F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
     )
+    # Pearson's r from population moments; try_divide keeps a zero variance
+    # from failing the job (such rows are NULL anyway).
+    r = F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy")))
     ok = (F.col("pairs") >= min_pairs) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return stats.select("subject_id", "measure", "outcome", "pairs", F.when(ok, F.col("_r")).alias("correlation"))
+    return stats.select("subject_id", "measure", "outcome", "pairs", F.when(ok, r).alias("correlation"))
 
 
 def adherence_quantiles_approx(weekly: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -167,3 +170,24 @@ def subject_activity_summary(subjects: DataFrame, spine: DataFrame, dated: DataF
         out = out.join(part, "subject_id", "left")
     counts = ["spine_days", "days_notes", "workout_notes", "health_notes", "food_days", "plan_versions", "goal_versions"]
     return out.select("subject_id", "first_day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def training_load_ratio(spine: DataFrame, strength: DataFrame, acute_days: int = 7, chronic_days: int = 28) -> DataFrame:
+    """Acute-to-chronic training load per person and calendar day.
+
+    Load is the day's strength volume (0 on days without one). Acute load is
+    the sum over the last `acute_days` days; chronic load is the sum over the
+    last `chronic_days` days scaled to the same length; the ratio is NULL when
+    the chronic load is 0. Both windows are range frames over the day number,
+    partitioned by subject (daily grain, so no subject's partition grows with
+    raw data volume).
+    """
+    days = spine.select("subject_id", "date").join(strength.select("subject_id", "date", "volume_kg"),
+                                                   ["subject_id", "date"], "left")
+    load = F.coalesce(F.col("volume_kg"), F.lit(0.0))
+    w = Window.partitionBy("subject_id").orderBy(F.unix_date("date"))
+    acute = F.sum(load).over(w.rangeBetween(-(acute_days - 1), 0))
+    chronic = F.sum(load).over(w.rangeBetween(-(chronic_days - 1), 0)) * F.lit(acute_days / chronic_days)
+    out = days.select("subject_id", "date", acute.alias("acute_load_kg"), chronic.alias("chronic_load_kg"))
+    return out.withColumn("load_ratio", F.when(F.col("chronic_load_kg") > 0,
+                                               F.col("acute_load_kg") / F.col("chronic_load_kg")))

@@ -1,0 +1,15 @@
+-- Acute (7-day) to chronic (28-day, scaled to 7 days) strength load per person and day.
+-- needs: date_spine, daily_strength
+WITH d AS (
+  SELECT s.subject_id, s.date, coalesce(st.volume_kg, 0.0) AS load
+  FROM date_spine s LEFT JOIN daily_strength st ON st.subject_id = s.subject_id AND st.date = s.date
+), w AS (
+  SELECT a.subject_id, a.date,
+         sum(b.load) FILTER (WHERE b.date > a.date - 7) AS acute_load_kg,
+         sum(b.load) * (7.0 / 28.0) AS chronic_load_kg
+  FROM d a JOIN d b ON b.subject_id = a.subject_id AND b.date BETWEEN a.date - 27 AND a.date
+  GROUP BY a.subject_id, a.date
+)
+SELECT subject_id, date, acute_load_kg, chronic_load_kg,
+       CASE WHEN chronic_load_kg > 0 THEN acute_load_kg / chronic_load_kg END AS load_ratio
+FROM w

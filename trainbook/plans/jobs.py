@@ -373,3 +373,14 @@ def nightly_refresh(spark, root, out_dir=None, as_of=DEFAULT_AS_OF):
     """The whole nightly job; returns its data-check report."""
     from trainbook.plans.nightly import nightly_refresh as _nightly
     return _nightly(spark, root, out_dir, as_of)
+
+
+def training_load_ratio(spark, root, as_of=DEFAULT_AS_OF):
+    """Acute (7-day) to chronic (28-day) strength load per person and day."""
+    j = _j(spark, root, as_of)
+    return P.training_load_ratio(j.spine, D.daily_strength(j.sets))
+
+
+def sleep_regularity(spark, root):
+    """Weekly nights slept and spread of bedtimes and wake times from band sleep."""
+    return W.sleep_regularity(sleep_episodes(spark, root))

@@ -22,7 +22,7 @@ from trainbook.operators import sessions as S
 from trainbook.operators import staging as ST
 from trainbook.sources.food import food_daily
 from trainbook.sources.notes import current_notes, dated_notes, note_date_errors
-from trainbook.sources.tables import read_table
+from trainbook.sources.tables import optional_table, read_table
 
 # The calendar end used when a caller gives none: the last day of the data year.
 DEFAULT_AS_OF = "2026-12-31"
@@ -49,7 +49,7 @@ class Journal:
         def t(name):
             return read_table(spark, root, name)
         return cls(spark, t("journal_files"), t("plan_observations"), t("goal_observations"),
-                   t("food_days"), t("subjects"), as_of=as_of)
+                   optional_table(spark, root, "food_days"), t("subjects"), as_of=as_of)
 
     def using(self, **tables: DataFrame) -> "Journal":
         """A copy whose named tables (any property below) are replaced, for

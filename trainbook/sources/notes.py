@@ -109,9 +109,9 @@ def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
         subject_at = n - 1 if folder == "" else n - 2
         frames.append(
             files.select(
-                F.element_at(segs, subject_at).try_cast("bigint").alias("subject_id"),
+                F.try_element_at(segs, F.lit(subject_at) if isinstance(subject_at, int) else subject_at).try_cast("bigint").alias("subject_id"),
                 F.lit(folder).alias("folder"),
-                F.element_at(segs, -1).alias("file"),
+                F.try_element_at(segs, F.lit(-1)).alias("file"),
                 F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("text"),
             ).where(F.col("file").endswith(".md"))
         )
@@ -121,3 +121,10 @@ def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def write_notes_table(notes: DataFrame, target: str) -> DataFrame:
+    """Compact scanned notes into one Parquet table (many small files become a
+    few large ones) and return it as read back from `target`."""
+    notes.write.mode("errorifexists").parquet(target)
+    return notes.sparkSession.read.parquet(target)

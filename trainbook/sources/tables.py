@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # The landing tables and the columns each job reads from them.
 LANDING_COLUMNS = {
@@ -23,3 +24,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     cols = LANDING_COLUMNS.get(name)
     return df.select(*cols) if cols else df
+
+
+def optional_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A landing table that may be absent (the food input is optional); None when missing."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise

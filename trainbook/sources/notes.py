@@ -109,7 +109,7 @@ def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
         subject_at = n - 1 if folder == "" else n - 2
         frames.append(
             files.select(
-                F.try_element_at(segs, F.lit(subject_at) if isinstance(subject_at, int) else subject_at).try_cast("bigint").alias("subject_id"),
+                F.try_element_at(segs, subject_at).try_cast("bigint").alias("subject_id"),
                 F.lit(folder).alias("folder"),
                 F.try_element_at(segs, F.lit(-1)).alias("file"),
                 F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("text"),

@@ -3,15 +3,17 @@
 Plain Parquet has no MERGE, and overwriting a path while reading it destroys
 the data, so a stored table is kept as numbered versions under one folder:
 
-    <path>/v=<version>/bucket=<b>/part-*.parquet
+    <path>/v=<version>-<attempt>/bucket=<b>/part-*.parquet
 
 Rows are spread over a fixed number of buckets by a hash of the key column
 (the subject), and a version holds only the buckets it rewrote. The table's
 state is, for each bucket, the newest committed version that holds it. A
 version counts once Spark's job commit has written its `_SUCCESS` marker, so
-a job that dies half-way leaves the previous state readable, and writing a
-version that is already committed is skipped, which makes a retried batch a
-no-op. Updating a few people rewrites only their buckets.
+a job that dies half-way leaves the previous state readable. Every write
+goes to a new attempt folder and nothing is ever overwritten or deleted; a
+half-written attempt is simply never read. Writing a version that is already
+committed is skipped, which makes a retried batch a no-op. Updating a few
+people rewrites only their buckets.
 
 Old versions are kept; removing them is a retention decision for the owner of
 the folder.
@@ -70,15 +72,17 @@ class BucketedTable:
     def _fs(self) -> _Fs:
         return _Fs(self.spark, self.path)
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"v={version:020d}"
+    def _committed(self) -> dict[int, str]:
+        fs = self._fs()
+        found: dict[int, str] = {}
+        for n in sorted(fs.children()):
+            if n.startswith("v=") and fs.committed(n):
+                found.setdefault(int(n[2:].split("-", 1)[0]), n)
+        return found
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        fs = self._fs()
-        names = [n for n in fs.children() if n.startswith("v=") and fs.committed(n)]
-        return sorted(int(n[2:]) for n in names)
+        return sorted(self._committed())
 
     def latest(self) -> int | None:
         v = self.versions()
@@ -87,10 +91,11 @@ class BucketedTable:
     def _bucket_paths(self, upto: int | None, buckets) -> list[str]:
         fs = self._fs()
         newest: dict[int, str] = {}
-        for version in self.versions():
+        committed = self._committed()
+        for version in sorted(committed):
             if upto is not None and version > upto:
                 break
-            vname = self._name(version)
+            vname = committed[version]
             for child in fs.children(fs.Path(fs.root, vname)):
                 if child.startswith(f"{BUCKET}="):
                     newest[int(child.split("=", 1)[1])] = f"{self.path}/{vname}/{child}"
@@ -110,12 +115,12 @@ class BucketedTable:
 
     def write(self, df: DataFrame, version: int) -> bool:
         """Write `df` (all buckets it touches) as `version`; skip if already committed."""
-        name = self._name(version)
         if version in self.versions():
             return False
+        name = f"v={version:020d}-{uuid.uuid4().hex[:8]}"
         (df.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
            .repartition(BUCKET)
-           .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/{name}"))
+           .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{name}"))
         return True
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame],

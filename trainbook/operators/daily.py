@@ -112,10 +112,32 @@ def plan_status(as_of) -> F.Column:
     )
 
 
+def flag_presence(days: DataFrame, facts: DataFrame, out: str) -> DataFrame:
+    """Add boolean `out`: whether `facts` has a row for the same subject and day.
+
+    `facts` must hold at most one row per subject and day (an aggregate).
+    """
+    marker = facts.select(*DAY, F.lit(True).alias("_present"))
+    return (days.join(marker, DAY, "left")
+            .withColumn(out, F.coalesce(F.col("_present"), F.lit(False))).drop("_present"))
+
+
+def prefer_source(*cols: str) -> F.Column:
+    """The first non-NULL of the given columns, decided per day (watch before typed)."""
+    return F.coalesce(*[F.col(c) for c in cols])
+
+
+def align_daily(spine: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Left-join daily-grain sources onto the calendar on (subject_id, date)."""
+    out = spine
+    for src in sources:
+        out = out.join(src, DAY, "left")
+    return out
+
+
 def daily_plan_status(planned: DataFrame, strength: DataFrame, as_of) -> DataFrame:
     """Each spine day judged against the plan in force."""
-    flags = strength.select(*DAY, F.lit(True).alias("_did"))
-    days = planned.join(flags, DAY, "left").withColumn("did_strength", F.coalesce(F.col("_did"), F.lit(False)))
+    days = flag_presence(planned, strength, "did_strength")
     return days.select(*DAY, "weekday", "planned_session", "is_planned_training", "did_strength",
                        plan_status(as_of).alias("plan_status"))
 
@@ -190,12 +212,8 @@ def _wellbeing_join(days: DataFrame, checkins: DataFrame, health: DataFrame, as_
                     sleep_col: str = "sleep_h") -> DataFrame:
     c = checkins.select(*DAY, "energy", "mood", "gut", "sleep_h_manual")
     h = health.select(*DAY, F.col(sleep_col).alias("_watch_sleep"), "resting_hr", "steps")
-    out = (
-        days.join(c, DAY, "left")
-        .join(h, DAY, "left")
-        .join(next_day_outcomes(checkins, as_of), DAY, "left")
-    )
-    return out.withColumn("sleep_h", F.coalesce(F.col("_watch_sleep"), F.col("sleep_h_manual")))
+    out = align_daily(days, c, h, next_day_outcomes(checkins, as_of))
+    return out.withColumn("sleep_h", prefer_source("_watch_sleep", "sleep_h_manual"))
 
 
 def daily_wellbeing(spine: DataFrame, checkins: DataFrame, health: DataFrame, as_of) -> DataFrame:
@@ -226,12 +244,9 @@ def daily_facts(checkins: DataFrame, sets: DataFrame, health: DataFrame, workout
     # the calendar reads it instead of the sets, and the plan reuses its shuffle.
     spine = date_spine(logged_dates(checkins, strength, start_health, food), as_of)
     days = goals_as_of(plan_as_of(spine, plan), goals)
-    days = (
-        days.join(food.select(*DAY, *FOOD_COLUMNS), DAY, "left")
-        .join(strength.withColumn("did_strength", F.lit(True)), DAY, "left")
-        .join(daily_cardio(workouts), DAY, "left")
-        .withColumn("did_strength", F.coalesce(F.col("did_strength"), F.lit(False)))
-    )
+    days = align_daily(days, food.select(*DAY, *FOOD_COLUMNS),
+                       strength.withColumn("did_strength", F.lit(True)), daily_cardio(workouts))
+    days = days.withColumn("did_strength", F.coalesce(F.col("did_strength"), F.lit(False)))
     days = days.select("*", *select_targets()).withColumn("plan_status", plan_status(as_of))
     days = days.withColumn("food_status", food_status()).withColumn("hit_protein", hit_protein())
     days = _wellbeing_join(days, checkins, health, as_of)

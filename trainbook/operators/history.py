@@ -102,30 +102,52 @@ def goals_history(goal_observations: DataFrame) -> DataFrame:
     return scd2_history(goal_observations, GOAL_KEYS)
 
 
+def drop_empty_versions(history: DataFrame, cols: list[str]) -> DataFrame:
+    """Versions whose tracked texts are all NULL (a missing or emptied file) are dropped."""
+    return history.where(F.coalesce(*[F.col(c) for c in cols]).isNotNull())
+
+
+def mark_first_version(history: DataFrame, key: str = "subject_id") -> DataFrame:
+    """Flag each subject's earliest version (`is_first`).
+
+    The earliest start per subject is a grouped minimum joined back on the
+    subject, so a subject with many versions is reduced map-side.
+    """
+    firsts = history.groupBy(key).agg(F.min("version_from").alias("_first_from"))
+    return (history.join(firsts, key, "left")
+            .withColumn("is_first", F.col("version_from") == F.col("_first_from"))
+            .drop("_first_from"))
+
+
 def validity_intervals(history: DataFrame, cols: list[str], key: str = "subject_id") -> DataFrame:
     """Drop empty versions, then turn version times into half-open date ranges.
 
-    The subject's earliest kept version is stretched back to 1900-01-01; the
-    open version runs to 9999-12-31. A version that was closed by an emptied
-    file keeps its end, which leaves a gap.
+    Emptiness is judged before the first version is found, so the earliest
+    kept version is stretched back to 1900-01-01; the open version runs to
+    9999-12-31. A version that was closed by an emptied file keeps its end,
+    which leaves a gap.
     """
-    kept = history.where(F.coalesce(*[F.col(c) for c in cols]).isNotNull())
-    first = F.min("version_from").over(Window.partitionBy(key))
+    kept = mark_first_version(drop_empty_versions(history, cols), key)
     return kept.select(
-        "*",
-        F.when(F.col("version_from") == first, F.lit(DAWN))
-        .otherwise(F.to_date("version_from")).alias("valid_from"),
+        *[c for c in kept.columns if c != "is_first"],
+        F.when(F.col("is_first"), F.lit(DAWN)).otherwise(F.to_date("version_from")).alias("valid_from"),
         F.coalesce(F.to_date("version_to"), F.lit(FOREVER)).alias("valid_to"),
     )
 
 
+def unpivot_schedule(versions: DataFrame, days=tuple(WEEKDAYS)) -> DataFrame:
+    """One row per version and weekday with a non-NULL text (`weekday`, `text`)."""
+    cells = F.array(*[F.struct(F.lit(d).alias("weekday"), F.col(d).alias("text")) for d in days])
+    keep = [c for c in versions.columns if c not in days]
+    return versions.select(*keep, F.inline(cells)).where(F.col("text").isNotNull())
+
+
 def staged_plan(history: DataFrame) -> DataFrame:
     """One row per kept plan version and filled weekday, with a training flag."""
-    ranges = validity_intervals(history, PLAN_KEYS)
-    days = F.array(*[F.struct(F.lit(d).alias("weekday"), F.col(d).alias("text")) for d in WEEKDAYS])
-    cells = ranges.select("subject_id", "valid_from", "valid_to", F.inline(days))
+    ranges = validity_intervals(history, PLAN_KEYS).select("subject_id", "valid_from", "valid_to", *WEEKDAYS)
+    cells = unpivot_schedule(ranges)
     session = F.lower(strip(F.col("text")))
-    return cells.where(F.col("text").isNotNull()).select(
+    return cells.select(
         "subject_id", "valid_from", "valid_to", "weekday",
         session.alias("session"),
         (~session.isin(REST_WORDS)).alias("is_training"),

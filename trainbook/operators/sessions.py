@@ -27,6 +27,11 @@ def exercise_sessions(sets: DataFrame) -> DataFrame:
         F.max("weight_kg").alias("top_weight_kg"),
         F.max(epley(F.col("weight_kg"), F.col("reps"))).alias("est_1rm_kg"),
     )
+    return session_progression(sessions)
+
+
+def session_progression(sessions: DataFrame) -> DataFrame:
+    """Change in estimate and reps since the same exercise's previous session (NULLs not skipped)."""
     w = Window.partitionBy("subject_id", "exercise").orderBy("date")
     return sessions.select(
         *SESSION, "sets", "total_reps", "volume_kg", "top_weight_kg", "est_1rm_kg",

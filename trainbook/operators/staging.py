@@ -14,6 +14,12 @@ from trainbook.functions import casts as C
 from trainbook.functions.text import strip
 
 
+def blank_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Strip whitespace from text columns; a blank value becomes NULL."""
+    return df.select(*[F.nullif(strip(F.col(c)), F.lit("")).alias(c) if c in cols else F.col(c)
+                       for c in df.columns])
+
+
 def stage_checkins(raw: DataFrame) -> DataFrame:
     """Ratings and typed sleep as DOUBLE; no decimal-comma repair ('7,2' is NULL)."""
     return raw.select(

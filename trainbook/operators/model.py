@@ -16,6 +16,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trainbook.sources.store import checkpoint_ready
+
 NUMERIC = ["sleep_h", "steps", "kcal", "protein_g", "volume_kg", "cardio_min", "energy"]
 FLAGS = ["trained", "planned_training", "skipped"]
 
@@ -47,6 +49,7 @@ def next_energy_model(daily: DataFrame, holdout_share: float = 0.2, reg: float =
     """
     # Fitting passes over the data several times; cut the lineage once so the
     # daily table is not recomputed on every pass.
+    checkpoint_ready(daily.sparkSession)
     rows = _features(daily, holdout_share).checkpoint()
     train = rows.where((F.col("split") == "train") & F.col("label").isNotNull())
     # Medians of the training rows fill missing inputs (0 where a column has

@@ -38,6 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def checkpoint_ready(spark: SparkSession) -> None:
+    """Point Spark's reliable checkpoints at the shared folder if the context has none yet."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_dir(spark)}/trainbook/checkpoints")
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/trainbook/{name}-{uuid.uuid4().hex[:12]}"

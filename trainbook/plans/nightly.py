@@ -71,6 +71,11 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     # load time and a run id; publishing points the catalog at the newest.
     stamp = f"{loaded_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
+    # The current notes are written once, so the six raw tables read one
+    # compacted snapshot instead of each re-deriving it from every capture.
+    notes_path = f"{out}/notes/{stamp}"
+    j.notes.write.mode("errorifexists").parquet(notes_path)
+    j = j.using(notes=spark.read.parquet(notes_path))
     raw_frames = {"raw_checkins": j.raw_checkins, "raw_sets": j.raw_sets, "raw_health": j.raw_health,
                   "raw_workouts": j.raw_workouts, "raw_plan": j.raw_plan, "raw_goals": j.raw_goals}
     raw = {n: replace_table(df, RAW_SCHEMAS[n], f"{out}/raw/{n}/{stamp}", loaded_at) for n, df in raw_frames.items()}

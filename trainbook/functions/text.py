@@ -22,9 +22,6 @@ SET_PATTERN = r"(?iU)^(?:([0-9]+(?:\.[0-9]+)?)\s*(?:kg)?\s*x\s*)?([0-9]+)\z"
 # A workout part: a number with '.' or ',' as decimal mark, then a unit.
 MEASURE_PATTERN = r"(?iU)^([0-9]+(?:[.,][0-9]+)?)\s*(min|km|kcal)\z"
 
-# The header block: text that starts with '---' up to the next line starting '---'.
-HEADER_PATTERN = r"(?s)^---(.*?)\n---"
-
 # Header values that stand for "no value".
 NULL_WORDS = ["", "null", "~"]
 
@@ -40,8 +37,14 @@ def rstrip(c: Column) -> Column:
 
 
 def normalize_text(c: Column) -> Column:
-    """Drop one leading byte-order mark and turn CRLF line ends into LF."""
-    return F.regexp_replace(F.regexp_replace(c, r"^\uFEFF", ""), "\r\n", "\n")
+    """Drop one leading byte-order mark.
+
+    CRLF line ends need no rewriting: header lines and bullet values are
+    stripped of trailing whitespace, which removes the '\\r', and no pattern
+    lets a name or key span one. Skipping the rewrite saves a pass over every
+    (possibly very long) text.
+    """
+    return F.when(c.startswith("\ufeff"), F.substring(c, 2, 1 << 30)).otherwise(c)
 
 
 def _clean_header_value(raw: Column) -> Column:
@@ -60,7 +63,11 @@ def header_entries(text: Column) -> Column:
     removed, one pair of surrounding quotes removed, '', 'null' and '~' as
     NULL). When a key repeats, the last line wins, so every key occurs once.
     """
-    block = F.regexp_extract(text, HEADER_PATTERN, 1)
+    # The block ends at the first '\n---' after the opening '---'; plain
+    # substring search stops there, so the rest of a long note is not scanned.
+    end = F.locate("\n---", text, 4)
+    has_header = text.startswith("---") & (end > 0)
+    block = F.when(has_header, F.substring(text, F.lit(4), end - F.lit(4)))
     numbered = F.transform(F.split(block, "\n"), lambda line, i: F.struct(
         strip(F.substring_index(line, ":", 1)).alias("key"), (-i).alias("order"),
         line.contains(":").alias("has_colon"), line.alias("line")))
@@ -72,7 +79,7 @@ def header_entries(text: Column) -> Column:
         e["key"].alias("key"),
         _clean_header_value(F.regexp_replace(e["line"], r"^[^:]*:", "")).alias("value")))
     empty = F.array().cast("array<struct<key:string,value:string>>")
-    return F.when(text.rlike(HEADER_PATTERN), unique).otherwise(empty)
+    return F.when(has_header, unique).otherwise(empty)
 
 
 def header_value(entries: Column, key: str) -> Column:
@@ -84,11 +91,13 @@ def field_entries(text: Column) -> Column:
     """All `name:: value` bullets of a normalised note, in order, as
     `array<struct<name, value>>`; names are trimmed, values lose trailing
     whitespace."""
-    names = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
-    values = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 2)
+    # One pass over the text finds the bullets; each (short) match is then
+    # split into name and value with the same pattern.
+    matches = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)
     return F.transform(
-        names,
-        lambda n, i: F.struct(strip(n).alias("name"), rstrip(F.get(values, i)).alias("value")),
+        matches,
+        lambda m: F.struct(strip(F.regexp_extract(m, FIELD_PATTERN, 1)).alias("name"),
+                           rstrip(F.regexp_extract(m, FIELD_PATTERN, 2)).alias("value")),
     )
 
 

@@ -25,8 +25,21 @@ FOOD_COLUMNS = ["subject_id", "date", "kcal", "protein_g", "carbs_g", "fat_g", "
 NOTE_COLUMNS = ["subject_id", "folder", "file", "text", "modified_at"]
 
 
+def _held(handle):
+    """Keep each micro-batch in memory while it is merged: the merge reads it
+    twice (touched buckets, then rows), and a re-read would run the batch's
+    plan, including any streaming state, again."""
+    def run(batch: DataFrame, batch_id: int):
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_held(handle)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:

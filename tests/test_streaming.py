@@ -6,8 +6,6 @@ batch, so each file becomes one micro-batch.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from trainbook.sources.store import BucketedTable, run_dir
 from trainbook.streaming import upserts as U
 

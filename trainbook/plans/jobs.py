@@ -265,31 +265,14 @@ def subject_activity_summary(spark, root, as_of=DEFAULT_AS_OF):
 
 def note_capture_lag(spark, root):
     """Notes per folder and days between a note's date and when it was written."""
-    j = _j(spark, root)
-    captured = j.notes.select("subject_id", "folder", "file", "modified_at")
-    lag = j.dated.join(captured, ["subject_id", "folder", "file"]).select(
-        "folder", "subject_id", F.date_diff(F.to_date("modified_at"), F.col("date")).cast("int").alias("lag_days"))
-    return lag.groupBy("folder", "lag_days").agg(F.count(F.lit(1)).alias("notes"),
-                                                   F.countDistinct("subject_id").alias("subjects"))
+    from trainbook.sources.notes import note_capture_lag as _lag
+    return _lag(_j(spark, root).notes)
 
 
 def food_refetch_changes(spark, root):
     """Days whose food totals were fetched more than once, with first and last values."""
-    food = read_table(spark, root, "food_days").dropDuplicates(["subject_id", "date", "fetched_at"])
-    vals = ["kcal", "protein_g", "carbs_g", "fat_g"]
-    per_day = food.groupBy("subject_id", "date").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"),
-        F.min_by(F.struct(*vals), "fetched_at").alias("f"), F.max_by(F.struct(*vals), "fetched_at").alias("l"),
-    ).where(F.col("fetches") >= 2)
-    same = F.lit(True)
-    for v in vals:
-        same = same & F.col(f"f.{v}").eqNullSafe(F.col(f"l.{v}"))
-    return per_day.select(
-        "subject_id", "date", "fetches", "first_fetched_at", "last_fetched_at",
-        F.col("f.kcal").alias("first_kcal"), F.col("l.kcal").alias("last_kcal"),
-        F.col("f.protein_g").alias("first_protein_g"), F.col("l.protein_g").alias("last_protein_g"),
-        (~same).alias("changed"))
+    from trainbook.sources.food import food_refetch_changes as _changes
+    return _changes(read_table(spark, root, "food_days"))
 
 
 # Data checks.
@@ -377,14 +360,7 @@ def daily_steps_quantiles_approx(spark, root):
 
 def health_note_consistency(spark, root):
     """Health-note figures next to the same day's figures recomputed from band samples."""
-    health = _j(spark, root).health
-    band = wearable_daily(spark, root).select(
-        "subject_id", "date", F.col("sleep_h").alias("band_sleep_h"),
-        F.col("resting_hr").alias("band_resting_hr"), F.col("steps").alias("band_steps"))
-    return health.join(band, ["subject_id", "date"]).select(
-        "subject_id", "date", "file", F.col("sleep_h").alias("note_sleep_h"), "band_sleep_h",
-        F.col("resting_hr").alias("note_resting_hr"), "band_resting_hr",
-        F.col("steps").alias("note_steps"), "band_steps")
+    return W.health_note_consistency(_j(spark, root).health, wearable_daily(spark, root))
 
 
 def daily_facts_from_samples(spark, root, as_of=DEFAULT_AS_OF):

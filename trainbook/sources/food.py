@@ -32,3 +32,22 @@ def food_daily(food_days: DataFrame | None, since=None, spark: SparkSession | No
         .agg(latest.alias("f"))
         .select("subject_id", "date", *[F.col(f"f.{c}").alias(c) for c in FOOD_VALUES])
     )
+
+
+def food_refetch_changes(food_days: DataFrame) -> DataFrame:
+    """Days fetched more than once, with the first and latest totals and whether they differ."""
+    food = food_days.dropDuplicates(["subject_id", "date", "fetched_at"])
+    per_day = food.groupBy("subject_id", "date").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"),
+        F.min_by(F.struct(*FOOD_VALUES), "fetched_at").alias("f"),
+        F.max_by(F.struct(*FOOD_VALUES), "fetched_at").alias("l"),
+    ).where(F.col("fetches") >= 2)
+    same = F.lit(True)
+    for v in FOOD_VALUES:
+        same = same & F.col(f"f.{v}").eqNullSafe(F.col(f"l.{v}"))
+    return per_day.select(
+        "subject_id", "date", "fetches", "first_fetched_at", "last_fetched_at",
+        F.col("f.kcal").alias("first_kcal"), F.col("l.kcal").alias("last_kcal"),
+        F.col("f.protein_g").alias("first_protein_g"), F.col("l.protein_g").alias("last_protein_g"),
+        (~same).alias("changed"))

@@ -42,16 +42,30 @@ def _dated_candidates(notes: DataFrame) -> DataFrame:
     )
 
 
-def dated_notes(notes: DataFrame) -> DataFrame:
-    """Current notes of the dated folders with a real date at the start of the name."""
+def _usable_dated(notes: DataFrame) -> DataFrame:
     return (
         _dated_candidates(notes)
         .withColumn("date", name_date(F.col("file")))
         .where(F.col("date").isNotNull() & F.col("text").isNotNull())
-        .select("subject_id", "folder", "file", "date", "text")
     )
 
 
+def dated_notes(notes: DataFrame) -> DataFrame:
+    """Current notes of the dated folders with a real date at the start of the name."""
+    return _usable_dated(notes).select("subject_id", "folder", "file", "date", "text")
+
+
+def note_capture_lag(notes: DataFrame) -> DataFrame:
+    """Dated notes per folder and number of days between a note's date and its capture.
+
+    The capture time travels with the current note, so no join is needed.
+    """
+    lag = _usable_dated(notes).select(
+        "folder", "subject_id", F.date_diff(F.to_date("modified_at"), F.col("date")).cast("int").alias("lag_days"))
+    return lag.groupBy("folder", "lag_days").agg(F.count(F.lit(1)).alias("notes"),
+                                                   F.countDistinct("subject_id").alias("subjects"))
+
+
 def note_date_errors(notes: DataFrame) -> DataFrame:
     """Dated-folder notes that cannot be used: impossible date, else NULL text."""
     reason = (

@@ -68,7 +68,11 @@ class _Fs:
 
 
 class BucketedTable:
-    """A versioned table bucketed by a hash of `key`; see the module docstring."""
+    """A versioned table bucketed by a hash of `key`; see the module docstring.
+
+    `buckets` must stay the same for the life of a table; choose it so that a
+    bucket holds a few hundred MB at the expected size.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "subject_id", buckets: int = 64):
         self.spark = spark
@@ -125,9 +129,14 @@ class BucketedTable:
         if version in self.versions():
             return False
         name = f"v={version:020d}-{uuid.uuid4().hex[:8]}"
-        (df.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-           .repartition(BUCKET)
-           .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{name}"))
+        rows = df.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+        # Range-partition on (bucket, key, row hash): each task writes few
+        # bucket folders, and a large bucket, even a single very large
+        # subject, is split over several tasks. The row hash is deterministic,
+        # so a retried task writes the same rows.
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        (rows.repartitionByRange(F.col(BUCKET), F.col(self.key), spread)
+             .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{name}"))
         return True
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame],

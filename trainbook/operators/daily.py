@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainbook.functions.dates import as_date, weekday_name
+from trainbook.functions.dates import WEEKDAYS, as_date, weekday_name
 
 # Cardio minutes leave out sessions whose name contains one of these words.
 STRENGTH_WORDS = ["strength", "siłow"]
@@ -48,34 +48,57 @@ def date_spine(dates: DataFrame, as_of) -> DataFrame:
     return days.select("subject_id", "date", weekday_name(F.col("date")).alias("weekday"))
 
 
-def plan_as_of(spine: DataFrame, plan: DataFrame) -> DataFrame:
-    """The planned session for each day: same subject and weekday, date in range."""
-    p = plan.select(
-        F.col("subject_id").alias("_ps"), F.col("weekday").alias("_pw"),
-        F.col("valid_from").alias("_pf"), F.col("valid_to").alias("_pt"),
-        F.col("session").alias("planned_session"), F.col("is_training").alias("_pt_flag"),
-    )
-    cond = (
-        (F.col("subject_id") == F.col("_ps")) & (F.col("weekday") == F.col("_pw"))
-        & (F.col("_pf") <= F.col("date")) & (F.col("date") < F.col("_pt"))
-    )
-    return spine.join(p, cond, "left").select(
-        *spine.columns, "planned_session",
-        F.coalesce(F.col("_pt_flag"), F.lit(False)).alias("is_planned_training"),
-    )
+GOAL_TARGETS = ["kcal_training", "protein_training", "kcal_rest", "protein_rest"]
 
 
-GOAL_TARGETS = ["kcal_training", "protein_training", "kcal_rest", "protein_rest"]
+def _calendar_bounds(spine: DataFrame) -> DataFrame:
+    return spine.groupBy("subject_id").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+
+
+def _clipped(ranges: DataFrame, spine: DataFrame) -> DataFrame:
+    """Ranges cut to the subject's calendar: `_start` and `_end` inclusive; empty ones dropped."""
+    clipped = ranges.join(_calendar_bounds(spine), "subject_id").select(
+        "*", F.greatest("valid_from", "_lo").alias("_start"),
+        F.least(F.date_sub("valid_to", 1), F.col("_hi")).alias("_end"))
+    return clipped.where(F.col("_start") <= F.col("_end"))
+
+
+def plan_days(spine: DataFrame, plan: DataFrame) -> DataFrame:
+    """The planned session of every calendar day that has one, as (subject_id, date) rows.
+
+    A subject's ranges for one weekday never overlap, so expanding each range
+    (cut to the subject's calendar) to its days of that weekday gives at most
+    one row per day; the lookup then joins on (subject_id, date) like every
+    other part of the daily table, instead of comparing every day with every
+    version of the subject.
+    """
+    c = _clipped(plan, spine)
+    # Days from the range start to the first day of the plan's weekday (Monday = 0).
+    target = F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("weekday")) - 1
+    start_dow = F.pmod(F.dayofweek("_start") + 5, F.lit(7))
+    first = F.date_add("_start", F.pmod(target - start_dow, F.lit(7)).cast("int"))
+    c = c.withColumn("_first", first).where(F.col("_first") <= F.col("_end"))
+    days = F.explode(F.sequence("_first", "_end", F.expr("INTERVAL 7 DAYS")))
+    return c.select("subject_id", days.alias("date"), F.col("session").alias("planned_session"),
+                    F.col("is_training").alias("is_planned_training"))
+
+
+def goals_days(spine: DataFrame, goals: DataFrame) -> DataFrame:
+    """The targets of every calendar day that has some, as (subject_id, date) rows (see `plan_days`)."""
+    c = _clipped(goals, spine)
+    return c.select("subject_id", F.explode(F.sequence("_start", "_end")).alias("date"), *GOAL_TARGETS)
+
+
+def plan_as_of(spine: DataFrame, plan: DataFrame) -> DataFrame:
+    """The planned session for each day: same subject and weekday, date in range."""
+    days = spine.join(plan_days(spine, plan), DAY, "left")
+    return days.select(*spine.columns, "planned_session",
+                       F.coalesce(F.col("is_planned_training"), F.lit(False)).alias("is_planned_training"))
 
 
 def goals_as_of(spine: DataFrame, goals: DataFrame) -> DataFrame:
     """The targets in force on each day: same subject, date in range."""
-    g = goals.select(
-        F.col("subject_id").alias("_gs"), F.col("valid_from").alias("_gf"),
-        F.col("valid_to").alias("_gt"), *GOAL_TARGETS,
-    )
-    cond = (F.col("subject_id") == F.col("_gs")) & (F.col("_gf") <= F.col("date")) & (F.col("date") < F.col("_gt"))
-    return spine.join(g, cond, "left").select(*spine.columns, *GOAL_TARGETS)
+    return spine.join(goals_days(spine, goals), DAY, "left").select(*spine.columns, *GOAL_TARGETS)
 
 
 def daily_cardio(workouts: DataFrame, strength_words=tuple(STRENGTH_WORDS)) -> DataFrame:

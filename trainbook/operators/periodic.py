@@ -191,3 +191,33 @@ def training_load_ratio(spine: DataFrame, strength: DataFrame, acute_days: int =
     out = days.select("subject_id", "date", acute.alias("acute_load_kg"), chronic.alias("chronic_load_kg"))
     return out.withColumn("load_ratio", F.when(F.col("chronic_load_kg") > 0,
                                                F.col("acute_load_kg") / F.col("chronic_load_kg")))
+
+
+def target_change_effect(daily: DataFrame, goals: DataFrame, days: int = 14) -> DataFrame:
+    """Intake against target in the `days` before and after each change of a person's goals.
+
+    A change is the start of every kept goals version except the person's
+    first. Each change is expanded to its `2 × days` surrounding calendar
+    days and joined to the daily table on (subject_id, date), so the work is
+    bounded per change. The intake ratio is kcal ÷ the day's kcal target over
+    days with both; on-target days count the daily food status.
+    """
+    first = F.min("valid_from").over(Window.partitionBy("subject_id"))
+    changes = goals.select("subject_id", "valid_from", first.alias("_first")).where(
+        F.col("valid_from") > F.col("_first")).select("subject_id", F.col("valid_from").alias("changed_on")).distinct()
+    offsets = F.sequence(F.lit(-days), F.lit(days - 1))
+    around = changes.select("subject_id", "changed_on", F.explode(offsets).alias("_k")).select(
+        "subject_id", "changed_on", F.date_add("changed_on", F.col("_k")).alias("date"),
+        (F.col("_k") >= 0).alias("_after"))
+    d = daily.select("subject_id", "date", "kcal", "kcal_target", "food_status")
+    joined = around.join(d, ["subject_id", "date"])
+    ratio = F.try_divide(F.col("kcal"), F.col("kcal_target").cast("double"))
+    logged = F.col("kcal").isNotNull() & F.col("kcal_target").isNotNull()
+
+    def side(after: bool, name: str):
+        pick = F.col("_after") if after else ~F.col("_after")
+        return [F.count_if(pick & logged).alias(f"days_{name}"),
+                F.avg(F.when(pick & logged, ratio)).alias(f"intake_ratio_{name}"),
+                F.count_if(pick & (F.col("food_status") == "on_target")).alias(f"on_target_{name}")]
+
+    return joined.groupBy("subject_id", "changed_on").agg(*side(False, "before"), *side(True, "after"))

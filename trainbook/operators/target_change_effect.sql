@@ -1,0 +1,20 @@
+-- Intake against target in the 14 days before and after each goals change (start of a kept version other than the first).
+-- needs: staged_goals, daily_facts
+WITH v AS (
+  SELECT DISTINCT subject_id, valid_from AS changed_on FROM (
+    SELECT subject_id, valid_from, min(valid_from) OVER (PARTITION BY subject_id) AS first_from FROM staged_goals)
+  WHERE valid_from > first_from
+), j AS (
+  SELECT v.subject_id, v.changed_on, d.date >= v.changed_on AS after, d.kcal, d.kcal_target, d.food_status,
+         d.kcal IS NOT NULL AND d.kcal_target IS NOT NULL AS logged
+  FROM v JOIN daily_facts d ON d.subject_id = v.subject_id
+   AND d.date >= v.changed_on - 14 AND d.date < v.changed_on + 14
+)
+SELECT subject_id, changed_on,
+       count(*) FILTER (WHERE NOT after AND logged) AS days_before,
+       avg(kcal / kcal_target) FILTER (WHERE NOT after AND logged) AS intake_ratio_before,
+       count(*) FILTER (WHERE NOT after AND food_status = 'on_target') AS on_target_before,
+       count(*) FILTER (WHERE after AND logged) AS days_after,
+       avg(kcal / kcal_target) FILTER (WHERE after AND logged) AS intake_ratio_after,
+       count(*) FILTER (WHERE after AND food_status = 'on_target') AS on_target_after
+FROM j GROUP BY subject_id, changed_on

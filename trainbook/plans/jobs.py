@@ -413,3 +413,9 @@ def training_load_ratio(spark, root, as_of=DEFAULT_AS_OF):
 def sleep_regularity(spark, root):
     """Weekly nights slept and spread of bedtimes and wake times from band sleep."""
     return W.sleep_regularity(sleep_episodes(spark, root))
+
+
+def target_change_effect(spark, root, as_of=DEFAULT_AS_OF):
+    """Intake against target in the two weeks before and after each goals change."""
+    j = _j(spark, root, as_of)
+    return P.target_change_effect(j.daily, j.staged_goals)

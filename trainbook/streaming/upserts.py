@@ -11,9 +11,11 @@ order of arrival or the batch split.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trainbook.operators.history import scd2_history
 from trainbook.operators.wearables import DAILY_TYPES, NOT_ASLEEP, band_samples
@@ -163,18 +165,24 @@ def samples_stream_daily(samples: DataFrame, subjects: DataFrame, table_path: st
                          max_sync_delay: str = "60 days", available_now: bool = True) -> StreamingQuery:
     """Maintain daily band sleep, resting heart rate and steps from a stream of samples.
 
-    Re-sent samples are dropped by Structured Streaming's deduplication state
-    (keyed by sample_id and end time, kept for `max_sync_delay` of event time,
-    which must exceed the longest sync delay), so each sample is counted once
-    across batches and restarts. Each batch's new samples are reduced to
-    per-day partial sums and added to the stored partials.
+    A sample counts once, with the values of its first sync, even when a
+    re-send differs in other columns. Structured Streaming keeps one small
+    state per sample id (`applyInPandasWithState`): the first batch holding
+    the id emits its earliest-synced row and later arrivals are dropped,
+    across batches and restarts, until `max_sync_delay` of sync time after
+    the first sync (it must exceed the longest gap between a sample's first
+    and last sync). Each batch's new samples are reduced to per-day partial
+    sums and added to the stored partials.
     """
     store = BucketedTable(samples.sparkSession, table_path)
+    delay_ms = _interval_ms(max_sync_delay)
+    cols = [f.name for f in samples.schema.fields]
     unique = (
-        samples.withColumn("_event", F.col("end_ts").cast("timestamp"))
-        .withWatermark("_event", max_sync_delay)
-        .dropDuplicates(["sample_id", "_event"])
-        .drop("_event")
+        samples.withColumn("_sync", F.col("synced_at").cast("timestamp"))
+        .withWatermark("_sync", max_sync_delay)
+        .groupBy("sample_id")
+        .applyInPandasWithState(_first_sync(cols, delay_ms), samples.schema, "first_sync_ms LONG",
+                                "append", GroupStateTimeout.EventTimeTimeout)
     )
 
     def handle(batch: DataFrame, batch_id: int):
@@ -184,6 +192,30 @@ def samples_stream_daily(samples: DataFrame, subjects: DataFrame, table_path: st
     return _run(unique, handle, checkpoint, available_now)
 
 
+def _interval_ms(text: str) -> int:
+    number, unit = text.split()
+    seconds = {"day": 86400, "days": 86400, "hour": 3600, "hours": 3600}[unit.lower()]
+    return int(number) * seconds * 1000
+
+
+def _first_sync(cols: list[str], delay_ms: int):
+    """Per sample id: emit its earliest-synced row once, then drop later
+    arrivals until `delay_ms` of sync time after that first sync."""
+    def step(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        if state.exists:
+            return
+        first = rows.sort_values("synced_at", kind="stable").head(1)
+        first_ms = int(pd.Timestamp(first["_sync"].iloc[0]).value // 1_000_000)
+        state.update((first_ms,))
+        state.setTimeoutTimestamp(first_ms + delay_ms)
+        yield first[cols]
+    return step
+
+
 def read_samples_daily(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained daily table, or an empty one before the first batch."""
     stored = BucketedTable(spark, table_path).read()

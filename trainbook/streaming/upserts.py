@@ -205,10 +205,11 @@ def _first_sync(cols: list[str], delay_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(frames), ignore_index=True)
+        frames = list(frames)
         if state.exists:
             return
-        first = rows.sort_values("synced_at", kind="stable").head(1)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        first = rows if len(rows) == 1 else rows.sort_values("synced_at", kind="stable").head(1)
         first_ms = int(pd.Timestamp(first["_sync"].iloc[0]).value // 1_000_000)
         state.update((first_ms,))
         state.setTimeoutTimestamp(first_ms + delay_ms)

@@ -14,12 +14,12 @@ from trainbook.llm.common import WORD, written
 # A match can start only where the one before ended or where no earlier start
 # in the same run of characters was possible; saying so keeps long runs cheap.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+IP = r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
-# Codes that may identify someone: five or more letters, digits and joining marks.
-CODE = r"(?<![A-Za-z0-9])[A-Za-z0-9](?:[./_-]?[A-Za-z0-9]){4,}+"
+# Codes that may identify someone: digits and letters with joining marks, led by a digit or a few capitals.
+CODE = r"(?:[A-Z]{1,4}+[./_-]?)?[0-9](?:[./_-]?[A-Za-z0-9]){3,}+"
 INTRODUCTION = r"(?:^|\s)(\S{1,40}\s+\S{1,40})\s+\S{0,2}$"
 MENTION = "array<struct<start:int,stop:int,hit:string,context:string>>"
 
@@ -41,10 +41,10 @@ def known_forms(text: Column) -> Column:
     """E-mail and IPv4 addresses, payment card numbers and international phone numbers."""
     card = lambda hit: F.when(F.length(_digits(hit)) <= 19, _luhn(_digits(hit))).otherwise(False)
     return spans.merged({
-        "email": spans.find(text, EMAIL, lambda hit: F.lit(True)),
+        "email": spans.find(text, EMAIL, lambda hit: F.lit(True), "@"),
         "ip": spans.find(text, IP, lambda hit: F.forall(F.split(hit, r"\."), lambda part: part.rlike(BYTE))),
         "card": spans.find(text, CARD, card),
-        "phone": spans.find(text, PHONE, lambda hit: F.length(_digits(hit)).between(10, 15)),
+        "phone": spans.find(text, PHONE, lambda hit: F.length(_digits(hit)).between(10, 15), "+"),
     })
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from trainbook.llm import spans
 
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
+# The first letter decides quickly whether a word can be one of the names.
+ASSIGN = r"""(?i)(?=[apst])(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
-OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+OPAQUE = r"[A-Za-z0-9+/_-]{20,}+={0,2}"
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_][A-Za-z0-9_-]{5,}+"
 
 
@@ -25,7 +26,7 @@ def known_shapes(text: Column) -> Column:
     always = lambda hit: F.lit(True)
     return spans.merged({
         "assign": spans.find(text, ASSIGN, lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 2)) >= 6),
-        "access": spans.find(text, ACCESS, always),
+        "access": spans.find(text, ACCESS, always, "AKIA"),
         "hex": spans.find(text, HEX, always),
     })
 

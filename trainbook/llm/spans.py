@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 FOUND = "array<struct<start:int,stop:int,hit:string>>"
 
 
-def find(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
+def find(text: Column, pattern: str, keep: Callable[[Column], Column], needs: str = "") -> Column:
     """Leftmost non-overlapping matches of `pattern` for which `keep(match)` holds.
 
     Positions count code points from 0; `stop` is exclusive. The text between
     matches gives their positions: a match starts where the texts and matches
-    before it end.
+    before it end. `needs` is a string that every match holds; texts without
+    it, or without any match, are passed over quickly.
     """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -28,8 +29,9 @@ def find(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column
         found = F.when(x["hit"].isNotNull() & keep(x["hit"]), F.array_append(acc["found"], span)).otherwise(acc["found"])
         return F.struct(F.coalesce(stop, acc["at"]).alias("at"), found.alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
-    return F.aggregate(steps, start, step, lambda acc: acc["found"])
+    none = F.array().cast(FOUND)
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    return F.when(text.contains(needs) & text.rlike(pattern), F.aggregate(steps, start, step, lambda acc: acc["found"])).otherwise(none)
 
 
 def merged(kinds: dict[str, Column]) -> Column:

@@ -82,7 +82,7 @@ def close_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
                 if not len(alive):
                     break
         if len(alive):
-            near = np.unpackbits((~over).view(np.uint8), axis=1, bitorder="little").reshape(len(probes), len(alive), 64)
+            near = np.unpackbits(np.ascontiguousarray(~over).view(np.uint8), axis=1, bitorder="little").reshape(len(probes), len(alive), 64)
             i, word, lane = near.nonzero()
             i, j = i + at, alive[word] * 64 + lane
             keep = (i < j) & (j < n)

@@ -59,7 +59,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - score[:, None], -50, 50)))
 
 
-def fit(rated: pd.DataFrame, steps: int = 300, penalty: float = 1e-5) -> OrdinalModel:
+def fit(rated: pd.DataFrame, steps: int = 150, penalty: float = 1e-5) -> OrdinalModel:
     """Fit by gradient descent (Adam) on rows of `grade` (0, 1, ...), `at` and `value`.
 
     Thresholds are kept in order by learning their positive differences. With
@@ -93,11 +93,11 @@ def fit(rated: pd.DataFrame, steps: int = 300, penalty: float = 1e-5) -> Ordinal
         grad = np.concatenate([np.bincount(at, value * by_score[row], BUCKETS) + penalty * w,
                                tail[:1], tail[1:] * np.exp(s[1:])])
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
-        params = params - 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+        params = params - 1.0 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
     return OrdinalModel(params[:BUCKETS], order(params[BUCKETS:]))
 
 
-def train(docs: DataFrame, ratings: DataFrame, max_rated: int = 8000) -> OrdinalModel:
+def train(docs: DataFrame, ratings: DataFrame, max_rated: int = 20000) -> OrdinalModel:
     """Fit a model on `ratings` (doc_id, grade), at most `max_rated` of them, chosen by a hash of their id.
 
     Texts become features on the executors; only the features of the bounded

@@ -78,12 +78,14 @@ def context_documents(docs: DataFrame, contexts: list[str]) -> DataFrame:
             .groupBy("context").agg(F.count(F.lit(1)).alias("documents")))
 
 
-def discover(docs: DataFrame, found: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.8,
+def discover(docs: DataFrame, found: DataFrame, rounds: int = 3, min_seeds: int = 3, min_share: float = 0.001, min_score: float = 0.8,
              patterns: int = 500) -> DataFrame:
     """Identifiers that no known form covers: (instance, score), from the contexts they share with known ones.
 
-    Contexts that introduce at least `min_seeds` different known instances
-    become patterns, at most `patterns` of them, those with most seeds first.
+    Contexts that introduce at least `min_seeds` different known instances,
+    and at least `min_share` of all, become patterns, at most `patterns` of
+    them, those with most seeds first. The share matters in a large corpus,
+    where any common word pair stands before a few identifiers by chance.
     A pattern's score is the share of the documents holding its words in
     which a known instance follows them; an instance's score is the chance
     that at least one of its patterns is right. Instances of `min_score` or
@@ -95,7 +97,8 @@ def discover(docs: DataFrame, found: DataFrame, rounds: int = 3, min_seeds: int
     graph = (mention("seeds", True).unionByName(mention("codes", False))
              .groupBy("context", "instance", "row").agg(F.max("seed").alias("seed")))
     support = F.count_distinct(F.when(F.col("seed"), F.col("instance")))
-    top = (graph.groupBy("context").agg(support.alias("seeds")).where(F.col("seeds") >= min_seeds)
+    seeds = graph.agg(support.alias("n")).first()["n"]
+    top = (graph.groupBy("context").agg(support.alias("seeds")).where(F.col("seeds") >= max(min_seeds, min_share * seeds))
            .orderBy(F.desc("seeds"), "context").limit(patterns).collect())
     contexts = [r["context"] for r in top]
     empty = graph.select("instance", F.lit(1.0).alias("score")).limit(0)

@@ -31,21 +31,21 @@ def known_shapes(text: Column) -> Column:
     })
 
 
-def labelled_strings(docs: DataFrame, documents: int = 2000) -> DataFrame:
-    """Training strings (token, random) from at most `documents` documents, chosen by a hash of their id.
+def labelled_strings(docs: DataFrame, documents: int = 2000, keys: int = 2000) -> DataFrame:
+    """Training strings (token, random): ordinary identifiers, and keys that are random by make.
 
-    Ordinary identifiers are the longer words of these documents. Random
-    strings are digests of the ids in the two spellings that keys usually
-    have, so they exist for any corpus.
+    The identifiers are the longer words of at most `documents` documents,
+    chosen by a hash of their id. The keys are digests of `keys` running
+    numbers in the two spellings that keys usually have.
     """
     ids = (docs.select("doc_id").where("doc_id is not null").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
     texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     words = F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)))
-    digest = F.sha2(F.col("doc_id").cast("string"), 256)
-    keys = F.explode(F.array(F.base64(F.unhex(digest)), F.substring(digest, 1, 40)))
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    spelled = F.explode(F.array(F.base64(F.unhex(digest)), F.substring(digest, 1, 40)))
     return (texts.select(words.alias("token")).where(~F.col("token").rlike("[0-9]")).withColumn("random", F.lit(False))
-            .unionByName(ids.select(keys.alias("token")).withColumn("random", F.lit(True))))
+            .unionByName(docs.sparkSession.range(keys).select(spelled.alias("token")).withColumn("random", F.lit(True))))
 
 
 def _symbol(char: Column) -> Column:
@@ -65,10 +65,17 @@ def train(samples: DataFrame) -> list[float]:
         F.when(a != "", _symbol(a)).otherwise(0).alias("a"), F.when(b.isNotNull(), _symbol(b)).alias("b")))
     counts = (samples.where("token != '' and random is not null").select("random", F.explode(pairs).alias("p"))
               .where("p.b is not null").groupBy("random", "p.a", "p.b").count().collect())
-    table = {kind: [[1.0] * side for _ in range(side)] for kind in (True, False)}
+    table = {kind: [[0.0] * side for _ in range(side)] for kind in (True, False)}
     for r in counts:
         table[r["random"]][r["a"]][r["b"]] += r["count"]
-    log = {kind: [[math.log(n / sum(row)) for n in row] for row in rows] for kind, rows in table.items()}
+
+    def logs(rows: list[list[float]]) -> list[list[float]]:
+        """Pair probabilities, drawn towards the frequency of the second symbol where a pair's first is rare."""
+        single = [1 + sum(column) for column in zip(*rows)]
+        share = [n / sum(single) for n in single]
+        return [[math.log((n + side * s) / (sum(row) + side)) for n, s in zip(row, share)] for row in rows]
+
+    log = {kind: logs(rows) for kind, rows in table.items()}
     return [x - y for a, b in zip(log[True], log[False]) for x, y in zip(a, b)]
 
 

@@ -1,4 +1,6 @@
-"""The nightly job publishes the marts only when no error-severity check fails."""
+"""The nightly job publishes the marts only when no error-severity check fails, and carries history on."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -42,3 +44,22 @@ def test_error_blocks_publishing(spark):
     status = {r.check_name: (r.failures, r.status) for r in report.collect()}
     assert status["between:checkins.energy"] == (1, "error")
     assert not ({"daily_facts", "exercise_sessions", "weekly_training"} & _published(spark))
+
+
+def test_second_night_uses_the_new_plan_and_keeps_the_old(spark):
+    files, plan, goals, food, subjects = tables(spark)
+    out = run_dir(spark, "nights")
+    edit = dt.datetime(2026, 10, 13, 5)
+    nightly_refresh(spark, _landing(spark, (files, plan, goals, food, subjects)), out_dir=out, as_of=AS_OF)
+    before = {r.date: r.planned_session for r in spark.table("daily_facts").collect()}
+    # The second night no longer sees the first observations, only a made-up new plan.
+    new = plan.limit(1).withColumn("observed_at", F.lit(edit.isoformat(sep=" ")).cast("timestamp_ntz")).withColumn("tuesday", F.lit("swim"))
+    fewer = files.where("folder != 'Workouts'")
+    nightly_refresh(spark, _landing(spark, (fewer, new, goals, food, subjects)), out_dir=out, as_of=AS_OF,
+                    loaded_at=dt.datetime(2026, 10, 15, 6))
+    after = {r.date: r.planned_session for r in spark.table("daily_facts").collect()}
+    last = dt.date(2026, 10, 13)
+    assert after[last] == "swim" != before[last]
+    assert all(after[d] == before[d] for d in before if d in after and d < last)
+    assert spark.table("raw_sets").count() == 0 and spark.table("raw_checkins").count() == 4
+    assert [r[0] for r in spark.table("raw_plan").select("_loaded_at").distinct().collect()] == [dt.datetime(2026, 10, 15, 6)]

@@ -48,3 +48,27 @@ def test_resent_sample_counts_once_across_batches_and_restarts(spark):
     table = _run(spark, SAMPLES, [[steps, phone], [resent, hr], [resent]], start)
     got = [tuple(r) for r in U.read_samples_daily(spark, table).collect()]
     assert got == [(1, T.date(), None, 54.0, 500)]
+
+
+def test_very_late_samples(spark):
+    subjects = spark.createDataFrame([(1, T, None, "UTC", "Band")],
+                                     "subject_id BIGINT, enrolled_at TIMESTAMP_NTZ, locale STRING, time_zone STRING, watch_source STRING")
+
+    def steps(i, value, days):
+        return (i, 1, "Band", "steps", None, T, T + dt.timedelta(hours=1), value, None, None, T + dt.timedelta(days=days))
+
+    def start(stream, table, checkpoint):
+        U.samples_stream_daily(stream, subjects, table, checkpoint)
+
+    table = _run(spark, SAMPLES, [[steps(1, 500.0, 0)], [steps(2, 70.0, 100)], [steps(1, 500.0, 130)]], start)
+    assert [r.steps for r in U.read_samples_daily(spark, table).collect()] == [570]
+
+
+def test_stored_bucket_can_lose_its_last_row(spark):
+    store = BucketedTable(spark, run_dir(spark, "store-test"))
+    rows = spark.createDataFrame([(i, i) for i in range(20)], "subject_id BIGINT, v BIGINT")
+    store.write(rows, 1)
+    gone = rows.where("subject_id = 3")
+    store.merge(gone, lambda base, updates: base.join(updates, "subject_id", "left_anti"), 2)
+    assert {r.subject_id for r in store.read().collect()} == set(range(20)) - {3}
+    assert store.read(upto=1).count() == 20

@@ -35,9 +35,11 @@ def digits_to_int(c: Column) -> Column:
 def rounded_int(c: Column) -> Column:
     """Trimmed plain decimal text rounded half away from zero to INT.
 
-    The value goes through DECIMAL so that rounding is exact, then to INT;
-    text that is not a plain decimal, or a value beyond INT, gives NULL.
+    The first digit after the point decides, so no digit count can round a
+    number twice. Text that is not a plain decimal, or a value beyond INT,
+    gives NULL.
     """
     t = F.trim(c)
-    dec = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("decimal(38,6)"))
-    return F.round(dec, 0).try_cast("int")
+    whole = F.regexp_extract(t, r"^[+-]?([0-9]+)", 1).try_cast("decimal(38,0)")
+    away = whole + F.when(t.rlike(r"\.[5-9]"), 1).otherwise(0)
+    return F.when(t.rlike(PLAIN_DECIMAL), F.when(t.startswith("-"), -away).otherwise(away).try_cast("int"))

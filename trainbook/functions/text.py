@@ -2,9 +2,9 @@
 
 Everything here builds JVM-side expressions (regular expressions and
 higher-order array functions), so parsing runs inside the executors with no
-Python in the data path. Patterns use `[0-9]` for digits so only ASCII digits
-count, `(?U)` so whitespace follows Unicode rules, and `(?d)` so only `\\n`
-ends a line.
+Python in the data path. Notes are cut into lines and values into pieces, and
+each piece is tested on its own. Only ASCII digits count as digits; `(?U)`
+makes whitespace follow Unicode rules.
 """
 
 from __future__ import annotations
@@ -12,15 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bullet line: optional whitespace, '-' or '*', optional whitespace, a name
-# without ':' or line break, '::', optional spaces or tabs, then the value.
-FIELD_PATTERN = r"(?mdU)^\s*[-*]\s*([^:\n]+?)::[ \t]*(.*)$"
-
-# A set token: optional weight, optional 'kg', 'x', then reps; or reps alone.
-SET_PATTERN = r"(?iU)^(?:([0-9]+(?:\.[0-9]+)?)\s*(?:kg)?\s*x\s*)?([0-9]+)\z"
-
-# A workout part: a number with '.' or ',' as decimal mark, then a unit.
-MEASURE_PATTERN = r"(?iU)^([0-9]+(?:[.,][0-9]+)?)\s*(min|km|kcal)\z"
+# A number without sign, and the units of a workout.
+NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
+UNITS = ["min", "km", "kcal"]
 
 # Header values that stand for "no value".
 NULL_WORDS = ["", "null", "~"]
@@ -90,15 +84,19 @@ def header_value(entries: Column, key: str) -> Column:
 def field_entries(text: Column) -> Column:
     """All `name:: value` bullets of a normalised note, in order, as
     `array<struct<name, value>>`; names are trimmed, values lose trailing
-    whitespace."""
-    # One pass over the text finds the bullets; each (short) match is then
-    # split into name and value with the same pattern.
-    matches = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)
-    return F.transform(
-        matches,
-        lambda m: F.struct(strip(F.regexp_extract(m, FIELD_PATTERN, 1)).alias("name"),
-                           rstrip(F.regexp_extract(m, FIELD_PATTERN, 2)).alias("value")),
-    )
+    whitespace. A bullet is one line that starts with '-' or '*'; its name
+    ends at the first ':', which a second one must follow."""
+    def cut(line):
+        rest = F.substring(F.regexp_replace(line, r"(?U)^\s+", ""), 2, 1 << 30)
+        name = F.substring_index(rest, ":", 1)
+        tail = F.substring(rest, F.length(name) + 1, F.lit(1 << 30))
+        return F.struct(name.alias("name"), tail.alias("tail"))
+
+    marked = F.filter(F.split(text, "\n"), lambda x: x.contains("::") & F.regexp_replace(x, r"(?U)^\s+", "").substr(1, 1).isin("-", "*"))
+    bullets = F.filter(F.transform(marked, cut), lambda b: (b["name"] != "") & b["tail"].startswith("::"))
+    return F.transform(bullets, lambda b: F.struct(
+        strip(b["name"]).alias("name"),
+        rstrip(F.ltrim(F.substring(b["tail"], 3, 1 << 30), F.lit(" \t"))).alias("value")))
 
 
 def set_tokens(value: Column) -> Column:
@@ -106,15 +104,27 @@ def set_tokens(value: Column) -> Column:
     return F.filter(F.transform(F.split(value, ","), strip), lambda t: t != F.lit(""))
 
 
+def _set_sides(token: Column) -> Column:
+    """What stands before and after the 'x' of a set token; reps alone have one side."""
+    return F.split(F.lower(token), "x")
+
+
+def _set_load(token: Column) -> Column:
+    """The weight's digits, without a unit; NULL without an 'x'."""
+    side = strip(F.get(_set_sides(token), F.lit(0)))
+    return F.when(F.size(_set_sides(token)) == 2, strip(F.regexp_replace(side, r"kg\z", "")))
+
+
 def set_reps(token: Column) -> Column:
     """Reps of a set token, NULL when the token does not parse or overflows INT."""
-    return F.when(token.rlike(SET_PATTERN), F.regexp_extract(token, SET_PATTERN, 2).try_cast("int"))
+    reps = strip(F.element_at(_set_sides(token), -1))
+    fits = (F.size(_set_sides(token)) == 1) | F.coalesce(_set_load(token).rlike(NUMBER), F.lit(False))
+    return F.when(fits & reps.rlike(r"^[0-9]+\z"), reps.try_cast("int"))
 
 
 def set_weight(token: Column) -> Column:
     """Weight of a parsed set token; NULL for bodyweight sets and bad tokens."""
-    w = F.nullif(F.regexp_extract(token, SET_PATTERN, 1), F.lit(""))
-    return F.when(set_reps(token).isNotNull(), w.try_cast("double"))
+    return F.when(set_reps(token).isNotNull(), _set_load(token).try_cast("double"))
 
 
 def measure_parts(value: Column) -> Column:
@@ -123,13 +133,12 @@ def measure_parts(value: Column) -> Column:
 
 
 def measure(parts: Column, unit: str) -> Column:
-    """The value of the last part carrying `unit`, when every part parses.
+    """The value of the last part carrying `unit`, when every part is a number and a known unit.
 
-    One unparseable part makes the whole line NULL, so this is NULL unless all
-    parts match the measure pattern.
+    One other part makes the whole line NULL.
     """
-    ok = F.forall(parts, lambda p: p.rlike(MEASURE_PATTERN))
-    tagged = F.filter(parts, lambda p: F.lower(F.regexp_extract(p, MEASURE_PATTERN, 2)) == F.lit(unit))
-    last = F.try_element_at(tagged, F.lit(-1))
-    number = F.replace(F.regexp_extract(last, MEASURE_PATTERN, 1), F.lit(","), F.lit("."))
-    return F.when(ok, number.try_cast("double"))
+    unit_of = lambda part: F.regexp_extract(F.lower(part), r"[a-z]*\z", 0)
+    digits = lambda part: F.replace(strip(F.regexp_replace(part, r"[A-Za-z]*\z", "")), F.lit(","), F.lit("."))
+    known = F.forall(parts, lambda part: unit_of(part).isin(UNITS) & digits(part).rlike(NUMBER))
+    last = F.try_element_at(F.filter(parts, lambda part: unit_of(part) == unit), F.lit(-1))
+    return F.when(known, digits(last).try_cast("double"))

@@ -1,11 +1,17 @@
--- Every bullet of every current note, in order.
--- needs: note_bodies
-WITH found AS (
-  SELECT subject_id, folder, file,
-         regexp_extract_all(body, '(?m)^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*[-*][\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*([^:\n]+?)::[ \t]*(.*)$', 1) AS names,
-         regexp_extract_all(body, '(?m)^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*[-*][\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*([^:\n]+?)::[ \t]*(.*)$', 2) AS vals
+-- Every bullet of every current note, in order: each line is cut at its first colon.
+-- needs: note_bodies, white_space
+WITH numbered AS (
+  SELECT subject_id, folder, file, unnest(string_split(body, chr(10))) AS line,
+         generate_subscripts(string_split(body, chr(10)), 1) AS line_number
   FROM note_bodies
+), marked AS (
+  SELECT *, ltrim(line, (SELECT chars FROM white_space)) AS bullet FROM numbered WHERE contains(line, '::')
+), cut AS (
+  SELECT *, substr(bullet, 2, strpos(bullet, ':') - 2) AS before, substr(bullet, strpos(bullet, ':')) AS after
+  FROM marked WHERE left(bullet, 1) IN ('-', '*')
 )
-SELECT f.subject_id, f.folder, f.file, CAST(u.i AS INTEGER) AS field_number,
-       regexp_replace(f.names[u.i], '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS name, regexp_replace(f.vals[u.i], '[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '') AS value
-FROM found f, unnest(range(1, len(f.names) + 1)) AS u(i)
+SELECT subject_id, folder, file,
+       CAST(row_number() OVER (PARTITION BY subject_id, folder, file ORDER BY line_number) AS INTEGER) AS field_number,
+       trim(before, (SELECT chars FROM white_space)) AS name,
+       rtrim(ltrim(substr(after, 3), ' ' || chr(9)), (SELECT chars FROM white_space)) AS value
+FROM cut WHERE before <> '' AND starts_with(after, '::')

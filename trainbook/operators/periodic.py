@@ -209,7 +209,8 @@ def target_change_effect(daily: DataFrame, goals: DataFrame, days: int = 14) ->
     around = changes.select("subject_id", "changed_on", F.explode(offsets).alias("_k")).select(
         "subject_id", "changed_on", F.date_add("changed_on", F.col("_k")).alias("date"),
         (F.col("_k") >= 0).alias("_after"))
-    d = daily.select("subject_id", "date", "kcal", "kcal_target", "food_status")
+    # A day with two notes has two rows in the daily table, with the same food.
+    d = daily.select("subject_id", "date", "kcal", "kcal_target", "food_status").distinct()
     joined = around.join(d, ["subject_id", "date"])
     ratio = F.try_divide(F.col("kcal"), F.col("kcal_target").cast("double"))
     logged = F.col("kcal").isNotNull() & F.col("kcal_target").isNotNull()

@@ -1,18 +1,24 @@
--- Raw gym sets, one row per token.
--- needs: dated_notes, note_fields
-WITH bullets AS (
-  SELECT d.subject_id, d.date, d.file, f.field_number, f.name AS exercise,
-         list_filter(list_transform(string_split(f.value, ','), lambda t: regexp_replace(t, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), lambda t: t <> '') AS tokens
-  FROM dated_notes d JOIN note_fields f ON f.subject_id = d.subject_id AND f.folder = d.folder AND f.file = d.file
-  WHERE d.folder = 'Workouts'
+-- Raw gym sets: bullets cut at commas, each token cut at its x.
+-- needs: dated_notes, note_fields, white_space
+WITH pieces AS (
+  SELECT subject_id, d.date, file, f.field_number, f.name AS exercise, unnest(string_split(f.value, ',')) AS piece,
+         generate_subscripts(string_split(f.value, ','), 1) AS place
+  FROM dated_notes d JOIN note_fields f USING (subject_id, folder, file) WHERE folder = 'Workouts'
 ), tokens AS (
-  SELECT b.subject_id, b.date, b.file, b.exercise, CAST(u.i AS INTEGER) AS set_number, b.tokens[u.i] AS raw
-  FROM bullets b, unnest(range(1, len(b.tokens) + 1)) AS u(i)
+  SELECT *, trim(piece, (SELECT chars FROM white_space)) AS raw FROM pieces
+), sides AS (
+  SELECT *, string_split(lower(raw), 'x') AS side FROM tokens WHERE raw <> ''
+), texts AS (
+  SELECT *, trim(side[-1], (SELECT chars FROM white_space)) AS reps_text,
+         CASE WHEN len(side) = 2 THEN trim(regexp_replace(trim(side[1], (SELECT chars FROM white_space)), 'kg$', ''),
+                                           (SELECT chars FROM white_space)) END AS load
+  FROM sides
 ), parsed AS (
-  SELECT *, CASE WHEN regexp_matches(raw, '(?i)^(?:([0-9]+(?:\.[0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(?:kg)?[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*x[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*)?([0-9]+)$') THEN TRY_CAST(regexp_extract(raw, '(?i)^(?:([0-9]+(?:\.[0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(?:kg)?[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*x[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*)?([0-9]+)$', 2) AS INTEGER) END AS reps
-  FROM tokens
+  SELECT *, CASE WHEN regexp_full_match(reps_text, '[0-9]+') AND len(side) <= 2
+                  AND (load IS NULL OR regexp_full_match(load, '[0-9]+([.][0-9]+)?')) THEN TRY_CAST(reps_text AS INTEGER) END AS reps
+  FROM texts
 )
-SELECT subject_id, date, file, exercise, set_number,
-       CASE WHEN reps IS NOT NULL AND regexp_extract(raw, '(?i)^(?:([0-9]+(?:\.[0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(?:kg)?[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*x[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*)?([0-9]+)$', 1) <> '' THEN CAST(regexp_extract(raw, '(?i)^(?:([0-9]+(?:\.[0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(?:kg)?[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*x[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*)?([0-9]+)$', 1) AS DOUBLE) END AS weight_kg,
-       reps, raw
+SELECT subject_id, date, file, exercise,
+       CAST(row_number() OVER (PARTITION BY subject_id, file, field_number ORDER BY place) AS INTEGER) AS set_number,
+       CASE WHEN reps IS NOT NULL THEN TRY_CAST(load AS DOUBLE) END AS weight_kg, reps, raw
 FROM parsed

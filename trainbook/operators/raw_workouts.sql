@@ -1,16 +1,29 @@
--- Raw watch workouts, one row per bullet.
--- needs: dated_notes, note_fields
+-- Raw watch workouts: every part of a bullet is a row with its number and unit, then the parts are gathered again.
+-- needs: dated_notes, note_fields, white_space
 WITH bullets AS (
-  SELECT d.subject_id, d.date, d.file, f.name AS workout, f.field_number AS workout_number, f.value,
-         list_filter(list_transform(regexp_split_to_array(f.value, ',[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'), lambda p: regexp_replace(p, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), lambda p: p <> '') AS parts
-  FROM dated_notes d JOIN note_fields f ON f.subject_id = d.subject_id AND f.folder = d.folder AND f.file = d.file
-  WHERE d.folder = 'Health'
-), checked AS (
-  SELECT *, len(list_filter(parts, lambda p: NOT regexp_matches(p, '(?i)^([0-9]+(?:[.,][0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(min|km|kcal)$'))) = 0 AS ok FROM bullets
+  SELECT subject_id, d.date, file, f.name, f.field_number, trim(f.value, (SELECT chars FROM white_space)) AS raw
+  FROM dated_notes d JOIN note_fields f USING (subject_id, folder, file) WHERE folder = 'Health'
+), cut AS (
+  SELECT subject_id, file, field_number, unnest(string_split(raw, ',')) AS piece,
+         generate_subscripts(string_split(raw, ','), 1) AS place FROM bullets
+), starts AS (
+  SELECT *, count(*) FILTER (WHERE place = 1 OR ltrim(piece, (SELECT chars FROM white_space)) <> piece)
+            OVER (PARTITION BY subject_id, file, field_number ORDER BY place) AS part
+  FROM cut
+), parts AS (
+  SELECT subject_id, file, field_number, part, lower(trim(string_agg(piece, ',' ORDER BY place), (SELECT chars FROM white_space))) AS text
+  FROM starts GROUP BY ALL
+), values_ AS (
+  SELECT *, regexp_extract(text, '[a-z]*$') AS unit,
+         replace(rtrim(regexp_replace(text, '[a-z]*$', ''), (SELECT chars FROM white_space)), ',', '.') AS number
+  FROM parts WHERE text <> ''
+), gathered AS (
+  SELECT subject_id, file, field_number, bool_and(unit IN ('min', 'km', 'kcal') AND regexp_full_match(number, '[0-9]+([.][0-9]+)?')) AS good,
+         arg_max(TRY_CAST(number AS DOUBLE), part) FILTER (WHERE unit = 'min') AS minutes,
+         arg_max(TRY_CAST(number AS DOUBLE), part) FILTER (WHERE unit = 'km') AS km,
+         arg_max(TRY_CAST(number AS DOUBLE), part) FILTER (WHERE unit = 'kcal') AS energy
+  FROM values_ GROUP BY ALL
 )
-SELECT subject_id, date, file, workout, workout_number,
-       CASE WHEN len(parts) = 0 THEN NULL ELSE CASE WHEN ok THEN CAST(replace(regexp_extract(list_filter(parts, lambda p: lower(regexp_extract(p, '(?i)^([0-9]+(?:[.,][0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(min|km|kcal)$', 2)) = 'min')[-1], '(?i)^([0-9]+(?:[.,][0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(min|km|kcal)$', 1), ',', '.') AS DOUBLE) END END AS duration_min,
-       CASE WHEN len(parts) = 0 THEN NULL ELSE CASE WHEN ok THEN CAST(replace(regexp_extract(list_filter(parts, lambda p: lower(regexp_extract(p, '(?i)^([0-9]+(?:[.,][0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(min|km|kcal)$', 2)) = 'km')[-1], '(?i)^([0-9]+(?:[.,][0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(min|km|kcal)$', 1), ',', '.') AS DOUBLE) END END AS distance_km,
-       CASE WHEN len(parts) = 0 THEN NULL ELSE CASE WHEN ok THEN CAST(replace(regexp_extract(list_filter(parts, lambda p: lower(regexp_extract(p, '(?i)^([0-9]+(?:[.,][0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(min|km|kcal)$', 2)) = 'kcal')[-1], '(?i)^([0-9]+(?:[.,][0-9]+)?)[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*(min|km|kcal)$', 1), ',', '.') AS DOUBLE) END END AS kcal,
-       regexp_replace(value, '^[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS raw
-FROM checked
+SELECT subject_id, date, file, name AS workout, field_number AS workout_number,
+       if(good, minutes, NULL) AS duration_min, if(good, km, NULL) AS distance_km, if(good, energy, NULL) AS kcal, raw
+FROM bullets LEFT JOIN gathered USING (subject_id, file, field_number)

@@ -6,6 +6,7 @@ WITH n AS (
          (epoch_us(episode_end) - epoch_us(CAST(night_date AS TIMESTAMP))) / 60000000.0 AS wake
   FROM sleep_episodes
   WHERE epoch_us(episode_end) - epoch_us(episode_start) >= 10800000000
+  QUALIFY row_number() OVER (PARTITION BY subject_id, night_date ORDER BY episode_end - episode_start DESC, episode_start) = 1
 )
 SELECT subject_id, week_start, count(*) AS nights, avg(bed) AS bedtime_mean_min, stddev_samp(bed) AS bedtime_sd_min,
        avg(wake) AS wake_mean_min, stddev_samp(wake) AS wake_sd_min

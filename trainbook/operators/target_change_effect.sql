@@ -7,7 +7,7 @@ WITH v AS (
 ), j AS (
   SELECT v.subject_id, v.changed_on, d.date >= v.changed_on AS after, d.kcal, d.kcal_target, d.food_status,
          d.kcal IS NOT NULL AND d.kcal_target IS NOT NULL AS logged
-  FROM v JOIN daily_facts d ON d.subject_id = v.subject_id
+  FROM v JOIN (SELECT DISTINCT subject_id, date, kcal, kcal_target, food_status FROM daily_facts) d ON d.subject_id = v.subject_id
    AND d.date >= v.changed_on - 14 AND d.date < v.changed_on + 14
 )
 SELECT subject_id, changed_on,

@@ -42,6 +42,7 @@ class Journal:
         self.subjects = subjects
         self.as_of = as_of
         self.food_since = food_since
+        self.given: dict[str, DataFrame] = {}
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> "Journal":
@@ -53,10 +54,12 @@ class Journal:
 
     def using(self, **tables: DataFrame) -> "Journal":
         """A copy whose named tables (any property below) are replaced, for
-        example by tables that a job has already written."""
+        example by tables that a job has already written. Replacements made
+        before stay in force."""
         other = Journal(self.spark, self.journal_files, self.plan_observations, self.goal_observations,
                         self.food_days, self.subjects, as_of=self.as_of, food_since=self.food_since)
-        other.__dict__.update(tables)
+        other.given = {**self.given, **tables}
+        other.__dict__.update(other.given)
         return other
 
     # Notes and raw tables.

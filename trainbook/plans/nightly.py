@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trainbook.operators.extract import GOAL_KEYS, PLAN_KEYS
 from trainbook.plans.journal import DEFAULT_AS_OF, Journal
-from trainbook.plans.stateful import store_history
+from trainbook.plans.stateful import apply_runs
 from trainbook.sources.store import run_dir
 
 # Declared schemas of the six raw tables.
@@ -54,10 +54,17 @@ def publish_views(frames: dict[str, DataFrame]) -> None:
 
 
 def publish_tables(spark: SparkSession, paths: dict[str, str]) -> None:
-    """Expose written marts as catalog tables over their folders (the data is not copied)."""
+    """Point catalog tables at written folders (the data is not copied).
+
+    A table keeps its name from run to run. Only its location changes, in one
+    step, so a reader finds either the earlier rows or the new ones.
+    """
     for name, path in paths.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=path, source="parquet")
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF,
@@ -78,10 +85,13 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     j = j.using(notes=spark.read.parquet(notes_path))
     raw_frames = {"raw_checkins": j.raw_checkins, "raw_sets": j.raw_sets, "raw_health": j.raw_health,
                   "raw_workouts": j.raw_workouts, "raw_plan": j.raw_plan, "raw_goals": j.raw_goals}
-    raw = {n: replace_table(df, RAW_SCHEMAS[n], f"{out}/raw/{n}/{stamp}", loaded_at) for n, df in raw_frames.items()}
+    raw_paths = {n: f"{out}/raw/{n}/{stamp}" for n in raw_frames}
+    raw = {n: replace_table(df, RAW_SCHEMAS[n], raw_paths[n], loaded_at) for n, df in raw_frames.items()}
+    publish_tables(spark, raw_paths)
 
-    plan_history = store_history(spark, f"{out}/history/plan", j.plan_history)
-    goals_history = store_history(spark, f"{out}/history/goals", j.goals_history)
+    # History outlives its observations: each night adds what it has not seen yet.
+    plan_history = apply_runs(spark, f"{out}/history/plan", j.plan_observations, PLAN_KEYS)
+    goals_history = apply_runs(spark, f"{out}/history/goals", j.goal_observations, GOAL_KEYS)
 
     stored = j.using(
         raw_checkins=raw["raw_checkins"].drop("_loaded_at"), raw_sets=raw["raw_sets"].drop("_loaded_at"),
@@ -99,7 +109,7 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     stored = stored.using(daily=spark.read.parquet(paths["daily_facts"]))
     stored.sessions.write.mode("errorifexists").parquet(paths["exercise_sessions"])
     stored.weekly.write.mode("errorifexists").parquet(paths["weekly_training"])
-    stored = stored.using(daily=stored.daily, sessions=spark.read.parquet(paths["exercise_sessions"]),
+    stored = stored.using(sessions=spark.read.parquet(paths["exercise_sessions"]),
                           weekly=spark.read.parquet(paths["weekly_training"]))
 
     stored.quality_report().write.mode("errorifexists").parquet(f"{out}/reports/{stamp}")

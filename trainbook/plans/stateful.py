@@ -131,7 +131,12 @@ def refresh_daily(spark: SparkSession, table_path: str, journal: Journal, new_ca
     store = BucketedTable(spark, table_path)
     if version is None:
         version = (store.latest() or 0) + 1
-    fresh = journal.daily.join(affected, "subject_id", "left_semi")
+
+    def own(df: DataFrame | None) -> DataFrame | None:
+        return None if df is None else df.join(affected, "subject_id", "left_semi")
+
+    fresh = Journal(spark, own(journal.journal_files), own(journal.plan_observations), own(journal.goal_observations),
+                    own(journal.food_days), own(journal.subjects), as_of=journal.as_of, food_since=journal.food_since).daily
 
     def combine(base, updates):
         if base is None:

@@ -84,9 +84,13 @@ NOTES_SCHEMA = "subject_id BIGINT, folder STRING, file STRING, text STRING"
 
 
 def _plain_path(c):
-    """A file path without URL encoding or scheme prefix, so listings and
-    reader paths compare equal."""
-    return F.regexp_replace(F.coalesce(F.try_url_decode(c), c), r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/")
+    """A file path without scheme prefix, so listings and reader paths compare equal."""
+    return F.regexp_replace(c, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/+", "/")
+
+
+def _decoded(c):
+    """A listed path without its URL encoding; unlike in a web form, '+' stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
 
 
 def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
@@ -96,7 +100,8 @@ def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
     Files are read with the `binaryFile` source, so executors read the bytes
     and decode them as UTF-8; only names ending '.md' directly inside a chosen
     folder are read. The subject, folder and file name come from the path.
-    A folder that exists for nobody gives no rows.
+    A folder that exists for nobody gives no rows, an empty file an empty
+    text, and a file that is not valid UTF-8 a NULL text.
     """
     base = root.rstrip("/")
     parts = []
@@ -117,7 +122,7 @@ def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
         # gets ''. Only file names pass through the driver, as in any scan.
         listing = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path STRING")
         contents = raw.select(_plain_path(F.col("path")).alias("_p"), "content")
-        files = listing.select(_plain_path(F.col("path")).alias("_p")).join(contents, "_p", "left")
+        files = listing.select(_plain_path(_decoded(F.col("path"))).alias("_p")).join(contents, "_p", "left")
         segs = F.split(F.col("_p"), "/")
         n = F.size(segs)
         subject_at = n - 1 if folder == "" else n - 2
@@ -126,7 +131,7 @@ def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
                 F.try_element_at(segs, subject_at).try_cast("bigint").alias("subject_id"),
                 F.lit(folder).alias("folder"),
                 F.try_element_at(segs, F.lit(-1)).alias("file"),
-                F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit("")).alias("text"),
+                F.when(F.col("content").isNull(), "").otherwise(F.try_validate_utf8(F.col("content").cast("string"))).alias("text"),
             ).where(F.col("file").endswith(".md"))
         )
     if not frames:

@@ -4,16 +4,15 @@ Plain Parquet has no MERGE, and overwriting a path while reading it destroys
 the data, so a stored table is kept as numbered versions under one folder:
 
     <path>/v=<version>-<attempt>/bucket=<b>/part-*.parquet
+    <path>/_versions/<version>.json
 
-Rows are spread over a fixed number of buckets by a hash of the key column
-(the subject), and a version holds only the buckets it rewrote. The table's
-state is, for each bucket, the newest committed version that holds it. A
-version counts once Spark's job commit has written its `_SUCCESS` marker, so
-a job that dies half-way leaves the previous state readable. Every write
-goes to a new attempt folder and nothing is ever overwritten or deleted; a
-half-written attempt is simply never read. Writing a version that is already
-committed is skipped, which makes a retried batch a no-op. Updating a few
-people rewrites only their buckets.
+Rows are spread over a fixed number of buckets by a hash of the key column,
+and a version holds only the buckets it rewrote. Its manifest names the folder
+of every bucket that has rows, so reading needs that one small file, and a
+bucket whose last row went away is simply not named. A version counts once its
+manifest is there, so a job that dies half-way leaves the previous state
+readable. Nothing is overwritten or deleted. Writing a version that is already
+committed is skipped, which makes a retried batch a no-op.
 
 Old versions are kept; removing them is a retention decision for the owner of
 the folder.
@@ -21,6 +20,7 @@ the folder.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -51,20 +51,34 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 class _Fs:
+    """The folder of a stored table, through Spark's own file systems."""
+
     def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self.Path = jvm.org.apache.hadoop.fs.Path
-        self.root = self.Path(path)
-        self.fs = self.root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.jvm = spark.sparkContext._jvm
+        self.root = path
+        self.fs = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _path(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}" if name else self.root)
+
+    def children(self, name: str) -> list[str]:
+        p = self._path(name)
+        return [s.getPath().getName() for s in self.fs.listStatus(p)] if self.fs.exists(p) else []
 
-    def children(self, path=None) -> list[str]:
-        p = self.root if path is None else path
-        if not self.fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self.fs.listStatus(p) if s.isDirectory()]
+    def read(self, name: str) -> dict:
+        with_stream = self.fs.open(self._path(name))
+        try:
+            return json.loads(self.jvm.org.apache.commons.io.IOUtils.toString(with_stream, "UTF-8"))
+        finally:
+            with_stream.close()
 
-    def committed(self, name: str) -> bool:
-        return self.fs.exists(self.Path(self.Path(self.root, name), "_SUCCESS"))
+    def write(self, name: str, content: dict) -> None:
+        """Write a small file that appears complete or not at all."""
+        draft = self._path(f"{name}-{uuid.uuid4().hex[:8]}.draft")
+        stream = self.fs.create(draft, False)
+        stream.write(json.dumps(content).encode())
+        stream.close()
+        self.fs.rename(draft, self._path(name))
 
 
 class BucketedTable:
@@ -83,39 +97,25 @@ class BucketedTable:
     def _fs(self) -> _Fs:
         return _Fs(self.spark, self.path)
 
-    def _committed(self) -> dict[int, str]:
-        fs = self._fs()
-        found: dict[int, str] = {}
-        for n in sorted(fs.children()):
-            if n.startswith("v=") and fs.committed(n):
-                found.setdefault(int(n[2:].split("-", 1)[0]), n)
-        return found
-
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        return sorted(self._committed())
+        return sorted(int(n[:-5]) for n in self._fs().children("_versions") if n.endswith(".json"))
 
     def latest(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def _bucket_paths(self, upto: int | None, buckets) -> list[str]:
-        fs = self._fs()
-        newest: dict[int, str] = {}
-        committed = self._committed()
-        for version in sorted(committed):
-            if upto is not None and version > upto:
-                break
-            vname = committed[version]
-            for child in fs.children(fs.Path(fs.root, vname)):
-                if child.startswith(f"{BUCKET}="):
-                    newest[int(child.split("=", 1)[1])] = f"{self.path}/{vname}/{child}"
-        wanted = newest if buckets is None else {b: p for b, p in newest.items() if b in set(buckets)}
-        return [wanted[b] for b in sorted(wanted)]
+    def _state(self, upto: int | None = None) -> dict[int, str]:
+        """The folder of each bucket that has rows, as of version `upto`."""
+        known = [v for v in self.versions() if upto is None or v <= upto]
+        if not known:
+            return {}
+        return {int(b): folder for b, folder in self._fs().read(f"_versions/{known[-1]:020d}.json").items()}
 
     def read(self, upto: int | None = None, buckets=None) -> DataFrame | None:
         """The table's rows (as of version `upto`, optionally some buckets only); None if never written."""
-        paths = self._bucket_paths(upto, buckets)
+        state = self._state(upto)
+        paths = [f"{self.path}/{state[b]}/{BUCKET}={b}" for b in sorted(state) if buckets is None or b in set(buckets)]
         if not paths:
             return None
         df = self.spark.read.option("basePath", self.path).parquet(*paths)
@@ -124,19 +124,24 @@ class BucketedTable:
     def bucket_of(self, c) -> F.Column:
         return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
 
-    def write(self, df: DataFrame, version: int) -> bool:
-        """Write `df` (all buckets it touches) as `version`; skip if already committed."""
+    def write(self, df: DataFrame, version: int, replaced=()) -> bool:
+        """Write `df` as `version`; skip if already committed.
+
+        `df` replaces the buckets it has rows for and those in `replaced`,
+        which lose all rows if it has none for them.
+        """
         if version in self.versions():
             return False
         name = f"v={version:020d}-{uuid.uuid4().hex[:8]}"
         rows = df.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        # Range-partition on (bucket, key, row hash): each task writes few
-        # bucket folders, and a large bucket, even a single very large
-        # subject, is split over several tasks. The row hash is deterministic,
-        # so a retried task writes the same rows.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        (rows.repartitionByRange(F.col(BUCKET), F.col(self.key), spread)
-             .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{name}"))
+        # A bucket's rows are spread over tasks by a hash of the row, so that
+        # a very large key is split; a retried task writes the same rows.
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8))
+        rows.repartition(F.col(BUCKET), spread).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{name}")
+        state = {b: folder for b, folder in self._state(version).items() if b not in set(replaced)}
+        fs = self._fs()
+        state |= {int(c.split("=", 1)[1]): name for c in fs.children(name) if c.startswith(f"{BUCKET}=")}
+        fs.write(f"_versions/{version:020d}.json", state)
         return True
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame],
@@ -155,4 +160,4 @@ class BucketedTable:
         if not touched:
             return False
         base = self.read(upto=version - 1, buckets=touched)
-        return self.write(combine(base, updates), version)
+        return self.write(combine(base, updates), version, touched)

@@ -11,26 +11,26 @@ order of arrival or the batch split.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trainbook.operators.history import scd2_history
-from trainbook.operators.wearables import DAILY_TYPES, NOT_ASLEEP, band_samples
-from trainbook.functions.dates import micros_between
+from trainbook.operators.wearables import DAILY_TYPES, band_samples, daily_figures
 from trainbook.sources.notes import current_notes
 from trainbook.sources.store import BucketedTable
 
 FOOD_COLUMNS = ["subject_id", "date", "kcal", "protein_g", "carbs_g", "fat_g", "fetched_at"]
+SAMPLE_DAYS = "subject_id BIGINT, date DATE, sleep_h DOUBLE, resting_hr DOUBLE, steps BIGINT"
+# Stored samples and their figures lie in about one folder per day of a year.
+DAY_BUCKETS = 365
 NOTE_COLUMNS = ["subject_id", "folder", "file", "text", "modified_at"]
 
 
 def _held(handle):
     """Keep each micro-batch in memory while it is merged: the merge reads it
     twice (touched buckets, then rows), and a re-read would run the batch's
-    plan, including any streaming state, again."""
+    plan again."""
     def run(batch: DataFrame, batch_id: int):
         batch.persist()
         try:
@@ -122,104 +122,37 @@ def observations_stream_history(observations: DataFrame, cols: list[str], observ
     return _run(observations.select(*keep), handle, checkpoint, available_now)
 
 
-# Band samples.
-PARTIALS = "subject_id BIGINT, date DATE, sleep_us BIGINT, n_sleep BIGINT, hr STRUCT<end_ts: TIMESTAMP_NTZ, sample_id: BIGINT, value: DOUBLE>, steps_sum DOUBLE, n_steps BIGINT, n_rows BIGINT"
-
-
-def _sample_partials(samples: DataFrame) -> DataFrame:
-    asleep = (F.col("type") == "sleep") & ~F.col("label").isin(NOT_ASLEEP)
-    hr = (F.col("type") == "resting_hr") & F.col("value").isNotNull()
-    steps = (F.col("type") == "steps") & F.col("value").isNotNull()
-    rows = samples.withColumn("date", F.to_date("end_ts"))
-    return rows.groupBy("subject_id", "date").agg(
-        F.sum(F.when(asleep, micros_between(F.col("start_ts"), F.col("end_ts")))).alias("sleep_us"),
-        F.count_if(asleep).alias("n_sleep"),
-        F.max(F.when(hr, F.struct("end_ts", "sample_id", "value"))).alias("hr"),
-        F.sum(F.when(steps, F.col("value"))).alias("steps_sum"),
-        F.count_if(steps).alias("n_steps"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-
-
-def merge_sample_partials(base: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Add new per-day partial sums to the stored ones (partials are exact and associative)."""
-    rows = _union(base, updates)
-    return rows.groupBy("subject_id", "date").agg(
-        F.sum("sleep_us").alias("sleep_us"), F.sum("n_sleep").alias("n_sleep"),
-        F.max("hr").alias("hr"), F.sum("steps_sum").alias("steps_sum"), F.sum("n_steps").alias("n_steps"),
-        F.sum("n_rows").alias("n_rows"),
-    )
-
-
-def daily_from_partials(partials: DataFrame) -> DataFrame:
-    """Final daily figures from the stored partials, as in `wearable_daily`."""
-    hours = F.round(F.col("sleep_us").cast("decimal(38,0)") / F.lit(3_600_000_000), 1).cast("double")
-    return partials.select(
-        "subject_id", "date", hours.alias("sleep_h"),
-        F.round(F.col("hr.value"), 0).alias("resting_hr"),
-        F.round("steps_sum", 0).cast("bigint").alias("steps"),
-    )
-
-
 def samples_stream_daily(samples: DataFrame, subjects: DataFrame, table_path: str, checkpoint: str,
-                         max_sync_delay: str = "60 days", available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Maintain daily band sleep, resting heart rate and steps from a stream of samples.
 
-    A sample counts once, with the values of its first sync, even when a
-    re-send differs in other columns. Structured Streaming keeps one small
-    state per sample id (`applyInPandasWithState`): the first batch holding
-    the id emits its earliest-synced row and later arrivals are dropped,
-    across batches and restarts, until `max_sync_delay` of sync time after
-    the first sync (it must exceed the longest gap between a sample's first
-    and last sync). Each batch's new samples are reduced to per-day partial
-    sums and added to the stored partials.
+    Distinct band samples are stored by the day they end. A batch reads only
+    the days it touches, keeps each sample's first sync and recomputes these
+    days' figures, so a sample counts once however late it is sent again, and
+    a late first sync still updates its day.
     """
-    store = BucketedTable(samples.sparkSession, table_path)
-    delay_ms = _interval_ms(max_sync_delay)
-    cols = [f.name for f in samples.schema.fields]
-    unique = (
-        samples.withColumn("_sync", F.col("synced_at").cast("timestamp"))
-        .withWatermark("_sync", max_sync_delay)
-        .groupBy("sample_id")
-        .applyInPandasWithState(_first_sync(cols, delay_ms), samples.schema, "first_sync_ms LONG",
-                                "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    spark = samples.sparkSession
+    seen = BucketedTable(spark, f"{table_path}-samples", "date", DAY_BUCKETS)
+    figures = BucketedTable(spark, table_path, "date", DAY_BUCKETS)
 
     def handle(batch: DataFrame, batch_id: int):
-        own = band_samples(batch, subjects, DAILY_TYPES)
-        store.merge(_sample_partials(own), merge_sample_partials, batch_id + 1)
-
-    return _run(unique, handle, checkpoint, available_now)
-
+        version = batch_id + 1
+        own = band_samples(batch, subjects, DAILY_TYPES).withColumn("date", F.to_date("end_ts"))
+        touched = [r[0] for r in own.select(seen.bucket_of(F.col("date"))).distinct().collect()]
+        if not touched or version in figures.versions():
+            return
+        first = F.row_number().over(Window.partitionBy("sample_id").orderBy("synced_at"))
 
-def _interval_ms(text: str) -> int:
-    number, unit = text.split()
-    seconds = {"day": 86400, "days": 86400, "hour": 3600, "hours": 3600}[unit.lower()]
-    return int(number) * seconds * 1000
+        def distinct(base, updates):
+            return _union(base, updates).withColumn("_n", first).where(F.col("_n") == 1).drop("_n")
 
+        seen.merge(own, distinct, version)
+        figures.write(daily_figures(seen.read(upto=version, buckets=touched)), version, touched)
 
-def _first_sync(cols: list[str], delay_ms: int):
-    """Per sample id: emit its earliest-synced row once, then drop later
-    arrivals until `delay_ms` of sync time after that first sync."""
-    def step(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(frames)
-        if state.exists:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        first = rows if len(rows) == 1 else rows.sort_values("synced_at", kind="stable").head(1)
-        first_ms = int(pd.Timestamp(first["_sync"].iloc[0]).value // 1_000_000)
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(first_ms + delay_ms)
-        yield first[cols]
-    return step
+    return _run(samples, handle, checkpoint, available_now)
 
 
 def read_samples_daily(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained daily table, or an empty one before the first batch."""
-    stored = BucketedTable(spark, table_path).read()
-    if stored is None:
-        stored = spark.createDataFrame([], PARTIALS)
-    return daily_from_partials(stored.where(F.col("n_rows") > 0))
+    stored = BucketedTable(spark, table_path, "date", DAY_BUCKETS).read()
+    return spark.createDataFrame([], SAMPLE_DAYS) if stored is None else stored

@@ -55,7 +55,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
            .agg(F.collect_set("line").alias("_cut")))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_cut", _hash(x)) | (F.trim(x) == "")), "\n")
     text = F.when(F.col("_cut").isNull() | F.col("text").isNull(), F.col("text")).otherwise(left)
-    out = docs.join(cut.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text)
+    # The cut lines grow with the documents, so they are never broadcast.
+    out = docs.join(cut.withColumnRenamed("doc_id", "_doc").hint("merge"), F.col("doc_id") == F.col("_doc"), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         chars = F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         out = out.withColumn("n_chars", chars.cast(docs.schema["n_chars"].dataType))

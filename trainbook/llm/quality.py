@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+|[\d_]+")
 REPEAT = "repeated word"
+BEGINNING = 4
 
 
 @lru_cache(1 << 18)
@@ -33,13 +34,19 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of a whole text: (buckets, values).
 
     Words, runs of punctuation and runs of digits count each by 1 + log of
-    how often they occur, scaled to unit length. Words that repeat the one
-    before them are a feature of their own, by their share.
+    how often they occur, scaled to unit length. So do the first letters of
+    longer words, which the forms of an inflected word share. Words that
+    repeat the one before them are a feature of their own, by their share.
     """
     words = TOKEN.findall((text or "").lower())
     counts = Counter(words)
     if not counts:
         return np.zeros(0, np.int32), np.zeros(0, np.float32)
+    beginnings = Counter()
+    for word, n in counts.items():
+        if len(word) > BEGINNING:
+            beginnings["^" + word[:BEGINNING]] += n
+    counts.update(beginnings)
     at = np.fromiter(map(_bucket, counts), np.int32, len(counts))
     value = 1 + np.log(np.fromiter(counts.values(), np.float32, len(counts)))
     value /= np.linalg.norm(value)
@@ -59,7 +66,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - score[:, None], -50, 50)))
 
 
-def fit(rated: pd.DataFrame, steps: int = 150, penalty: float = 1e-5) -> OrdinalModel:
+def fit(rated: pd.DataFrame, steps: int = 250, penalty: float = 1e-5) -> OrdinalModel:
     """Fit by gradient descent (Adam) on rows of `grade` (0, 1, ...), `at` and `value`.
 
     Thresholds are kept in order by learning their positive differences. With
@@ -116,7 +123,7 @@ def train(docs: DataFrame, ratings: DataFrame, max_rated: int = 8000) -> Ordinal
     return fit(rated.sort_values("doc_id", kind="stable"))
 
 
-def score(docs: DataFrame, model: OrdinalModel, keep: float = 0.5) -> DataFrame:
+def score(docs: DataFrame, model: OrdinalModel, keep: float = 0.7) -> DataFrame:
     """`docs` with `expected_grade`, `top_probability` and `kept` (top probability of at least `keep`).
 
     The whole text counts; a null or empty text has no features and gets the

@@ -76,6 +76,29 @@ def header_entries(text: Column) -> Column:
     return F.when(has_header, unique).otherwise(empty)
 
 
+def body_text(text: Column) -> Column:
+    """What follows the header's closing line in a normalised note; without a closed header, the whole text."""
+    close = F.locate("\n---", text, 4)
+    after = F.substring(text, close + 1, F.lit(1 << 30))
+    line_end = F.locate("\n", after)
+    rest = F.when(line_end > 0, F.substring(after, line_end + 1, F.lit(1 << 30))).otherwise("")
+    return F.when(text.startswith("---") & (close > 0), rest).otherwise(text)
+
+
+def plain_number(c: Column) -> Column:
+    """A number as plain decimal text, without exponent and with every digit that its value needs; NULL if not finite."""
+    text = c.cast("string")
+    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    piece = lambda i: F.regexp_extract(text, parts, i)
+    power = piece(4).try_cast("int")
+    digits = F.concat(piece(2), piece(3))
+    whole = F.rpad(digits, power + 1, F.lit("0"))
+    large = F.concat_ws(".", whole, F.nullif(F.substring(digits, power + 2, F.lit(400)), F.lit("")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.when(~text.contains("E"), text).otherwise(F.concat(piece(1), F.when(power > 0, large).otherwise(small)))
+    return F.when(text.rlike(r"^-?[0-9]"), F.regexp_replace(plain, r"\.0$", ""))
+
+
 def header_value(entries: Column, key: str) -> Column:
     """Value of one header key (exact, case-sensitive name); NULL when absent."""
     return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), F.lit(1))["value"]

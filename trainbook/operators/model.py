@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trainbook.functions.dates import as_date
 from trainbook.sources.store import checkpoint_ready
 
 NUMERIC = ["sleep_h", "steps", "kcal", "protein_g", "volume_kg", "cardio_min", "energy"]
@@ -71,6 +72,32 @@ def next_energy_model(daily: DataFrame, holdout_share: float = 0.2, reg: float =
                          F.col("prediction").alias("predicted_next_energy"))
 
 
+HISTORY_MEASURES = ["sleep_h", "steps", "volume_kg", "cardio_min", "kcal", "protein_g"]
+
+
+def imported_energy_model(days: DataFrame, test_from="2025-12-20", reg: float = 0.01) -> DataFrame:
+    """Next-morning energy learned from an imported history (one row per person and day; copies count once).
+
+    Days from `test_from` on are scored but never learned from. A missing
+    measure is flagged, and the flag's weight stands in for its value. Without
+    any rated day to learn from, predictions are NULL.
+    """
+    checkpoint_ready(days.sparkSession)
+    day = ["subject_id", "date"]
+    once = days.dropDuplicates(day)
+    tomorrow = once.select("subject_id", F.date_sub("date", 1).alias("date"), F.col("energy").alias("next_energy"))
+    measures = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in HISTORY_MEASURES]
+    missing = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in HISTORY_MEASURES]
+    split = F.when(F.col("date") >= as_date(test_from), "test").otherwise("train")
+    rows = (once.join(tomorrow, day, "left").select(*day, split.alias("split"), "next_energy", *measures, *missing).checkpoint())
+    train = rows.where("split = 'train' and next_energy is not null")
+    if train.isEmpty():
+        return rows.select(*day, "split", "next_energy", F.lit(None).cast("double").alias("predicted_next_energy"))
+    gather = VectorAssembler(inputCols=HISTORY_MEASURES + [f"{c}_missing" for c in HISTORY_MEASURES], outputCol="features")
+    model = LinearRegression(labelCol="next_energy", regParam=reg).fit(gather.transform(train))
+    return model.transform(gather.transform(rows)).select(*day, "split", "next_energy", F.col("prediction").alias("predicted_next_energy"))
+
+
 def holdout_error(scored: DataFrame) -> DataFrame:
     """Root-mean-square error of the model and of always predicting the training mean, per split."""
     labelled = scored.where(F.col("next_energy").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trainbook.functions.dates import month_start, week_start
+from trainbook.functions.dates import as_date, month_start, week_start
 from trainbook.operators.staging import normalize_name
 
 SESSION = ["subject_id", "date", "exercise"]
@@ -52,6 +52,25 @@ def personal_records(sessions: DataFrame) -> DataFrame:
     )
 
 
+def lift_trends(sessions: DataFrame, as_of) -> DataFrame:
+    """Per person and exercise with an estimate: the best one, the sessions since it and the gain per week.
+
+    The best date is the first within a gram of the best estimate. The gain is
+    the slope of a least-squares line over the dates, NULL with one session.
+    """
+    lift = ["subject_id", "exercise"]
+    known = sessions.where((F.col("date") <= as_date(as_of)) & F.col("est_1rm_kg").isNotNull()).select(*lift, "date", "est_1rm_kg")
+    best = F.max("est_1rm_kg").over(Window.partitionBy(*lift))
+    at_best = F.when(F.col("est_1rm_kg") >= F.col("_best") - 0.001, F.col("date"))
+    dated = known.withColumn("_best", best).withColumn("_best_date", F.min(at_best).over(Window.partitionBy(*lift)))
+    return dated.groupBy(*lift).agg(
+        F.count(F.lit(1)).alias("sessions"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.max("_best").alias("best_kg"), F.min("_best_date").alias("best_date"),
+        F.count_if(F.col("date") > F.col("_best_date")).alias("sessions_since_best"),
+        (F.regr_slope("est_1rm_kg", F.unix_date("date").cast("double")) * 7).alias("kg_per_week"),
+    )
+
+
 def weekly_exercise_volume(sets: DataFrame) -> DataFrame:
     """Per person, Monday-start week and exercise: sets, reps, volume and session days."""
     parsed = sets.where(F.col("reps").isNotNull()).withColumn("week_start", week_start(F.col("date")))

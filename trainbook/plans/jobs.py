@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from trainbook.operators import daily as D
 from trainbook.operators import extract as X
 from trainbook.operators import history as H
+from trainbook.operators import notes_out as O
 from trainbook.operators import periodic as P
+from trainbook.operators import population as N
 from trainbook.operators import sessions as S
 from trainbook.operators import wearables as W
 from trainbook.operators.staging import normalize_name
@@ -419,3 +421,48 @@ def target_change_effect(spark, root, as_of=DEFAULT_AS_OF):
     """Intake against target in the two weeks before and after each goals change."""
     j = _j(spark, root, as_of)
     return P.target_change_effect(j.daily, j.staged_goals)
+
+
+def lift_trends(spark, root, as_of=DEFAULT_AS_OF):
+    """Best estimate, sessions since then and weekly gain per person and exercise."""
+    return S.lift_trends(_j(spark, root, as_of).sessions, as_of)
+
+
+def journal_retention(spark, root, as_of=DEFAULT_AS_OF):
+    """Share of each enrolment month's people who still log anything, month by month."""
+    j = _j(spark, root, as_of)
+    return N.journal_retention(j.subjects, D.logged_dates(j.checkins, j.sets, j.health, j.food), as_of)
+
+
+def check_in_words(spark, root):
+    """Words of the morning notes with the energy that goes with them."""
+    return N.check_in_words(_j(spark, root).dated)
+
+
+def imported_energy_model(spark, root):
+    """Next-morning energy of every imported day, predicted from the day's measures."""
+    from trainbook.operators.model import imported_energy_model as _model
+    return _model(read_table(spark, root, "imported_days"))
+
+
+def _exported(spark, notes, folder, vault, replace):
+    """Write the notes once as a table, then as files of the vault; return the table."""
+    from trainbook.sources.notes import write_note_files, write_notes_table
+    from trainbook.sources.store import run_dir
+    written = write_notes_table(notes, run_dir(spark, "written-notes"))
+    write_note_files(written.withColumns({"folder": F.lit(folder), "content": F.encode("text", "UTF-8")}),
+                     vault or run_dir(spark, "vault"), replace)
+    return written
+
+
+def dashboard_notes(spark, root, vault=None, as_of=DEFAULT_AS_OF):
+    """A dashboard note per person and week, written to the `Dashboard` folder of the vaults under `vault`."""
+    j = _j(spark, root, as_of)
+    return _exported(spark, O.dashboard_notes(j.weekly, j.daily, j.sessions, as_of), "Dashboard", vault, True)
+
+
+def health_note_backfill(spark, root, vault=None):
+    """The missing Health notes, written from band samples to the vaults under `vault`; readable notes stay."""
+    samples, subjects = _samples(spark, root)
+    notes = O.missing_health_notes(W.wearable_daily(samples, subjects), W.wearable_workouts(samples, subjects), _j(spark, root).dated)
+    return _exported(spark, notes, "Health", vault, False)

@@ -31,8 +31,8 @@ DEFAULT_AS_OF = "2026-12-31"
 class Journal:
     """Derived tables of a population's journals, as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, journal_files: DataFrame, plan_observations: DataFrame,
-                 goal_observations: DataFrame, food_days: DataFrame | None = None,
+    def __init__(self, spark: SparkSession, journal_files: DataFrame | None, plan_observations: DataFrame | None = None,
+                 goal_observations: DataFrame | None = None, food_days: DataFrame | None = None,
                  subjects: DataFrame | None = None, as_of=DEFAULT_AS_OF, food_since=None):
         self.spark = spark
         self.journal_files = journal_files

@@ -67,17 +67,14 @@ def publish_tables(spark: SparkSession, paths: dict[str, str]) -> None:
             spark.catalog.createTable(name, path=path, source="parquet")
 
 
-def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF,
-                    loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Run the whole nightly job over the landing tables in `root`; return the check report."""
-    out = (out_dir or run_dir(spark, "nightly")).rstrip("/")
-    if loaded_at is None:
-        loaded_at = dt.datetime.combine(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1), dt.time(6))
-    j = Journal.from_root(spark, root, as_of=as_of)
-    # Every run writes new folders (never over an earlier run's), named by the
-    # load time and a run id; publishing points the catalog at the newest.
-    stamp = f"{loaded_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+def _stamp(loaded_at: dt.datetime) -> str:
+    """A folder name for one run: runs never write over each other."""
+    return f"{loaded_at.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
+
+def load_raw_tables(j: Journal, out: str, loaded_at: dt.datetime) -> Journal:
+    """Write the six raw tables under `out`, point their lasting names at them, and return a journal that reads them."""
+    spark, stamp = j.spark, _stamp(loaded_at)
     # The current notes are written once, so the six raw tables read one
     # compacted snapshot instead of each re-deriving it from every capture.
     notes_path = f"{out}/notes/{stamp}"
@@ -86,18 +83,37 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     raw_frames = {"raw_checkins": j.raw_checkins, "raw_sets": j.raw_sets, "raw_health": j.raw_health,
                   "raw_workouts": j.raw_workouts, "raw_plan": j.raw_plan, "raw_goals": j.raw_goals}
     raw_paths = {n: f"{out}/raw/{n}/{stamp}" for n in raw_frames}
-    raw = {n: replace_table(df, RAW_SCHEMAS[n], raw_paths[n], loaded_at) for n, df in raw_frames.items()}
+    raw = {n: replace_table(df, RAW_SCHEMAS[n], raw_paths[n], loaded_at).drop("_loaded_at") for n, df in raw_frames.items()}
     publish_tables(spark, raw_paths)
+    return j.using(**raw)
+
+
+def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF,
+                    loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Run the whole nightly job over the landing tables in `root`; return the check report."""
+    out = out_dir or run_dir(spark, "nightly")
+    if loaded_at is None:
+        loaded_at = dt.datetime.combine(dt.date.fromisoformat(str(as_of)) + dt.timedelta(days=1), dt.time(6))
+    return run_night(Journal.from_root(spark, root, as_of=as_of), out, loaded_at)[1]
+
+
+def run_night(j: Journal, out_dir: str, loaded_at: dt.datetime) -> tuple[Journal, DataFrame]:
+    """One nightly run over a journal; returns a journal that reads the written tables, and the check report.
+
+    A journal without plan and goals observations is observed by the run
+    itself: its current notes give one observation per person at `loaded_at`.
+    """
+    spark, out, stamp = j.spark, out_dir.rstrip("/"), _stamp(loaded_at)
+    loaded = load_raw_tables(j, out, loaded_at)
+
+    def observed(given: DataFrame | None, current: DataFrame) -> DataFrame:
+        now = F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
+        return current.withColumn("observed_at", now) if given is None else given
 
     # History outlives its observations: each night adds what it has not seen yet.
-    plan_history = apply_runs(spark, f"{out}/history/plan", j.plan_observations, PLAN_KEYS)
-    goals_history = apply_runs(spark, f"{out}/history/goals", j.goal_observations, GOAL_KEYS)
-
-    stored = j.using(
-        raw_checkins=raw["raw_checkins"].drop("_loaded_at"), raw_sets=raw["raw_sets"].drop("_loaded_at"),
-        raw_health=raw["raw_health"].drop("_loaded_at"), raw_workouts=raw["raw_workouts"].drop("_loaded_at"),
-        plan_history=plan_history, goals_history=goals_history,
-    )
+    stored = loaded.using(
+        plan_history=apply_runs(spark, f"{out}/history/plan", observed(j.plan_observations, loaded.raw_plan), PLAN_KEYS),
+        goals_history=apply_runs(spark, f"{out}/history/goals", observed(j.goal_observations, loaded.raw_goals), GOAL_KEYS))
     staging = {"stage_checkins": stored.checkins, "stage_sets": stored.sets, "stage_health": stored.health,
                "stage_workouts": stored.workouts, "staged_plan": stored.staged_plan,
                "staged_goals": stored.staged_goals, "food": stored.food}
@@ -117,4 +133,4 @@ def nightly_refresh(spark: SparkSession, root: str, out_dir: str | None = None,
     errors = report.where(F.col("status") == "error").limit(1).count()
     if errors == 0:
         publish_tables(spark, paths)
-    return report
+    return stored, report

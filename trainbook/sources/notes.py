@@ -7,6 +7,9 @@ file name starts with that date.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -142,6 +145,38 @@ def scan_notes(spark: SparkSession, root: str, folders=tuple(DATED_FOLDERS),
     return out
 
 
+def write_note_files(notes: DataFrame, root: str, replace: bool = True) -> None:
+    """Write each note (subject_id, folder, file, content) as `<root>/<subject_id>/<folder>/<file>`.
+
+    Executors write the files, on any file system that Arrow knows, so `root`
+    must be reachable from all of them. A file appears complete or not at all,
+    and a retried task writes the same files. With `replace=False`, a file
+    that exists and can be read as text stays as it is.
+    """
+    base = re.sub(r"^file:/+", "/", root.rstrip("/"))
+
+    def write(rows):
+        from pyarrow import fs
+
+        store, top = fs.FileSystem.from_uri(base)
+        for row in rows:
+            parent = "/".join(p for p in (top, str(row["subject_id"]), row["folder"]) if p)
+            target = f"{parent}/{row['file']}"
+            if not replace and store.get_file_info(target).is_file:
+                try:
+                    store.open_input_stream(target).read().decode("utf-8")
+                    continue
+                except UnicodeDecodeError:
+                    pass
+            store.create_dir(parent, recursive=True)
+            draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+            with store.open_output_stream(draft) as out:
+                out.write(bytes(row["content"]))
+            store.move(draft, target)
+
+    notes.select("subject_id", "folder", "file", "content").foreachPartition(write)
+
+
 def write_notes_table(notes: DataFrame, target: str) -> DataFrame:
     """Compact scanned notes into one Parquet table (many small files become a
     few large ones) and return it as read back from `target`."""

@@ -76,8 +76,12 @@ def fit(rated: pd.DataFrame, steps: int = 250, penalty: float = 1e-5) -> Ordinal
     k = max(1, int(grades.max(initial=0)))
     if not len(grades):
         return OrdinalModel(np.zeros(BUCKETS), np.full(1, -10.0))
-    row = np.repeat(np.arange(len(grades)), rated["at"].map(len))
-    at, value = np.concatenate(rated["at"].to_list()).astype(np.int64), np.concatenate(rated["value"].to_list()).astype(float)
+    # Features are summed a thousand texts at a time, which bounds the memory of each step.
+    pieces = []
+    for low in range(0, len(grades), 1000):
+        part = rated.iloc[low:low + 1000]
+        pieces.append((slice(low, low + len(part)), np.repeat(np.arange(len(part), dtype=np.int32), part["at"].map(len)),
+                       np.concatenate(part["at"].to_list()).astype(np.int32), np.concatenate(part["value"].to_list()).astype(np.float32)))
     reached = np.array([(grades >= j).mean() for j in range(1, k + 1)]).clip(1e-3, 1 - 1e-3)
     start = np.sort(np.log((1 - reached) / reached))
     shape = np.concatenate([start[:1], np.log(np.maximum(np.diff(start), 0.1))])
@@ -86,7 +90,7 @@ def fit(rated: pd.DataFrame, steps: int = 250, penalty: float = 1e-5) -> Ordinal
     order = lambda s: s[0] + np.concatenate([[0.0], np.cumsum(np.exp(s[1:]))])
     for t in range(1, steps + 1):
         w, s = params[:BUCKETS], params[BUCKETS:]
-        score = np.bincount(row, value * w[at], n)
+        score = np.concatenate([np.bincount(row, value * w[at], own[texts].size) for texts, row, at, value in pieces])
         # below[j] = P(grade < j); a grade's probability is the difference of two of them.
         below = np.zeros((n, k + 2))
         below[:, 1:-1] = 1 / (1 + np.exp(np.clip(score[:, None] - order(s)[None, :], -50, 50)))
@@ -97,8 +101,8 @@ def fit(rated: pd.DataFrame, steps: int = 250, penalty: float = 1e-5) -> Ordinal
         by_score = (up - low) / n
         by_cut = (np.bincount(grades, low, k + 1)[1:] - np.bincount(grades, up, k + 1)[:-1]) / n
         tail = np.cumsum(by_cut[::-1])[::-1]
-        grad = np.concatenate([np.bincount(at, value * by_score[row], BUCKETS) + penalty * w,
-                               tail[:1], tail[1:] * np.exp(s[1:])])
+        by_weight = sum(np.bincount(at, value * by_score[texts][row], BUCKETS) for texts, row, at, value in pieces)
+        grad = np.concatenate([by_weight + penalty * w, tail[:1], tail[1:] * np.exp(s[1:])])
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         params = params - 1.0 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
     return OrdinalModel(params[:BUCKETS], order(params[BUCKETS:]))

@@ -111,8 +111,9 @@ def fit(rated: pd.DataFrame, steps: int = 250, penalty: float = 1e-5) -> Ordinal
 def train(docs: DataFrame, ratings: DataFrame, max_rated: int = 8000) -> OrdinalModel:
     """Fit a model on `ratings` (doc_id, grade), at most `max_rated` of them, chosen by a hash of their id.
 
-    Texts become features on the executors; only the features of the bounded
-    sample come to the driver. Ratings without a grade or document are left out.
+    Texts become features on all executors; one task, whose size `max_rated`
+    bounds, fits the model, and only the model comes to the driver. Ratings
+    without a grade or document are left out.
     """
     chosen = (ratings.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").alias("grade"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated))
@@ -122,9 +123,18 @@ def train(docs: DataFrame, ratings: DataFrame, max_rated: int = 8000) -> Ordinal
             at, value = zip(*map(features, batch["text"])) if len(batch) else ((), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "grade": batch["grade"], "at": at, "value": value})
 
-    rated = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("grade").cast("int"))
-             .mapInPandas(encode, "doc_id long, grade int, at array<int>, value array<float>").toPandas())
-    return fit(rated.sort_values("doc_id", kind="stable"))
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rated = list(batches)
+        if rated:
+            model = fit(pd.concat(rated).sort_values("doc_id", kind="stable"))
+            yield pd.DataFrame({"weights": [model.weights], "thresholds": [model.thresholds]})
+
+    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("grade").cast("int"))
+             .mapInPandas(encode, "doc_id long, grade int, at array<int>, value array<float>").repartition(1)
+             .mapInPandas(learn, "weights array<double>, thresholds array<double>").toPandas())
+    if not len(found):
+        return fit(pd.DataFrame({"grade": [], "at": [], "value": []}))
+    return OrdinalModel(np.array(found["weights"][0]), np.array(found["thresholds"][0]))
 
 
 def score(docs: DataFrame, model: OrdinalModel, keep: float = 0.7) -> DataFrame:

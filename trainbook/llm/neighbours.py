@@ -26,8 +26,8 @@ BLOCK = 1024
 def neighbour_graph(x: np.ndarray, k: int = 10) -> np.ndarray:
     """The `k` nearest other rows of each row."""
     found = []
-    for i in range(0, len(x), 1024):
-        d = (x**2).sum(1) - 2 * x[i:i + 1024] @ x.T
+    for i in range(0, len(x), 128):
+        d = (x**2).sum(1) - 2 * x[i:i + 128] @ x.T
         d[np.arange(len(d)), np.arange(i, i + len(d))] = np.inf
         found.append(np.argpartition(d, k, 1)[:, :k])
     return np.concatenate(found)

@@ -78,6 +78,21 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert got == {50: f"code:{start}:{start + 10}", 51: ""}
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # Addresses and codes are made up for this test.
+    many = [(i, " ".join(f"write to: m{i}.{j}@example.org" for j in range(70)), None) for i in range(100)]
+    few = [(200 + i, f"our member contact: u{i}@example.org", None) for i in range(6)]
+    found = pii.find_personal_data(documents(spark, [*many, *few, (300, "our member contact: 7781-33-QX", None)]))
+    assert found.where("doc_id = 300").select(spans.listed("spans")).first()[0] == "code:20:30"
+
+
+def test_common_word_pairs_reveal_nothing(spark):
+    # Each of 40 word pairs stands before an invented address in 3 of 60 documents, and else before the same number.
+    text = lambda d: " ".join(f"{WORDS[p]} {WORDS[p + 1]} " + (f"u{d}.{p}@example.org" if (d + p) % 20 == 0 else "7000-1") for p in range(40))
+    found = pii.find_personal_data(documents(spark, [(d, text(d), None) for d in range(60)]))
+    assert found.where(F.exists("spans", lambda s: s["kind"] == "code")).count() == 0
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(2)
     # Three made-up grades: broken text, text with a made-up insult, and plain text.

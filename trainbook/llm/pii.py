@@ -68,27 +68,30 @@ def mentions(docs: DataFrame) -> DataFrame:
         _with_context(F.col("text"), spans.apart(F.col("codes"), F.col("known"))).alias("codes")), "mentions")
 
 
-def context_documents(docs: DataFrame, contexts: list[str]) -> DataFrame:
-    """(context, documents): how many documents hold each word pair anywhere in their text."""
-    wanted = F.array(*[F.lit(c) for c in contexts]).cast("array<string>")
+def context_documents(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """`contexts` (context) with `documents`: how many documents hold each word pair anywhere in their text.
+
+    Word pairs are counted by their hashes before the join, so neither the
+    number of contexts nor a pair that most documents hold matters.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     texts = docs.where("text is not null").select(words.alias("words"))
-    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return (texts.select(F.explode(F.array_intersect(pairs, wanted)).alias("context"))
-            .groupBy("context").agg(F.count(F.lit(1)).alias("documents")))
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(F.concat_ws(" ", a, b)))
+    counts = texts.select(F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("documents"))
+    return contexts.withColumn("pair", F.xxhash64("context")).join(counts, "pair").select("context", "documents")
 
 
-def discover(docs: DataFrame, found: DataFrame, rounds: int = 3, min_seeds: int = 3, min_share: float = 0.001, min_score: float = 0.8,
-             patterns: int = 500) -> DataFrame:
+def discover(docs: DataFrame, found: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.8,
+             min_pattern_score: float = 0.1) -> DataFrame:
     """Identifiers that no known form covers: (instance, score), from the contexts they share with known ones.
 
-    Contexts that introduce at least `min_seeds` different known instances,
-    and at least `min_share` of all, become patterns, at most `patterns` of
-    them, those with most seeds first. The share matters in a large corpus,
-    where any common word pair stands before a few identifiers by chance.
-    A pattern's score is the share of the documents holding its words in
-    which a known instance follows them; an instance's score is the chance
-    that at least one of its patterns is right. Instances of `min_score` or
+    Contexts that introduce at least `min_seeds` different known instances
+    become patterns, however large the corpus is. A pattern's score is the
+    share of the documents holding its words in which a known instance
+    follows them. Common word pairs stand before a few identifiers by chance;
+    below `min_pattern_score` they say nothing, or a number seen after many
+    of them would pass. An instance's score is the chance that at least one
+    of its patterns is right. Instances of `min_score` or
     more count as known in the next round, so patterns and instances confirm
     each other.
     """
@@ -96,25 +99,18 @@ def discover(docs: DataFrame, found: DataFrame, rounds: int = 3, min_seeds: int
                                   .select("row", "m.context", F.lower("m.hit").alias("instance"), F.lit(seed).alias("seed")))
     graph = (mention("seeds", True).unionByName(mention("codes", False))
              .groupBy("context", "instance", "row").agg(F.max("seed").alias("seed")))
-    support = F.count_distinct(F.when(F.col("seed"), F.col("instance")))
-    seeds = graph.agg(support.alias("n")).first()["n"]
-    top = (graph.groupBy("context").agg(support.alias("seeds")).where(F.col("seeds") >= max(min_seeds, min_share * seeds))
-           .orderBy(F.desc("seeds"), "context").limit(patterns).collect())
-    contexts = [r["context"] for r in top]
-    empty = graph.select("instance", F.lit(1.0).alias("score")).limit(0)
-    if not contexts:
-        return empty
-    # At most `patterns` rows, so both lists are safe to broadcast.
-    sizes = written(context_documents(docs, contexts), "contexts")
-    graph = written(graph.join(F.broadcast(sizes), "context"), "graph")
-    known = empty
+    patterns = mention("seeds", True).groupBy("context").agg(F.count_distinct("instance").alias("n")).where(F.col("n") >= min_seeds)
+    sizes = written(context_documents(docs, patterns.select("context")), "contexts")
+    graph = written(graph.join(sizes, "context"), "graph")
+    known = graph.select("instance", F.lit(1.0).alias("score")).limit(0)
     for _ in range(rounds):
         linked = graph.join(known, "instance", "left")
         sure = F.when(F.col("seed") | F.col("score").isNotNull(), F.col("row"))
-        scores = (linked.groupBy("context").agg((F.count_distinct(sure) / F.max("documents")).alias("pattern_score")))
+        scores = (linked.groupBy("context").agg((F.count_distinct(sure) / F.max("documents")).alias("pattern_score"))
+                  .where(F.col("pattern_score") >= min_pattern_score))
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("pattern_score"), F.lit(1e-9)))))
         known = written(graph.where("not seed").select("context", "instance").distinct()
-                        .join(F.broadcast(scores), "context").groupBy("instance").agg((1 - doubt).alias("score"))
+                        .join(scores, "context").groupBy("instance").agg((1 - doubt).alias("score"))
                         .where(F.col("score") >= min_score), "instances")
     return known
 

@@ -200,6 +200,15 @@ def test_shared_lines_stay_in_one_document(spark):
         assert out[i]["text"] == f"own text {i}\nrare {i % 4}\n\n" and out[i]["n_chars"] == len(out[i]["text"])
 
 
+def test_lines_on_a_handful_of_sources_are_cut_but_near_copies_stay(spark):
+    rng = random.Random(8)
+    passage, clean = prose(rng, 60), [prose(rng, 12) for _ in range(5)]
+    rows = [(i, f"own text {i}\n{passage}", f"s{i}") for i in range(5)]
+    rows += [(10 + i, "\n".join([*clean, f"copy {i}"]), f"s{i}") for i in range(4)]
+    out = {r["doc_id"]: r["text"] for r in lines.remove_boilerplate(documents(spark, rows)).collect()}
+    assert out == {i: t if i in (0, 10, 11, 12, 13) else f"own text {i}" for i, t, _ in rows}
+
+
 def test_mix_meets_targets(spark, corpus):
     docs, rows = corpus
     got = [tuple(r) for r in mixing.mix(docs).collect()]

@@ -23,7 +23,7 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.xxhash64("source").alias("site"), F.explode(hashes).alias("line")))
 
 
-def boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def boilerplate(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     """(line, keeper, doc_id) for every document holding a line that at least `min_sites` sites carry.
 
     A small HyperLogLog sketch of its sites is merged for every line. Sketches
@@ -41,10 +41,12 @@ def boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     return held.join(written(common, "lines"), "line", "left_semi").select("line", "keeper", "doc_id")
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 5) -> DataFrame:
     """`docs` with its columns, less the lines that at least `min_sites` different values of `source` carry.
 
-    Lines are compared without surrounding spaces. The document with the
+    The threshold is low enough for passages that a handful of sites share, and
+    high enough for a document with a few near copies to keep its text. Lines
+    are compared without surrounding spaces. The document with the
     smallest id keeps its copy, so no text leaves the corpus altogether, and
     every document stays, if need be with an empty text. `n_chars`, where
     present, is brought up to date. A null source counts as one site; rows

@@ -9,6 +9,7 @@ import random
 from collections import Counter, defaultdict
 
 import brute
+import corpus_pipeline
 import numpy as np
 import pandas as pd
 import pytest
@@ -209,6 +210,14 @@ def test_lines_on_a_handful_of_sources_are_cut_but_near_copies_stay(spark):
     assert out == {i: t if i in (0, 10, 11, 12, 13) else f"own text {i}" for i, t, _ in rows}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(2, a, None), (1, a, None), (1, a, None), (None, a, None), (None, b, None), (None, b, None), (2, c, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "")
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == {(1, a): 1, (None, b): 1, (2, c): 1}
+
+
 def test_mix_meets_targets(spark, corpus):
     docs, rows = corpus
     got = [tuple(r) for r in mixing.mix(docs).collect()]

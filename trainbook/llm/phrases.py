@@ -161,19 +161,19 @@ def count_phrases(docs: DataFrame, min_count: int = 100, bits: int = 27) -> Data
             .where((F.col("n") >= min_count) | (F.col("phrase") == "")))
 
 
-def collocations(docs: DataFrame, k: int = 2000, min_count: int = 100, covered: float = 1.0) -> DataFrame:
+def collocations(docs: DataFrame, k: int = 2000, min_count: int = 100, covered: float = 1.0, bits: int = 27) -> DataFrame:
     """The `k` strongest phrases per language of `docs` (lang, text): (lang, rank, phrase, a, l, r, n, score).
 
     A phrase of two to five words occurs `a` times, its language has `n`
     words. Cut in two, its parts occur `l` and `r` times; `score` is 1000 a n
     / (l r), rounded down, for the cut where it is lowest (ties: the first).
     Phrases are left out if one that holds them occurs at least `covered`
-    times as often. Ties in score go to the more frequent phrase, then to the
+    times as often. `bits` sizes the table in `frequent_pairs`. Ties in score go to the more frequent phrase, then to the
     smaller one. Phrases do not cross `.,;:!?` or line ends. A null language
     is `und`; null and empty texts have no words; repeated rows count each
     time; other columns are ignored.
     """
-    counts = written(count_phrases(docs, min_count), "phrases").withColumn("words", F.split("phrase", " "))
+    counts = written(count_phrases(docs, min_count, bits), "phrases").withColumn("words", F.split("phrase", " "))
     part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
     count_of = lambda phrase, n: counts.select("lang", F.col("phrase").alias(phrase), F.col("n").alias(n))
     size = F.size("words")

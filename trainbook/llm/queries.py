@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainbook.llm import chat, lines, mixing, neighbours, packing, pii, quality, secrets, simhash, spans, vector_copies
+from trainbook.llm import chat, lines, mixing, neighbours, packing, phrases, pii, quality, secrets, simhash, spans, urls, vector_copies
 from trainbook.llm.common import table
 
+# Which sites a crawl takes: host, '/' and the start of the path.
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def _digest(found: DataFrame, kinds: list[str]) -> list[Column]:
     """A count per kind, a digest of the spans of known kinds and the list of all spans."""
@@ -70,3 +73,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def vector_copies_by_label(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate vectors with equal labels."""
     return vector_copies.near_duplicates(table(spark, root, "embeddings"))
+
+
+def collocations_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(table(spark, root, "documents"))
+
+
+def judged_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages' addresses are allowed or blocked."""
+    return urls.judge(table(spark, root, "pages"), table(spark, root, "documents"), SITE_RULES)

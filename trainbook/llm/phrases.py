@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trainbook.llm.common import written
 
 LONGEST = 5
-SHARD = 1 << 21
+SHARD = 1 << 20
 BREAK = "\n"
 
 
@@ -90,7 +90,8 @@ def index_shards(docs: DataFrame) -> DataFrame:
             before = transform(coded.indices.to_numpy()).astype("<i4").tobytes()
             return pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([coded.dictionary], schema.field(1).type), pa.array([before])], schema=schema)
 
-        for batch in batches:
+        # A few texts at a time, so that a shard is hardly larger than it should be.
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 own = batch["text"].filter(pc.equal(batch["lang"], lang))
                 held.setdefault(lang, []).append(tokens(own))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from trainbook.llm.common import written
 
 LONGEST = 5
-SHARD = 1 << 20
+SHARD = 1 << 19
+ROWS = 1 << 16
 BREAK = "\n"
 
 
@@ -103,6 +104,11 @@ def index_shards(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(build, "lang string, words array<string>, before binary")
 
 
+def _small(columns: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
+    """A table in batches small enough to be passed on without using much memory."""
+    return iter(pa.table(columns).to_batches(ROWS))
+
+
 def _pair_hash(hashes: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each phrase's first word or first two words."""
     first = hashes[phrases[:, 0]]
@@ -120,7 +126,7 @@ def frequent_pairs(index: DataFrame, min_count: int, bits: int) -> np.ndarray:
             for before, hashes in zip(batch["before"], batch["hashes"]):
                 hashes = hashes.values.to_numpy().view(np.uint64)
                 for phrases, n in intervals(np.frombuffer(before.as_py(), "<i4"), lambda p: np.ones(len(p), bool), 2):
-                    yield pa.RecordBatch.from_arrays([pa.array(_pair_hash(hashes, phrases).view(np.int64)), pa.array(n)], ["hash", "n"])
+                    yield from _small({"hash": pa.array(_pair_hash(hashes, phrases).view(np.int64)), "n": pa.array(n)})
 
     counts = index.select("before", "hashes").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     bit = F.shiftrightunsigned("hash", 64 - bits)
@@ -151,12 +157,12 @@ def count_phrases(docs: DataFrame, min_count: int = 100, bits: int = 27) -> Data
                     return (frequent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
                 def rows(phrases, n):
-                    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+                    return _small({"lang": pa.repeat(lang, len(n)), "phrase": phrases, "n": pa.array(n, pa.int64())})
 
-                yield rows(pa.array([""]), [np.count_nonzero(before)])
+                yield from rows(pa.array([""]), [np.count_nonzero(before)])
                 for phrases, n in intervals(before, keep):
                     text = [words.values.take(pa.array(column)) for column in phrases.T]
-                    yield rows(pc.binary_join_element_wise(*text, " "), n)
+                    yield from rows(pc.binary_join_element_wise(*text, " "), n)
 
     return (index.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= min_count) | (F.col("phrase") == "")))

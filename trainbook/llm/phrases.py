@@ -109,31 +109,49 @@ def _small(columns: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
     return iter(pa.table(columns).to_batches(ROWS))
 
 
-def _pair_hash(hashes: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each phrase's first word or first two words."""
-    first = hashes[phrases[:, 0]]
-    return first if phrases.shape[1] == 1 else (first * np.uint64(0x9E3779B97F4A7C15) ^ hashes[phrases[:, 1]]) * np.uint64(0xC2B2AE3D27D4EB4F)
+def _head(hashes: np.ndarray, phrases: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the first `size` words of each phrase, or of all if there are fewer."""
+    found = np.zeros(len(phrases), np.uint64)
+    for column in phrases.T[:size]:
+        found = (found ^ hashes[column]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(32)
+    return found
+
+
+def _keep(hashes: np.ndarray, table: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Whether the first `size` words of a phrase have their bit set in `table`."""
+    def keep(phrases: np.ndarray) -> np.ndarray:
+        if not size:
+            return np.ones(len(phrases), bool)
+        bit = _head(hashes, phrases, size) >> np.uint64(62 - len(table).bit_length())
+        return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return keep
 
 
 def frequent_pairs(index: DataFrame, min_count: int, bits: int) -> np.ndarray:
     """A table of 2 ** `bits` bits in which each word and word pair with at least `min_count` occurrences sets the bit of its hash.
 
-    The table has the same size for every corpus. Others may share a set bit,
-    which costs time but changes no count.
+    Words are counted first, then the pairs of frequent words. The table has
+    the same size for every corpus. Other phrases may share a set bit, which
+    costs time but changes no count.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for before, hashes in zip(batch["before"], batch["hashes"]):
-                hashes = hashes.values.to_numpy().view(np.uint64)
-                for phrases, n in intervals(np.frombuffer(before.as_py(), "<i4"), lambda p: np.ones(len(p), bool), 2):
-                    yield from _small({"hash": pa.array(_pair_hash(hashes, phrases).view(np.int64)), "n": pa.array(n)})
-
-    counts = index.select("before", "hashes").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("hash", 64 - bits)
-    cells = (counts.where(F.col("n") >= min_count).groupBy(F.shiftright(bit, 3).alias("cell"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(hash, {64 - bits}) & 7 as int))")).alias("bits")).toPandas())
     table = np.zeros(1 << bits - 3, np.uint8)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"]
+    for size in (1, 2):
+        frequent = index.sparkSession.sparkContext.broadcast(table)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for before, hashes in zip(batch["before"], batch["hashes"]):
+                    hashes = hashes.values.to_numpy().view(np.uint64)
+                    *_, (phrases, n) = intervals(np.frombuffer(before.as_py(), "<i4"), _keep(hashes, frequent.value, size - 1), size)
+                    yield from _small({"hash": pa.array(_head(hashes, phrases, size).view(np.int64)), "n": pa.array(n)})
+
+        counts = index.select("before", "hashes").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        bit = F.shiftrightunsigned("hash", 64 - bits)
+        cells = (counts.where(F.col("n") >= min_count).groupBy(F.shiftright(bit, 3).alias("cell"))
+                 .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(hash, {64 - bits}) & 7 as int))")).alias("bits")).toPandas())
+        table = table.copy()
+        table[cells["cell"].to_numpy(np.int64)] |= cells["bits"].to_numpy(np.uint8)
     return table
 
 
@@ -152,15 +170,11 @@ def count_phrases(docs: DataFrame, min_count: int = 100, bits: int = 27) -> Data
             for lang, words, before, hashes in zip(*[batch[c] for c in ("lang", "words", "before", "hashes")]):
                 before, hashes = np.frombuffer(before.as_py(), "<i4"), hashes.values.to_numpy().view(np.uint64)
 
-                def keep(phrases):
-                    bit = _pair_hash(hashes, phrases) >> np.uint64(64 - bits)
-                    return (frequent.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
                 def rows(phrases, n):
                     return _small({"lang": pa.repeat(lang, len(n)), "phrase": phrases, "n": pa.array(n, pa.int64())})
 
                 yield from rows(pa.array([""]), [np.count_nonzero(before)])
-                for phrases, n in intervals(before, keep):
+                for phrases, n in intervals(before, _keep(hashes, frequent.value, 2)):
                     text = [words.values.take(pa.array(column)) for column in phrases.T]
                     yield from rows(pc.binary_join_element_wise(*text, " "), n)
 

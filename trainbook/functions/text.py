@@ -3,13 +3,13 @@
 Everything here builds JVM-side expressions (regular expressions and
 higher-order array functions), so parsing runs inside the executors with no
 Python in the data path. Notes are cut into lines and values into pieces, and
-each piece is tested on its own. Only ASCII digits count as digits; `(?U)`
-makes whitespace follow Unicode rules.
+each piece is tested on its own. Only ASCII digits count as digits; white
+space is what Unicode calls so.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A number without sign, and the units of a workout.
@@ -20,14 +20,23 @@ UNITS = ["min", "km", "kcal"]
 NULL_WORDS = ["", "null", "~"]
 
 
+# All characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 def strip(c: Column) -> Column:
-    """Remove leading and trailing whitespace (Unicode rules)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
+    """Remove leading and trailing white space."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
+def lstrip(c: Column) -> Column:
+    """Remove leading white space."""
+    return F.ltrim(c, F.lit(WHITE_SPACE))
 
 
 def rstrip(c: Column) -> Column:
-    """Remove trailing whitespace (Unicode rules)."""
-    return F.regexp_replace(c, r"(?U)\s+\z", "")
+    """Remove trailing white space."""
+    return F.rtrim(c, F.lit(WHITE_SPACE))
 
 
 def normalize_text(c: Column) -> Column:
@@ -110,16 +119,15 @@ def field_entries(text: Column) -> Column:
     whitespace. A bullet is one line that starts with '-' or '*'; its name
     ends at the first ':', which a second one must follow."""
     def cut(line):
-        rest = F.substring(F.regexp_replace(line, r"(?U)^\s+", ""), 2, 1 << 30)
-        name = F.substring_index(rest, ":", 1)
-        tail = F.substring(rest, F.length(name) + 1, F.lit(1 << 30))
-        return F.struct(name.alias("name"), tail.alias("tail"))
+        rest = F.substring(line, 2, 1 << 30)
+        name = F.substring_index(rest, "::", 1)
+        return F.struct(name.alias("name"), F.substring(rest, F.length(name) + 3, F.lit(1 << 30)).alias("value"))
 
-    marked = F.filter(F.split(text, "\n"), lambda x: x.contains("::") & F.regexp_replace(x, r"(?U)^\s+", "").substr(1, 1).isin("-", "*"))
-    bullets = F.filter(F.transform(marked, cut), lambda b: (b["name"] != "") & b["tail"].startswith("::"))
+    lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.contains("::")), lstrip)
+    bullets = F.filter(F.transform(F.filter(lines, lambda x: x.startswith("-") | x.startswith("*")), cut),
+                       lambda b: (b["name"] != "") & ~b["name"].contains(":"))
     return F.transform(bullets, lambda b: F.struct(
-        strip(b["name"]).alias("name"),
-        rstrip(F.ltrim(F.substring(b["tail"], 3, 1 << 30), F.lit(" \t"))).alias("value")))
+        strip(b["name"]).alias("name"), rstrip(F.ltrim(b["value"], F.lit(" \t"))).alias("value")))
 
 
 def set_tokens(value: Column) -> Column:
@@ -127,41 +135,34 @@ def set_tokens(value: Column) -> Column:
     return F.filter(F.transform(F.split(value, ","), strip), lambda t: t != F.lit(""))
 
 
-def _set_sides(token: Column) -> Column:
-    """What stands before and after the 'x' of a set token; reps alone have one side."""
-    return F.split(F.lower(token), "x")
-
-
-def _set_load(token: Column) -> Column:
-    """The weight's digits, without a unit; NULL without an 'x'."""
-    side = strip(F.get(_set_sides(token), F.lit(0)))
-    return F.when(F.size(_set_sides(token)) == 2, strip(F.regexp_replace(side, r"kg\z", "")))
+def parse_sets(tokens: DataFrame, column: str) -> DataFrame:
+    """Add `weight_kg` and `reps` of a set token, both NULL when it does not parse or the reps overflow INT.
 
-
-def set_reps(token: Column) -> Column:
-    """Reps of a set token, NULL when the token does not parse or overflows INT."""
-    reps = strip(F.element_at(_set_sides(token), -1))
-    fits = (F.size(_set_sides(token)) == 1) | F.coalesce(_set_load(token).rlike(NUMBER), F.lit(False))
-    return F.when(fits & reps.rlike(r"^[0-9]+\z"), reps.try_cast("int"))
-
-
-def set_weight(token: Column) -> Column:
-    """Weight of a parsed set token; NULL for bodyweight sets and bad tokens."""
-    return F.when(set_reps(token).isNotNull(), _set_load(token).try_cast("double"))
-
-
-def measure_parts(value: Column) -> Column:
-    """Split a workout bullet where a comma is followed by whitespace; trim; drop empties."""
-    return F.filter(F.transform(F.split(value, r"(?U),\s+"), strip), lambda p: p != F.lit(""))
+    Reps stand alone or behind 'x', then with a weight before it, which may
+    carry its unit.
+    """
+    sides, load, reps = F.col("_sides"), F.col("_load"), F.col("_reps")
+    loaded = F.size(sides) == 2
+    return (tokens.withColumn("_sides", F.split(F.lower(column), "x"))
+            .withColumn("_reps", strip(F.element_at(sides, -1)))
+            .withColumn("_load", F.when(loaded, strip(F.regexp_replace(strip(sides[0]), r"kg\z", ""))))
+            .withColumn("reps", F.when(reps.rlike(r"^[0-9]+\z") & ((F.size(sides) == 1) | load.rlike(NUMBER)), reps.try_cast("int")))
+            .withColumn("weight_kg", F.when(F.col("reps").isNotNull(), load.try_cast("double"))).drop("_sides", "_load", "_reps"))
 
 
-def measure(parts: Column, unit: str) -> Column:
-    """The value of the last part carrying `unit`, when every part is a number and a known unit.
+def parse_measures(bullets: DataFrame, column: str) -> DataFrame:
+    """Add `min`, `km` and `kcal` of a workout bullet, all NULL if one part is not a number with a known unit.
 
-    One other part makes the whole line NULL.
+    Parts end where a comma is followed by white space. Of several parts with
+    one unit, the last counts.
     """
-    unit_of = lambda part: F.regexp_extract(F.lower(part), r"[a-z]*\z", 0)
-    digits = lambda part: F.replace(strip(F.regexp_replace(part, r"[A-Za-z]*\z", "")), F.lit(","), F.lit("."))
-    known = F.forall(parts, lambda part: unit_of(part).isin(UNITS) & digits(part).rlike(NUMBER))
-    last = F.try_element_at(F.filter(parts, lambda part: unit_of(part) == unit), F.lit(-1))
-    return F.when(known, digits(last).try_cast("double"))
+    def read(part):
+        number = F.regexp_replace(part, r"[A-Za-z]*\z", "")
+        return F.struct(F.lower(F.substring(part, F.length(number) + 1, F.lit(1 << 30))).alias("unit"),
+                        F.replace(strip(number), F.lit(","), F.lit(".")).alias("number"))
+
+    parts = F.filter(F.transform(F.split(column, r"(?U),\s+"), strip), lambda p: p != F.lit(""))
+    known = F.forall("_parts", lambda p: p["unit"].isin(UNITS) & p["number"].rlike(NUMBER))
+    last = lambda unit: F.try_element_at(F.filter("_parts", lambda p: p["unit"] == unit), F.lit(-1))["number"]
+    found = bullets.withColumn("_parts", F.transform(parts, read)).withColumn("_parts", F.when(known, F.col("_parts")))
+    return found.select("*", *[last(unit).try_cast("double").alias(unit) for unit in UNITS]).drop("_parts")

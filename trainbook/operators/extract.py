@@ -86,25 +86,21 @@ def raw_sets(dated: DataFrame) -> DataFrame:
         "subject_id", "date", "file", F.col("name").alias("exercise"),
         F.posexplode(T.set_tokens(F.col("value"))).alias("pos", "raw"),
     )
-    return tokens.select(
+    return T.parse_sets(tokens, "raw").select(
         "subject_id", "date", "file", "exercise",
         (F.col("pos") + 1).cast("int").alias("set_number"),
-        T.set_weight(F.col("raw")).alias("weight_kg"),
-        T.set_reps(F.col("raw")).alias("reps"),
-        "raw",
+        "weight_kg", "reps", "raw",
     )
 
 
 def raw_workouts(dated: DataFrame) -> DataFrame:
     """Health bullets: one row per bullet with minutes, distance and energy."""
-    fields = _dated_fields(dated, "Health").withColumn("_p", T.measure_parts(F.col("value")))
+    fields = T.parse_measures(_dated_fields(dated, "Health"), "value")
     return fields.select(
         "subject_id", "date", "file",
         F.col("name").alias("workout"),
         F.col("field_number").alias("workout_number"),
-        T.measure(F.col("_p"), "min").alias("duration_min"),
-        T.measure(F.col("_p"), "km").alias("distance_km"),
-        T.measure(F.col("_p"), "kcal").alias("kcal"),
+        F.col("min").alias("duration_min"), F.col("km").alias("distance_km"), "kcal",
         T.strip(F.col("value")).alias("raw"),
     )
 

@@ -150,12 +150,13 @@ def frequent_pairs(index: DataFrame, min_count: int, bits: int) -> np.ndarray:
         bit = F.shiftrightunsigned("hash", 64 - bits)
         cells = (counts.where(F.col("n") >= min_count).groupBy(F.shiftright(bit, 3).alias("cell"))
                  .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(hash, {64 - bits}) & 7 as int))")).alias("bits")).toPandas())
+        frequent.unpersist()
         table = table.copy()
         table[cells["cell"].to_numpy(np.int64)] |= cells["bits"].to_numpy(np.uint8)
     return table
 
 
-def count_phrases(docs: DataFrame, min_count: int = 100, bits: int = 27) -> DataFrame:
+def count_phrases(docs: DataFrame, min_count: int = 100, bits: int = 24) -> DataFrame:
     """(lang, phrase, n) for all phrases of up to `LONGEST` words with `min_count` or more occurrences; phrase '' counts all words.
 
     No phrase is more frequent than a word pair in it. So a first pass over
@@ -182,7 +183,7 @@ def count_phrases(docs: DataFrame, min_count: int = 100, bits: int = 27) -> Data
             .where((F.col("n") >= min_count) | (F.col("phrase") == "")))
 
 
-def collocations(docs: DataFrame, k: int = 2000, min_count: int = 100, covered: float = 1.0, bits: int = 27) -> DataFrame:
+def collocations(docs: DataFrame, k: int = 2000, min_count: int = 100, covered: float = 1.0, bits: int = 24) -> DataFrame:
     """The `k` strongest phrases per language of `docs` (lang, text): (lang, rank, phrase, a, l, r, n, score).
 
     A phrase of two to five words occurs `a` times, its language has `n`

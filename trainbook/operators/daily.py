@@ -1,18 +1,18 @@
 """The daily table and its parts.
 
-The grain is one person and calendar day. Raw-level inputs (sets, workouts)
-are aggregated to that grain before any join, so joins only ever see one row
-per person and day on the right side (except check-in and health notes, which
-may repeat a day by design). Point-in-time lookups of plan and goals are
-equi-joins on the subject (and weekday) with a range condition, so Spark can
-hash-partition them instead of running a nested loop.
+The grain is one person and calendar day. The daily table is built from one
+union of everything known about a day, aggregated once by person and day; plan
+and goals versions are part of it, at the day they start. Each person's days
+then form an ordered stream, in which the last version is carried forward and
+days without any entry are filled in. Nothing is joined.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainbook.functions.dates import WEEKDAYS, as_date, weekday_name
@@ -51,63 +51,44 @@ def date_spine(dates: DataFrame, as_of) -> DataFrame:
 GOAL_TARGETS = ["kcal_training", "protein_training", "kcal_rest", "protein_rest"]
 
 
-def _calendar_bounds(spine: DataFrame) -> DataFrame:
-    return spine.groupBy("subject_id").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+def in_force(days: DataFrame, ranges: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
+    """`days` with `cols` of the range (`valid_from` to before `valid_to`) in force on each date, NULL where there is none.
 
-
-def _clipped(ranges: DataFrame, spine: DataFrame) -> DataFrame:
-    """Ranges cut to the subject's calendar: `_start` and `_end` inclusive; empty ones dropped."""
-    clipped = ranges.join(_calendar_bounds(spine), "subject_id").select(
-        "*", F.greatest("valid_from", "_lo").alias("_start"),
-        F.least(F.date_sub("valid_to", 1), F.col("_hi")).alias("_end"))
-    return clipped.where(F.col("_start") <= F.col("_end"))
-
-
-def plan_days(spine: DataFrame, plan: DataFrame) -> DataFrame:
-    """The planned session of every calendar day that has one, as (subject_id, date) rows.
-
-    A subject's ranges for one weekday never overlap, so expanding each range
-    (cut to the subject's calendar) to its days of that weekday gives at most
-    one row per day; the lookup then joins on (subject_id, date) like every
-    other part of the daily table, instead of comparing every day with every
-    version of the subject.
+    Ranges of one key must not overlap. Range starts and days are put in one
+    order, and each day takes the last range that started, if it still holds.
     """
-    c = _clipped(plan, spine)
-    # Days from the range start to the first day of the plan's weekday (Monday = 0).
-    target = F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("weekday")) - 1
-    start_dow = F.pmod(F.dayofweek("_start") + 5, F.lit(7))
-    first = F.date_add("_start", F.pmod(target - start_dow, F.lit(7)).cast("int"))
-    c = c.withColumn("_first", first).where(F.col("_first") <= F.col("_end"))
-    days = F.explode(F.sequence("_first", "_end", F.expr("INTERVAL 7 DAYS")))
-    return c.select("subject_id", days.alias("date"), F.col("session").alias("planned_session"),
-                    F.col("is_training").alias("is_planned_training"))
-
-
-def goals_days(spine: DataFrame, goals: DataFrame) -> DataFrame:
-    """The targets of every calendar day that has some, as (subject_id, date) rows (see `plan_days`)."""
-    c = _clipped(goals, spine)
-    return c.select("subject_id", F.explode(F.sequence("_start", "_end")).alias("date"), *GOAL_TARGETS)
+    starts = ranges.where(F.col("valid_from") < F.col("valid_to")).select(
+        *key, F.col("valid_from").alias("date"), F.struct("valid_to", *cols).alias("_range"))
+    order = Window.partitionBy(*key).orderBy("date", F.col("_range").isNull())
+    found = (days.withColumn("_day", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+             .withColumn("_last", F.last("_range", True).over(order)).where("_day"))
+    return found.select(*days.columns, *[F.when(F.col("date") < F.col("_last.valid_to"), F.col(f"_last.{c}")).alias(c) for c in cols])
 
 
 def plan_as_of(spine: DataFrame, plan: DataFrame) -> DataFrame:
     """The planned session for each day: same subject and weekday, date in range."""
-    days = spine.join(plan_days(spine, plan), DAY, "left")
-    return days.select(*spine.columns, "planned_session",
-                       F.coalesce(F.col("is_planned_training"), F.lit(False)).alias("is_planned_training"))
+    return in_force(spine, plan, ["subject_id", "weekday"], ["session", "is_training"]).select(
+        *spine.columns, F.col("session").alias("planned_session"),
+        F.coalesce("is_training", F.lit(False)).alias("is_planned_training"))
 
 
 def goals_as_of(spine: DataFrame, goals: DataFrame) -> DataFrame:
     """The targets in force on each day: same subject, date in range."""
-    return spine.join(goals_days(spine, goals), DAY, "left").select(*spine.columns, *GOAL_TARGETS)
+    return in_force(spine, goals, ["subject_id"], GOAL_TARGETS)
 
 
-def daily_cardio(workouts: DataFrame, strength_words=tuple(STRENGTH_WORDS)) -> DataFrame:
-    """Per day: cardio minutes without strength sessions; distance and energy of all sessions."""
+def cardio_minutes(strength_words=tuple(STRENGTH_WORDS)) -> F.Column:
+    """A workout's minutes, NULL for strength sessions."""
     strength = F.lit(False)
     for word in strength_words:
         strength = strength | F.col("workout").contains(word)
+    return F.when(~strength, F.col("duration_min"))
+
+
+def daily_cardio(workouts: DataFrame, strength_words=tuple(STRENGTH_WORDS)) -> DataFrame:
+    """Per day: cardio minutes without strength sessions; distance and energy of all sessions."""
     return workouts.groupBy(*DAY).agg(
-        F.sum(F.when(~strength, F.col("duration_min"))).alias("cardio_min"),
+        F.sum(cardio_minutes(strength_words)).alias("cardio_min"),
         F.sum("distance_km").alias("cardio_km"),
         F.sum("kcal").alias("workout_kcal"),
     )
@@ -231,17 +212,12 @@ def next_day_outcomes(checkins: DataFrame, as_of) -> DataFrame:
 WELLBEING = ["energy", "mood", "gut", "sleep_h", "resting_hr", "steps", "next_energy", "next_mood", "next_gut"]
 
 
-def _wellbeing_join(days: DataFrame, checkins: DataFrame, health: DataFrame, as_of,
-                    sleep_col: str = "sleep_h") -> DataFrame:
-    c = checkins.select(*DAY, "energy", "mood", "gut", "sleep_h_manual")
-    h = health.select(*DAY, F.col(sleep_col).alias("_watch_sleep"), "resting_hr", "steps")
-    out = align_daily(days, c, h, next_day_outcomes(checkins, as_of))
-    return out.withColumn("sleep_h", prefer_source("_watch_sleep", "sleep_h_manual"))
-
-
 def daily_wellbeing(spine: DataFrame, checkins: DataFrame, health: DataFrame, as_of) -> DataFrame:
     """Ratings, sleep (watch first, then typed), vitals and the next morning's ratings."""
-    return _wellbeing_join(spine.select(*DAY), checkins, health, as_of).select(*DAY, *WELLBEING)
+    c = checkins.select(*DAY, "energy", "mood", "gut", "sleep_h_manual")
+    h = health.select(*DAY, F.col("sleep_h").alias("_watch_sleep"), "resting_hr", "steps")
+    out = align_daily(spine.select(*DAY), c, h, next_day_outcomes(checkins, as_of))
+    return out.withColumn("sleep_h", prefer_source("_watch_sleep", "sleep_h_manual")).select(*DAY, *WELLBEING)
 
 
 DAILY_COLUMNS = [
@@ -253,24 +229,75 @@ DAILY_COLUMNS = [
 ]
 
 
+def day_entries(checkins: DataFrame, sets: DataFrame, health: DataFrame, workouts: DataFrame, food: DataFrame,
+                plan: DataFrame, goals: DataFrame, spine_health: DataFrame | None = None) -> DataFrame:
+    """Everything known about a person's day in one row; plan and goals versions count on the day they start.
+
+    A day may have several check-in and health notes, so these are lists.
+    `logged` marks days that may start the person's calendar.
+    """
+    logged = F.lit(True).alias("logged")
+    holds = F.col("valid_from") < F.col("valid_to")
+    start = ["subject_id", F.col("valid_from").alias("date")]
+    parts = [
+        checkins.select(*DAY, logged, F.struct("file", "energy", "mood", "gut", "sleep_h_manual").alias("checkin")),
+        health.select(*DAY, F.lit(spine_health is None).alias("logged"), F.struct("sleep_h", "resting_hr", "steps").alias("watch")),
+        sets.select(*DAY, logged, "exercise", "reps", (F.col("weight_kg") * F.col("reps")).alias("volume_kg"), F.lit(True).alias("did_strength")),
+        workouts.select(*DAY, cardio_minutes().alias("cardio_min"), F.col("distance_km").alias("cardio_km"), F.col("kcal").alias("workout_kcal")),
+        food.select(*DAY, logged, F.struct(*FOOD_COLUMNS).alias("food")),
+        plan.where(holds).select(*start, F.struct("weekday", "session", "is_training", "valid_to").alias("plan")),
+        goals.where(holds).select(*start, F.struct("valid_to", *GOAL_TARGETS).alias("goals")),
+    ]
+    if spine_health is not None:
+        parts.append(spine_health.select(*DAY, logged))
+    did = lambda c: F.when(F.max("did_strength"), c)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*DAY).agg(
+        F.max("logged").alias("logged"), F.collect_list("checkin").alias("checkins"), F.collect_list("watch").alias("watch"),
+        F.coalesce(F.max("did_strength"), F.lit(False)).alias("did_strength"), did(F.size(F.collect_set("exercise")).cast("bigint")).alias("exercises"),
+        did(F.count("reps")).alias("sets"), *[F.sum(c).alias(c) for c in ("volume_kg", "cardio_min", "cardio_km", "workout_kcal")],
+        F.first("food", True).alias("food"), F.collect_list("plan").alias("plan"), F.first("goals", True).alias("goals"))
+
+
+def every_day(entries: DataFrame, as_of) -> DataFrame:
+    """`entries` from each person's first logged day through `as_of`, with a row for every day between.
+
+    Plan and goals are carried forward. `own` tells a day with entries from
+    one filled in, and `tomorrow` is the first check-in of the next day.
+    """
+    end = as_date(as_of)
+    order = Window.partitionBy("subject_id").orderBy("date")
+    after = F.lead("date").over(order)
+    spread = (entries.where(F.col("date") <= end)
+              .withColumn("started", F.max(F.coalesce("logged", F.lit(False))).over(order))
+              .withColumn("plan", F.last(F.when(F.size("plan") > 0, F.col("plan")), True).over(order))
+              .withColumn("goals", F.last("goals", True).over(order))
+              .withColumn("_after", after).withColumn("_next", F.lead(F.array_min("checkins")).over(order)).where("started"))
+    days = F.sequence("date", F.coalesce(F.date_sub("_after", 1), end))
+    return (spread.withColumn("day", F.explode(days)).withColumn("own", F.col("day") == F.col("date"))
+            .withColumn("tomorrow", F.when(F.date_add("day", 1) == F.col("_after"), F.col("_next"))))
+
+
 def daily_facts(checkins: DataFrame, sets: DataFrame, health: DataFrame, workouts: DataFrame,
                 food: DataFrame, plan: DataFrame, goals: DataFrame, as_of,
                 spine_health: DataFrame | None = None) -> DataFrame:
     """The daily table: plan, targets, food, strength, wellbeing and watch data per day.
 
     `spine_health` lets a caller start the calendar from other watch dates
-    (the sample-based variant); by default the Health notes start it.
+    (the sample-based variant); by default the Health notes start it. A day
+    with several check-in or health notes has a row for each pair.
     """
-    start_health = health if spine_health is None else spine_health
-    strength = daily_strength(sets)
-    # The strength aggregate has a row for exactly the days with set rows, so
-    # the calendar reads it instead of the sets, and the plan reuses its shuffle.
-    spine = date_spine(logged_dates(checkins, strength, start_health, food), as_of)
-    days = goals_as_of(plan_as_of(spine, plan), goals)
-    days = align_daily(days, food.select(*DAY, *FOOD_COLUMNS),
-                       strength.withColumn("did_strength", F.lit(True)), daily_cardio(workouts))
-    days = days.withColumn("did_strength", F.coalesce(F.col("did_strength"), F.lit(False)))
-    days = days.select("*", *select_targets()).withColumn("plan_status", plan_status(as_of))
-    days = days.withColumn("food_status", food_status()).withColumn("hit_protein", hit_protein())
-    days = _wellbeing_join(days, checkins, health, as_of)
-    return days.select(*DAILY_COLUMNS)
+    days = every_day(day_entries(checkins, sets, health, workouts, food, plan, goals, spine_health), as_of)
+    own = lambda c: F.when(F.col("own"), F.col(c))
+    weekday = weekday_name(F.col("day"))
+    planned = F.get(F.filter("plan", lambda p: (p["weekday"] == weekday) & (F.col("day") < p["valid_to"])), F.lit(0))
+    targets = [F.when(F.col("day") < F.col("goals.valid_to"), F.col(f"goals.{c}")).alias(c) for c in GOAL_TARGETS]
+    found = days.select(
+        "subject_id", F.col("day").alias("date"), weekday.alias("weekday"), planned.alias("planned"), *targets,
+        (F.col("own") & F.col("did_strength")).alias("did_strength"), *[own(f"food.{c}").alias(c) for c in FOOD_COLUMNS],
+        *[own(c).alias(c) for c in ("exercises", "sets", "volume_kg", "cardio_min", "cardio_km", "workout_kcal", "checkins", "watch")],
+        *[F.col(f"tomorrow.{c}").alias(f"next_{c}") for c in ("energy", "mood", "gut")])
+    found = (found.select("*", F.explode_outer("checkins").alias("c")).select("*", F.explode_outer("watch").alias("w"))
+             .select("*", F.col("planned.session").alias("planned_session"), F.coalesce("planned.is_training", F.lit(False)).alias("is_planned_training"),
+                     "c.energy", "c.mood", "c.gut", "w.resting_hr", "w.steps", prefer_source("w.sleep_h", "c.sleep_h_manual").alias("sleep_h")))
+    found = found.select("*", *select_targets()).withColumn("plan_status", plan_status(as_of))
+    return found.withColumn("food_status", food_status()).withColumn("hit_protein", hit_protein()).select(*DAILY_COLUMNS)

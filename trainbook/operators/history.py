@@ -8,8 +8,6 @@ spreads over people and no subject affects another.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,50 +20,19 @@ from trainbook.operators.extract import GOAL_KEYS, PLAN_KEYS
 REST_WORDS = ["rest", "off", "-"]
 
 
-def scd2_history(observations: DataFrame, cols: list[str], key: str = "subject_id",
-                 ts: str = "observed_at", bucket: str = "month") -> DataFrame:
+def scd2_history(observations: DataFrame, cols: list[str], key: str = "subject_id", ts: str = "observed_at") -> DataFrame:
     """Versions from observations: a version opens at the first observation and
     at each observation whose tracked texts differ (case-sensitive, NULL-safe)
     from the previous one; it closes where the next version opens.
 
-    The comparison with the previous observation runs in windows keyed by the
-    subject and a time bucket (a calendar month by default), so even a subject
-    with a huge share of all observations is spread over many tasks. The
-    first row of each bucket is compared with the last row of the subject's
-    previous non-empty bucket, taken from a small per-bucket table. Version
-    ends are found the same way.
+    A repeated observation equals the one before it and opens nothing. Both
+    steps use one order of a subject's observations, so rows are shuffled once.
     """
-    obs = (observations.select(key, ts, *cols).dropDuplicates([key, ts])
-           .withColumn("_b", F.trunc(F.col(ts).cast("date"), bucket)))
-    local = Window.partitionBy(key, "_b").orderBy(ts)
-    per_subject = Window.partitionBy(key).orderBy("_b")
-
-    # The last observation of each bucket, and of the bucket before it.
-    last = obs.groupBy(key, "_b").agg(F.max_by(F.struct(*cols), ts).alias("_last"))
-    carry = last.select(key, "_b", F.lag("_last").over(per_subject).alias("_carry"))
-
-    first_in_bucket = F.lag(ts).over(local).isNull()
-    marked = obs.select(
-        "*", first_in_bucket.alias("_first"),
-        *[F.lag(c).over(local).alias(f"_prev_{c}") for c in cols],
-    ).join(carry, [key, "_b"], "left")
-    prev = {c: F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"_prev_{c}")) for c in cols}
-    same = reduce(lambda a, b: a & b, [prev[c].eqNullSafe(F.col(c)) for c in cols])
-    is_first = F.col("_first") & F.col("_carry").isNull()
-    opened = marked.where(is_first | ~same).select(key, "_b", ts, *cols)
-
-    # A version ends where the next one opens: within the bucket, or at the
-    # first opening of the subject's next bucket that has one.
-    next_local = F.lead(ts).over(local)
-    firsts = opened.groupBy(key, "_b").agg(F.min(ts).alias("_open"))
-    later = Window.partitionBy(key).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    following = firsts.select(key, "_b", F.min("_open").over(later).alias("_next_bucket_open"))
-    return (
-        opened.withColumn("_next", next_local)
-        .join(following, [key, "_b"], "left")
-        .select(key, F.col(ts).alias("version_from"),
-                F.coalesce("_next", "_next_bucket_open").alias("version_to"), *cols)
-    )
+    order = Window.partitionBy(key).orderBy(ts)
+    texts = F.struct(*cols)
+    opened = (observations.select(key, ts, *cols, F.lag(texts).over(order).alias("_before"))
+              .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(texts)))
+    return opened.select(key, F.col(ts).alias("version_from"), F.lead(ts).over(order).alias("version_to"), *cols)
 
 
 def scd2_apply(history: DataFrame, runs: DataFrame, cols: list[str], key: str = "subject_id",
@@ -108,15 +75,9 @@ def drop_empty_versions(history: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def mark_first_version(history: DataFrame, key: str = "subject_id") -> DataFrame:
-    """Flag each subject's earliest version (`is_first`).
-
-    The earliest start per subject is a grouped minimum joined back on the
-    subject, so a subject with many versions is reduced map-side.
-    """
-    firsts = history.groupBy(key).agg(F.min("version_from").alias("_first_from"))
-    return (history.join(firsts, key, "left")
-            .withColumn("is_first", F.col("version_from") == F.col("_first_from"))
-            .drop("_first_from"))
+    """Flag each subject's earliest version (`is_first`)."""
+    order = Window.partitionBy(key).orderBy("version_from")
+    return history.withColumn("is_first", F.lag("version_from").over(order).isNull())
 
 
 def validity_intervals(history: DataFrame, cols: list[str], key: str = "subject_id") -> DataFrame:

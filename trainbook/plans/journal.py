@@ -21,7 +21,7 @@ from trainbook.operators import quality as Q
 from trainbook.operators import sessions as S
 from trainbook.operators import staging as ST
 from trainbook.sources.food import food_daily
-from trainbook.sources.notes import current_notes, dated_notes, note_date_errors
+from trainbook.sources.notes import all_dated_notes, current_notes, dated_notes, note_date_errors
 from trainbook.sources.tables import optional_table, read_table
 
 # The calendar end used when a caller gives none: the last day of the data year.
@@ -144,8 +144,11 @@ class Journal:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return D.daily_facts(self.checkins, self.sets, self.health, self.workouts, self.food,
-                             self.staged_plan, self.staged_goals, self.as_of)
+        j = self
+        if not self.given.keys() & {"notes", "dated", "raw_sets"}:
+            # Nothing is written yet: read the captures once for all kinds of notes.
+            j = self.using(dated=all_dated_notes(self.journal_files))
+        return D.daily_facts(j.checkins, j.sets, j.health, j.workouts, j.food, j.staged_plan, j.staged_goals, self.as_of)
 
     @cached_property
     def sessions(self) -> DataFrame:

@@ -37,6 +37,19 @@ def current_notes(journal_files: DataFrame) -> DataFrame:
     )
 
 
+def all_dated_notes(journal_files: DataFrame) -> DataFrame:
+    """`dated_notes` of all folders, for jobs that use every folder.
+
+    Captures are narrowed to dated notes first. The folder is then taken from
+    the aggregated value, so that a later filter on it leaves the aggregation
+    as it is and Spark runs it once for all folders.
+    """
+    latest = F.max_by(F.struct("folder", "text"), "modified_at")
+    found = _dated_candidates(journal_files).groupBy(*PATH).agg(latest.alias("c"))
+    return (found.select("subject_id", "c.folder", "file", name_date(F.col("file")).alias("date"), "c.text")
+            .where(F.col("date").isNotNull() & F.col("text").isNotNull()))
+
+
 def _dated_candidates(notes: DataFrame) -> DataFrame:
     return notes.where(
         F.col("folder").isin(DATED_FOLDERS)

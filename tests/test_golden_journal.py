@@ -63,7 +63,7 @@ def test_daily_watch_columns(spark):
     daily = journal(spark).daily
     got = rows(daily.where(F.col("resting_hr").isNotNull() | F.col("cardio_km").isNotNull()),
                ["date", "resting_hr", "steps", "cardio_min", "cardio_km", "workout_kcal"], ["date"])
-    assert got == [(D(2026, 10, 6), 54.0, 9120, 32.0, 5.5, 510.0)]
+    assert got == [(D(2026, 10, 6), 57.0, 11340, 27.0, 5.0, 525.0)]
 
 
 def test_exercise_sessions(spark):

@@ -66,17 +66,20 @@ def test_known_spans_match_plain_search(spark, name):
         assert got[i]["known"] == brute.spans(kinds, text)[1]
         assert set(got[i]["known"].split(",")) <= set(got[i]["all"].split(",")) | {""}
     if name == "secrets":
+        numbered = spark.createDataFrame([(1, "archive/2024/05/12/story-20240512")], "doc_id long, text string")
+        assert secrets.find_secrets(numbered, secrets.train(secrets.labelled_strings(numbered))).first()["spans"] == []
         assert got[8]["all"] == "random:4:28" and all(got[i]["all"] == "" for i, *_ in ordinary)
 
 
 def test_contexts_reveal_unseen_identifiers(spark):
     rng = random.Random(1)
     known = [(i, f"{prose(rng, 20)} member contact: u{i}@example.org {prose(rng, 5)}", None) for i in range(12)]
-    unseen = [(50, f"{prose(rng, 9)} member contact: 7781-33-QX ok", None), (51, f"{prose(rng, 9)} order 7781-44-QX", None)]
+    unseen = [(52, "member contact: 2024 ok", None), (53, "born in 2024", None),
+              (50, f"{prose(rng, 9)} member contact: 7781-33-QX ok", None), (51, f"{prose(rng, 9)} order 7781-44-QX", None)]
     found = pii.find_personal_data(documents(spark, known + unseen)).select("doc_id", spans.listed("spans").alias("s"))
     got = dict(found.where("doc_id >= 50").collect())
-    start = unseen[0][1].index("7781")
-    assert got == {50: f"code:{start}:{start + 10}", 51: ""}
+    start = unseen[2][1].index("7781")
+    assert got == {50: f"code:{start}:{start + 10}", 51: "", 52: "code:16:20", 53: ""}
 
 
 def test_rare_contexts_count_in_a_large_corpus(spark):
@@ -138,7 +141,8 @@ def odd_vectors(n, seed):
 def test_nearest_vectors(spark):
     rows = odd_vectors(3000, 3)
     want = brute.nearest([(i, v) for i, v, _ in rows], 10)
-    exact = neighbours.search(vectors(spark, rows), F.col("vec_id") % 100 == 0).collect()
+    twice = vectors(spark, rows).unionByName(vectors(spark, rows))
+    exact = neighbours.search(twice, F.col("vec_id") % 100 == 0, share=2).collect()
     assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in exact) == sorted(w[:3] for w in want)
     split = neighbours.search(vectors(spark, rows), F.col("vec_id") % 100 == 0, partition_rows=400).collect()
     assert Counter(r["query_id"] for r in split) == Counter(w[0] for w in want)

@@ -129,22 +129,23 @@ def search(embeddings: DataFrame, is_query, k: int = 10, share: float = 0.97, pa
 
     `is_query` is a condition on `embeddings` (vec_id, embedding). A query
     visits its most probable partitions until they are expected to hold
-    `share` of its neighbours and do hold more than `k` rows; with at most
-    `partition_rows` rows there is one partition and the result is exact. The
-    model is fitted on at most `max_sample` vectors, chosen by a hash of
+    `share` of its neighbours and do hold more than `k` rows. There are at
+    least eight partitions, more if they would hold over `partition_rows` rows
+    on average, and fewer only below 32 rows for each. The model is fitted on at most `max_sample` vectors, chosen by a hash of
     their id; every row is indexed.
 
     Vectors that are null or zero, or hold null or non-finite components,
     take no part, nor do rows without an id or vectors of another length than
-    most. Equal rows tie by id. An empty table gives an empty result.
+    most. Rows that repeat an id count once. Equal vectors tie by id. An empty table gives an empty result.
     """
     rows = (embeddings.withColumn("is_query", F.coalesce(is_query, F.lit(False)))
             .where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
             .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "is_query"))
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.mode(F.size("embedding"), True).alias("length"), F.count_if("is_query").alias("queries")).first()
-    rows = rows.where(F.size("embedding") == (total["length"] or 0))
+    same_length = rows.where(F.size("embedding") == (total["length"] or 0))
+    rows = same_length.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("is_query").alias("is_query"))
     sample = rows.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toPandas()
-    parts = max(1, min(math.ceil(total["n"] / partition_rows), len(sample) // 32))
+    parts = max(1, min(max(8, math.ceil(total["n"] / partition_rows)), len(sample) // 32))
     router = learn(_matrix(sample["embedding"]), parts) if parts > 1 else learn(np.zeros((0, 1)), 1)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

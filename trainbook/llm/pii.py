@@ -21,7 +21,6 @@ BYTE = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 # Codes that may identify someone: digits and letters with joining marks, led by a digit or a few capitals.
 CODE = r"(?:[A-Z]{1,4}+[./_-]?)?[0-9](?:[./_-]?[A-Za-z0-9]){3,}+"
 INTRODUCTION = r"(?:^|\s)(\S{1,40}\s+\S{1,40})\s+\S{0,2}$"
-MENTION = "array<struct<start:int,stop:int,hit:string,context:string>>"
 
 
 def _digits(hit: Column) -> Column:
@@ -83,7 +82,7 @@ def context_documents(docs: DataFrame, contexts: DataFrame) -> DataFrame:
 
 def discover(docs: DataFrame, found: DataFrame, rounds: int = 3, min_seeds: int = 3, min_score: float = 0.8,
              min_pattern_score: float = 0.1) -> DataFrame:
-    """Identifiers that no known form covers: (instance, score), from the contexts they share with known ones.
+    """Identifiers that no known form covers: (context, instance, score), from the contexts they share with known ones.
 
     Contexts that introduce at least `min_seeds` different known instances
     become patterns, however large the corpus is. A pattern's score is the
@@ -112,7 +111,7 @@ def discover(docs: DataFrame, found: DataFrame, rounds: int = 3, min_seeds: int
         known = written(graph.where("not seed").select("context", "instance").distinct()
                         .join(scores, "context").groupBy("instance").agg((1 - doubt).alias("score"))
                         .where(F.col("score") >= min_score), "instances")
-    return known
+    return graph.where("not seed").select("context", "instance").distinct().join(scores.select("context"), "context").join(known, "instance")
 
 
 def find_personal_data(docs: DataFrame, **options) -> DataFrame:
@@ -127,7 +126,7 @@ def find_personal_data(docs: DataFrame, **options) -> DataFrame:
     unseen = discover(docs, found, **options)
     code = F.struct("m.start", F.lit(4).alias("rank"), "m.stop", F.lit("code").alias("kind"), "m.hit")
     extra = (found.select("row", F.explode("codes").alias("m")).withColumn("instance", F.lower("m.hit"))
-             .join(unseen, "instance", "left_semi").groupBy("row").agg(F.collect_list(code).alias("extra")))
+             .withColumn("context", F.col("m.context")).join(unseen, ["context", "instance"], "left_semi").groupBy("row").agg(F.collect_list(code).alias("extra")))
     return (found.join(extra, "row", "left")
             .select("doc_id", "known", F.when(F.col("extra").isNull(), F.col("known"))
                     .otherwise(F.sort_array(F.concat("known", F.col("extra")))).alias("spans")))

@@ -31,21 +31,18 @@ def known_shapes(text: Column) -> Column:
     })
 
 
-def labelled_strings(docs: DataFrame, documents: int = 2000, keys: int = 2000) -> DataFrame:
-    """Training strings (token, random): ordinary identifiers, and keys that are random by make.
+def labelled_strings(docs: DataFrame, keys: int = 2000) -> DataFrame:
+    """Training strings (token, random, n): ordinary identifiers, and keys that are random by make.
 
-    The identifiers are the longer words of at most `documents` documents,
-    chosen by a hash of their id. The keys are digests of `keys` running
-    numbers in the two spellings that keys usually have.
+    The identifiers are the longer words of all documents with their number of
+    occurrences `n`. The keys are digests of `keys` running numbers in the two
+    spellings that keys usually have.
     """
-    ids = (docs.select("doc_id").where("doc_id is not null").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-    words = F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)))
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("token")).where(~F.col("token").rlike("[0-9]"))
+    ordinary = words.groupBy("token").agg(F.count(F.lit(1)).alias("n")).select("token", F.lit(False).alias("random"), "n")
     digest = F.sha2(F.col("id").cast("string"), 256)
     spelled = F.explode(F.array(F.base64(F.unhex(digest)), F.substring(digest, 1, 40)))
-    return (texts.select(words.alias("token")).where(~F.col("token").rlike("[0-9]")).withColumn("random", F.lit(False))
-            .unionByName(docs.sparkSession.range(keys).select(spelled.alias("token")).withColumn("random", F.lit(True))))
+    return ordinary.unionByName(docs.sparkSession.range(keys).select(spelled.alias("token"), F.lit(True).alias("random"), F.lit(1).cast("long").alias("n")))
 
 
 def _symbol(char: Column) -> Column:
@@ -53,7 +50,7 @@ def _symbol(char: Column) -> Column:
 
 
 def train(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratios of symbol pairs, random over ordinary, from labelled strings.
+    """Log-likelihood ratios of symbol pairs, random over ordinary, from labelled strings (token, random, n).
 
     The result is a square table, row by row; row and column 0 stand for the
     string's start and for any symbol outside the alphabet. Only pair counts,
@@ -63,11 +60,11 @@ def train(samples: DataFrame) -> list[float]:
     chars = F.split("token", "")
     pairs = F.zip_with(F.concat(F.array(F.lit("")), chars), chars, lambda a, b: F.struct(
         F.when(a != "", _symbol(a)).otherwise(0).alias("a"), F.when(b.isNotNull(), _symbol(b)).alias("b")))
-    counts = (samples.where("token != '' and random is not null").select("random", F.explode(pairs).alias("p"))
-              .where("p.b is not null").groupBy("random", "p.a", "p.b").count().collect())
+    counts = (samples.where("token != '' and random is not null").select("random", "n", F.explode(pairs).alias("p"))
+              .where("p.b is not null").groupBy("random", "p.a", "p.b").agg(F.sum("n").alias("n")).collect())
     table = {kind: [[0.0] * side for _ in range(side)] for kind in (True, False)}
     for r in counts:
-        table[r["random"]][r["a"]][r["b"]] += r["count"]
+        table[r["random"]][r["a"]][r["b"]] += r["n"]
 
     def logs(rows: list[list[float]]) -> list[list[float]]:
         """Pair probabilities, drawn towards the frequency of the second symbol where a pair's first is rare."""
@@ -95,13 +92,14 @@ def log_ratio(token: Column, model: list[float]) -> Column:
 def find_secrets(docs: DataFrame, model: list[float], min_ratio: float = 10.0) -> DataFrame:
     """`doc_id`, `known` and `spans` per row of `docs`: spans of known shapes, and all spans.
 
-    `spans` adds kind `random`: strings of 20 or more symbols with letters and
-    digits whose log-likelihood ratio is at least `min_ratio` and that overlap
-    no known shape. A null text counts as empty; repeated rows each give a
+    `spans` adds kind `random`: strings of 20 or more symbols whose
+    log-likelihood ratio is at least `min_ratio` and that overlap no known
+    shape. Somewhere a letter must stand next to a digit, as in any random key
+    of that length; in dated paths and numbered names marks stand between. A null text counts as empty; repeated rows each give a
     row; other columns of `docs` are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    opaque = lambda hit: hit.rlike("[0-9]") & hit.rlike("[A-Za-z]") & (log_ratio(hit, model) >= min_ratio)
+    opaque = lambda hit: hit.rlike("[0-9][A-Za-z]|[A-Za-z][0-9]") & (log_ratio(hit, model) >= min_ratio)
     found = docs.select("doc_id", known_shapes(text).alias("known"),
                         spans.merged({"random": spans.find(text, OPAQUE, opaque)}).alias("random"))
     late = F.transform(spans.apart(F.col("random"), F.col("known")), lambda s: s.withField("rank", F.lit(3)))

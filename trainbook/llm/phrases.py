@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from trainbook.llm.common import written
 
 LONGEST = 5
-SHARD = 1 << 19
+SHARD = 1 << 18
 ROWS = 1 << 16
 BREAK = "\n"
 
@@ -84,6 +84,8 @@ def index_shards(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("before", pa.binary())])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This pool gives memory back once a shard is done; the default one keeps it.
+        pa.set_memory_pool(pa.system_memory_pool())
         held: dict[str, list[pa.Array]] = {}
 
         def index(lang: str) -> pa.RecordBatch:

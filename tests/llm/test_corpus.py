@@ -165,6 +165,22 @@ def test_vector_copies(spark):
     assert vector_copies.near_duplicates(vectors(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("batch", [40, 10000])
+def test_dense_group_of_vectors_keeps_all_links(spark, batch):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=16)
+    rows = vectors(spark, [(i, (centre + rng.normal(size=16) * 0.01).tolist(), 1) for i in range(400)])
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        got = vector_copies.near_duplicates(rows).collect()
+        assert {(r["n_links"], r["component_id"]) for r in got} == {(399, 0)} and len(got) == 400
+        members = rows.selectExpr("vec_id node", "0L component", "1L copies", "cast(embedding as array<double>) embedding")
+        assert {r["others"] for r in vector_copies.link_counts(members, 0.98, chunk=50).collect()} == {399}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+
+
 def test_document_copies(spark, corpus):
     docs, rows = corpus
     prints = {i: brute.simhash(t) for i, t, _ in rows if i is not None}

@@ -92,7 +92,7 @@ def close_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([none, *first]), np.concatenate([none, *second])
 
 
-def _forest(nodes: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forest(nodes: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links (node, smallest node reached) that connect what the pairs connect."""
     label = nodes.copy()
     while True:
@@ -134,7 +134,7 @@ def links(unique: DataFrame, radius: int = 2) -> DataFrame:
         """Compare the rows of whole cells, several small cells at a time."""
         def linked(block):
             i, j = close_pairs(block[1], radius)
-            a, b = _forest(block[0], i, j)
+            a, b = forest(block[0], i, j)
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
         held = np.zeros((3, 0), np.int64)

@@ -6,7 +6,7 @@ batch, so each file becomes one micro-batch.
 
 import datetime as dt
 
-from trainbook.sources.store import BucketedTable, run_dir
+from trainbook.sources.store import RunTable, run_dir
 from trainbook.streaming import upserts as U
 
 NOTES = "subject_id BIGINT, folder STRING, file STRING, text STRING, modified_at TIMESTAMP_NTZ"
@@ -30,7 +30,7 @@ def test_late_older_capture_never_replaces_a_newer_one(spark):
     older = (1, "Days", "a.md", "old", T)
     other = (1, "Days", "b.md", None, T)
     table = _run(spark, NOTES, [[newer], [older, other], [newer]], U.notes_stream_ingest)
-    got = {(r.file, r.text) for r in BucketedTable(spark, table).read().collect()}
+    got = {(r.file, r.text) for r in RunTable(spark, table, *U.NOTE_KEYS).read().collect()}
     assert got == {("a.md", "new"), ("b.md", None)}
 
 
@@ -64,11 +64,13 @@ def test_very_late_samples(spark):
     assert [r.steps for r in U.read_samples_daily(spark, table).collect()] == [570]
 
 
-def test_stored_bucket_can_lose_its_last_row(spark):
-    store = BucketedTable(spark, run_dir(spark, "store-test"))
-    rows = spark.createDataFrame([(i, i) for i in range(20)], "subject_id BIGINT, v BIGINT")
+def test_repeated_run_replaces_itself(spark):
+    store = RunTable(spark, run_dir(spark, "store-test"))
+    rows = spark.createDataFrame([(i, i) for i in [*range(20), None]], "subject_id BIGINT, v BIGINT")
     store.write(rows, 1)
     gone = rows.where("subject_id = 3")
-    store.merge(gone, lambda base, updates: base.join(updates, "subject_id", "left_anti"), 2)
-    assert {r.subject_id for r in store.read().collect()} == set(range(20)) - {3}
-    assert store.read(upto=1).count() == 20
+    for _ in range(2):
+        store.merge(gone, lambda base, updates: base.join(updates, "subject_id", "left_anti"), 2)
+        store.merge(gone.limit(0), lambda base, updates: base, 3)
+        assert {r.subject_id for r in store.read().collect()} == {*range(20), None} - {3}
+        assert store.read(before=2).count() == 21 and store.last_run() == 2

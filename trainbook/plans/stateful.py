@@ -1,8 +1,8 @@
 """Jobs that keep state between runs: stored histories and a stored daily table.
 
 History is the only data that cannot be rebuilt from the landing tables if
-its observations are lost, so it is written to a `BucketedTable`, and every
-update writes a new version instead of overwriting the stored one.
+its observations are lost, so it is written to a `RunTable`: every run adds
+the people it changed and leaves what is stored as it is.
 """
 
 from __future__ import annotations
@@ -15,83 +15,67 @@ from pyspark.sql import functions as F
 from trainbook.operators.daily import DAILY_COLUMNS
 from trainbook.operators.history import scd2_apply, scd2_history
 from trainbook.plans.journal import Journal
-from trainbook.sources.store import BucketedTable
-
-_EPOCH = dt.datetime(1970, 1, 1)
-
+from trainbook.sources.store import RunTable, matching
 
 def ntz(ts: dt.datetime):
     """A timestamp-without-zone literal, independent of the session time zone."""
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _micros(ts: dt.datetime) -> int:
-    return (ts - _EPOCH) // dt.timedelta(microseconds=1)
+def _changing(stored: DataFrame | None, runs: DataFrame, cols: list[str]) -> DataFrame:
+    """The runs of people whose history they change: those who are new, or whose texts differ from the open version."""
+    if stored is None:
+        return runs
+    open_ = stored.where("version_to is null").select(F.col("subject_id").alias("_s"), "version_from", F.struct(*cols).alias("_open"))
+    differs = (F.col("observed_at") > F.col("version_from")) & ~F.struct(*cols).eqNullSafe(F.col("_open"))
+    changed = (runs.join(open_, F.col("subject_id").eqNullSafe(F.col("_s")), "left")
+               .where(F.col("version_from").isNull() | differs).select("subject_id").distinct())
+    return matching(runs, changed, ["subject_id"])
 
 
-def apply_runs(spark: SparkSession, history_path: str, runs: DataFrame, cols: list[str],
-               version: int | None = None) -> DataFrame:
-    """Merge runs into the stored history at `history_path` and return the new history.
+def apply_runs(spark: SparkSession, history_path: str, runs: DataFrame, cols: list[str], run: int | None = None) -> DataFrame:
+    """Merge observed runs into the stored history at `history_path` and return the new history.
 
-    Only the buckets of subjects with a run are rewritten, as a new version.
-    Re-applying the same runs gives the same history; a run at or before a
-    subject's open version is ignored.
+    Only people whose history changes are written. Re-applying the same runs
+    writes nothing; a run at or before a person's open version is ignored.
     """
-    store = BucketedTable(spark, history_path)
-    if version is None:
-        version = (store.latest() or 0) + 1
+    store = RunTable(spark, history_path)
+    if run is None:
+        run = store.last_run() + 1
 
     def combine(base, updates):
-        if base is None:
-            return scd2_history(updates, cols)
-        return scd2_apply(base, updates, cols)
-
-    store.merge(runs.select("subject_id", "observed_at", *cols), combine, version)
-    return store.read()
+        return scd2_history(updates, cols) if base is None else scd2_apply(base, updates, cols)
 
+    runs = runs.select("subject_id", "observed_at", *cols)
+    store.merge(_changing(store.read(run), runs, cols), combine, run)
+    stored = store.read()
+    return scd2_history(runs, cols) if stored is None else stored
 
-def store_history(spark: SparkSession, history_path: str, history: DataFrame, version: int = 1) -> DataFrame:
-    """Store a history built in one pass as the first version of a history table."""
-    store = BucketedTable(spark, history_path)
-    store.write(history, version)
-    return store.read()
 
-
-def _month_ends(lo: dt.datetime, hi: dt.datetime) -> list[dt.datetime]:
-    ends = []
-    y, m = lo.year, lo.month
-    while True:
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-        end = dt.datetime(y, m, 1)
-        ends.append(min(end, hi))
-        if end > hi:
-            return ends
+def store_history(spark: SparkSession, history_path: str, history: DataFrame) -> DataFrame:
+    """Store a history built in one pass as the first run of a history table."""
+    store = RunTable(spark, history_path)
+    store.write(history, 1)
+    stored = store.read()
+    return history if stored is None else stored
 
 
 def replay_history(spark: SparkSession, observations: DataFrame, cols: list[str], history_path: str) -> DataFrame:
-    """Rebuild a history by applying runs in time order, storing it after each step.
+    """Rebuild a history by applying observations in time order, storing it after each calendar month.
 
-    Runs are applied a calendar month at a time (one distributed job per
-    month; applying a month of runs at once equals applying them one by
-    one). Each step is stored as a version named by the step's end time, so a
-    stopped replay resumes after the last stored step.
+    Applying a month at once equals applying its observations one by one.
+    Each month is a run of its own, numbered by year and month. A stopped
+    replay goes on with the last stored month, which it replaces, since
+    observations may have been added to it.
     """
-    store = BucketedTable(spark, history_path)
     obs = observations.select("subject_id", "observed_at", *cols)
-    bounds = obs.agg(F.min("observed_at").alias("lo"), F.max("observed_at").alias("hi")).first()
-    if bounds["lo"] is None:
+    month = F.year("observed_at") * 12 + F.month("observed_at")
+    first, last = obs.agg(F.min(month), F.max(month)).first()
+    if first is None:
         return scd2_history(obs, cols)
-    done = store.latest()
-    previous = None if done is None else _EPOCH + dt.timedelta(microseconds=done)
-    for end in _month_ends(bounds["lo"], bounds["hi"]):
-        if previous is not None and end <= previous:
-            continue
-        step = obs.where(F.col("observed_at") <= ntz(end))
-        if previous is not None:
-            step = step.where(F.col("observed_at") > ntz(previous))
-        apply_runs(spark, history_path, step, cols, _micros(end))
-        previous = end
-    return store.read()
+    for run in range(max(first, RunTable(spark, history_path).last_run()), last + 1):
+        history = apply_runs(spark, history_path, obs.where(month == run), cols, run)
+    return history
 
 
 def _known_before(df: DataFrame, ts: str, cutoff) -> DataFrame:
@@ -112,14 +96,14 @@ def journal_before(journal: Journal, cutoff: dt.datetime, as_of=None) -> Journal
 
 def refresh_daily(spark: SparkSession, table_path: str, journal: Journal, new_captures: DataFrame,
                   new_food: DataFrame | None, new_plan: DataFrame, new_goals: DataFrame,
-                  version: int | None = None) -> DataFrame:
+                  run: int | None = None) -> DataFrame:
     """Bring a stored daily table up to date after new landing rows arrived.
 
     `journal` sees every landing row (old and new); the new rows only name
     the people to recompute. Their daily rows are rebuilt from all their
     inputs (people never affect each other) and replace their stored rows;
-    other people are not recomputed, and buckets without an affected person
-    are not rewritten. With no new rows nothing is written.
+    other people are neither recomputed nor written. With no new rows nothing
+    is written.
     """
     parts = [new_captures.select("subject_id"), new_plan.select("subject_id"), new_goals.select("subject_id")]
     if new_food is not None:
@@ -128,9 +112,7 @@ def refresh_daily(spark: SparkSession, table_path: str, journal: Journal, new_ca
     for p in parts[1:]:
         affected = affected.unionByName(p)
     affected = affected.distinct()
-    store = BucketedTable(spark, table_path)
-    if version is None:
-        version = (store.latest() or 0) + 1
+    store = RunTable(spark, table_path)
 
     def own(df: DataFrame | None) -> DataFrame | None:
         return None if df is None else df.join(affected, "subject_id", "left_semi")
@@ -138,14 +120,9 @@ def refresh_daily(spark: SparkSession, table_path: str, journal: Journal, new_ca
     fresh = Journal(spark, own(journal.journal_files), own(journal.plan_observations), own(journal.goal_observations),
                     own(journal.food_days), own(journal.subjects), as_of=journal.as_of, food_since=journal.food_since).daily
 
-    def combine(base, updates):
-        if base is None:
-            return updates
-        return base.join(affected, "subject_id", "left_anti").select(*DAILY_COLUMNS).unionByName(updates)
-
-    store.merge(fresh.select(*DAILY_COLUMNS), combine, version, touch=affected)
+    store.write(fresh.select(*DAILY_COLUMNS), store.last_run() + 1 if run is None else run, affected)
     out = store.read()
-    return out.select(*DAILY_COLUMNS) if out is not None else fresh.select(*DAILY_COLUMNS).limit(0)
+    return fresh.select(*DAILY_COLUMNS) if out is None else out.select(*DAILY_COLUMNS)
 
 
 def restated_days(journal: Journal, cutoff: dt.datetime, as_of="2026-09-30") -> DataFrame:

@@ -1,34 +1,28 @@
-"""Stored tables that are updated in place by later runs.
+"""Stored tables that later runs bring up to date.
 
-Plain Parquet has no MERGE, and overwriting a path while reading it destroys
-the data, so a stored table is kept as numbered versions under one folder:
+A stored table is two ordinary Parquet tables partitioned by run:
 
-    <path>/v=<version>-<attempt>/bucket=<b>/part-*.parquet
-    <path>/_versions/<version>.json
+    <path>/rows/run=<n>/    all rows of the keys that run n changed
+    <path>/keys/run=<n>/    these keys, written last
 
-Rows are spread over a fixed number of buckets by a hash of the key column,
-and a version holds only the buckets it rewrote. Its manifest names the folder
-of every bucket that has rows, so reading needs that one small file, and a
-bucket whose last row went away is simply not named. A version counts once its
-manifest is there, so a job that dies half-way leaves the previous state
-readable. Nothing is overwritten or deleted. Writing a version that is already
-committed is skipped, which makes a retried batch a no-op.
+A reader takes each key's rows from the newest run that lists it, so a run
+counts once its keys are there, unchanged keys are never written again, and a
+key listed without rows is gone. A repeated run replaces its own partitions
+and nothing else, which makes retries safe. One writer at a time.
 
-Old versions are kept; removing them is a retention decision for the owner of
+Earlier runs are kept; removing them is a retention decision for the owner of
 the folder.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "bucket"
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for durable job state (`spark.checkpoint.dir`)."""
@@ -50,114 +44,53 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/trainbook/{name}-{uuid.uuid4().hex[:12]}"
 
 
-class _Fs:
-    """The folder of a stored table, through Spark's own file systems."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.jvm = spark.sparkContext._jvm
-        self.root = path
-        self.fs = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _path(self, name: str):
-        return self.jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}" if name else self.root)
-
-    def children(self, name: str) -> list[str]:
-        p = self._path(name)
-        return [s.getPath().getName() for s in self.fs.listStatus(p)] if self.fs.exists(p) else []
-
-    def read(self, name: str) -> dict:
-        with_stream = self.fs.open(self._path(name))
-        try:
-            return json.loads(self.jvm.org.apache.commons.io.IOUtils.toString(with_stream, "UTF-8"))
-        finally:
-            with_stream.close()
-
-    def write(self, name: str, content: dict) -> None:
-        """Write a small file that appears complete or not at all."""
-        draft = self._path(f"{name}-{uuid.uuid4().hex[:8]}.draft")
-        stream = self.fs.create(draft, False)
-        stream.write(json.dumps(content).encode())
-        stream.close()
-        self.fs.rename(draft, self._path(name))
-
+def matching(df: DataFrame, keys: DataFrame, on: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows of `df` whose `on` columns (null equals null) are, or with `left_anti` are not, in `keys`."""
+    named = keys.select(*[F.col(k).alias(f"_{k}") for k in on])
+    return df.join(named, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in on], how)
 
-class BucketedTable:
-    """A versioned table bucketed by a hash of `key`; see the module docstring.
 
-    `buckets` must stay the same for the life of a table; choose it so that a
-    bucket holds a few hundred MB at the expected size.
-    """
+class RunTable:
+    """A stored table whose rows belong to `keys`; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "subject_id", buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, *keys: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    def _fs(self) -> _Fs:
-        return _Fs(self.spark, self.path)
-
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        return sorted(int(n[:-5]) for n in self._fs().children("_versions") if n.endswith(".json"))
-
-    def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def _state(self, upto: int | None = None) -> dict[int, str]:
-        """The folder of each bucket that has rows, as of version `upto`."""
-        known = [v for v in self.versions() if upto is None or v <= upto]
-        if not known:
-            return {}
-        return {int(b): folder for b, folder in self._fs().read(f"_versions/{known[-1]:020d}.json").items()}
-
-    def read(self, upto: int | None = None, buckets=None) -> DataFrame | None:
-        """The table's rows (as of version `upto`, optionally some buckets only); None if never written."""
-        state = self._state(upto)
-        paths = [f"{self.path}/{state[b]}/{BUCKET}={b}" for b in sorted(state) if buckets is None or b in set(buckets)]
-        if not paths:
+        self.keys = list(keys or ["subject_id"])
+
+    def _part(self, name: str, before: int | None = None) -> DataFrame | None:
+        """`rows` or `keys` of all runs, or of those before `before`; None while there are none."""
+        try:
+            df = self.spark.read.parquet(f"{self.path}/{name}")
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+        return df if before is None else df.where(F.col("run") < before)
+
+    def last_run(self) -> int:
+        """Number of the newest run that changed anything; 0 if there is none."""
+        keys = self._part("keys")
+        return 0 if keys is None else keys.agg(F.max("run")).first()[0]
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """The table's rows, optionally as they were before a run or for the keys in `only`; None if never written."""
+        rows, keys = self._part("rows", before), self._part("keys", before)
+        if rows is None or keys is None:
             return None
-        df = self.spark.read.option("basePath", self.path).parquet(*paths)
-        return df.drop("v", BUCKET)
-
-    def bucket_of(self, c) -> F.Column:
-        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
-
-    def write(self, df: DataFrame, version: int, replaced=()) -> bool:
-        """Write `df` as `version`; skip if already committed.
-
-        `df` replaces the buckets it has rows for and those in `replaced`,
-        which lose all rows if it has none for them.
-        """
-        if version in self.versions():
-            return False
-        name = f"v={version:020d}-{uuid.uuid4().hex[:8]}"
-        rows = df.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-        # A bucket's rows are spread over tasks by a hash of the row, so that
-        # a very large key is split; a retried task writes the same rows.
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8))
-        rows.repartition(F.col(BUCKET), spread).write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{name}")
-        state = {b: folder for b, folder in self._state(version).items() if b not in set(replaced)}
-        fs = self._fs()
-        state |= {int(c.split("=", 1)[1]): name for c in fs.children(name) if c.startswith(f"{BUCKET}=")}
-        fs.write(f"_versions/{version:020d}.json", state)
-        return True
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-              version: int, touch: DataFrame | None = None) -> bool:
-        """Rewrite the buckets touched by `updates` as `combine(stored rows of those buckets, updates)`.
-
-        `touch`, when given, names the keys whose buckets are rewritten
-        (default: the keys in `updates`). Only bucket numbers (at most
-        `buckets` small integers) reach the driver; rows stay on the
-        executors.
-        """
-        if version in self.versions():
-            return False
-        keys = updates if touch is None else touch
-        touched = [r[0] for r in keys.select(self.bucket_of(F.col(self.key))).distinct().collect()]
-        if not touched:
-            return False
-        base = self.read(upto=version - 1, buckets=touched)
-        return self.write(combine(base, updates), version, touched)
+        if only is not None:
+            keys = matching(keys, only, self.keys)
+        newest = keys.groupBy(*self.keys).agg(F.max("run").alias("run"))
+        return matching(rows, newest, [*self.keys, "run"]).drop("run")
+
+    def write(self, rows: DataFrame, run: int, changed: DataFrame | None = None) -> None:
+        """Store `rows` as all rows of the keys in `changed` (default: the keys they have)."""
+        keys = (rows if changed is None else changed).select(*self.keys).distinct()
+        for name, df in (("rows", rows), ("keys", keys)):
+            (df.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run").parquet(f"{self.path}/{name}"))
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], run: int) -> None:
+        """Replace the rows of the keys in `updates` by `combine(their stored rows, updates)`."""
+        changed = updates.select(*self.keys).distinct()
+        self.write(combine(self.read(run, changed), updates), run, changed)

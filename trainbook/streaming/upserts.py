@@ -1,12 +1,10 @@
 """Streaming jobs that keep stored tables current as new rows arrive.
 
 Each job reads a stream with Structured Streaming and, in `foreachBatch`,
-merges the micro-batch into a `BucketedTable`. The merge for batch `n`
-writes version `n + 1` and reads the state as of version `n`; a batch that is
-re-run after a failure finds its version already committed and is skipped,
-and a half-written version is simply written again. So a restart resumes
-from the checkpoint without losing or double-applying rows, whatever the
-order of arrival or the batch split.
+merges the micro-batch into a `RunTable`. Batch `n` is run `n + 1` and reads
+the state before that run; a batch that is repeated after a failure replaces
+its own run. So a restart resumes from the checkpoint without losing or
+double-applying rows, whatever the order of arrival or the batch split.
 """
 
 from __future__ import annotations
@@ -18,19 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from trainbook.operators.history import scd2_history
 from trainbook.operators.wearables import DAILY_TYPES, band_samples, daily_figures
 from trainbook.sources.notes import current_notes
-from trainbook.sources.store import BucketedTable
+from trainbook.sources.store import RunTable
 
 FOOD_COLUMNS = ["subject_id", "date", "kcal", "protein_g", "carbs_g", "fat_g", "fetched_at"]
 SAMPLE_DAYS = "subject_id BIGINT, date DATE, sleep_h DOUBLE, resting_hr DOUBLE, steps BIGINT"
-# Stored samples and their figures lie in about one folder per day of a year.
-DAY_BUCKETS = 365
+DAY_KEYS = ["subject_id", "date"]
+NOTE_KEYS = ["subject_id", "folder", "file"]
 NOTE_COLUMNS = ["subject_id", "folder", "file", "text", "modified_at"]
 
 
 def _held(handle):
     """Keep each micro-batch in memory while it is merged: the merge reads it
-    twice (touched buckets, then rows), and a re-read would run the batch's
-    plan again."""
+    several times (its keys, then its rows), and a re-read would run the
+    batch's plan again."""
     def run(batch: DataFrame, batch_id: int):
         batch.persist()
         try:
@@ -62,7 +60,7 @@ def merge_notes(base: DataFrame | None, updates: DataFrame) -> DataFrame:
 def notes_stream_ingest(captures: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep a current-notes table (one row per path) up to date from a stream of captures."""
-    store = BucketedTable(captures.sparkSession, table_path)
+    store = RunTable(captures.sparkSession, table_path, *NOTE_KEYS)
 
     def handle(batch: DataFrame, batch_id: int):
         store.merge(batch, merge_notes, batch_id + 1)
@@ -82,7 +80,7 @@ def merge_food(base: DataFrame | None, updates: DataFrame) -> DataFrame:
 def food_stream_upsert(fetches: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Merge food fetches into a per-day table, the latest fetch winning."""
-    store = BucketedTable(fetches.sparkSession, table_path)
+    store = RunTable(fetches.sparkSession, table_path, *DAY_KEYS)
 
     def handle(batch: DataFrame, batch_id: int):
         store.merge(batch, merge_food, batch_id + 1)
@@ -101,23 +99,19 @@ def observations_stream_history(observations: DataFrame, cols: list[str], observ
     subject's observations, so a late row restates its subject's versions.
     """
     spark = observations.sparkSession
-    obs_store = BucketedTable(spark, observations_path)
-    hist_store = BucketedTable(spark, history_path)
+    obs_store = RunTable(spark, observations_path)
+    hist_store = RunTable(spark, history_path)
     keep = ["subject_id", "observed_at", *cols]
 
     def dedup(base, updates):
         return _union(base, updates.select(*keep)).dropDuplicates(["subject_id", "observed_at"])
 
     def handle(batch: DataFrame, batch_id: int):
-        version = batch_id + 1
-        touched = [r[0] for r in batch.select(obs_store.bucket_of(F.col("subject_id"))).distinct().collect()]
-        if not touched:
-            return
-        obs_store.merge(batch, dedup, version)
-        if version in hist_store.versions():
-            return
-        stored = obs_store.read(upto=version, buckets=touched)
-        hist_store.write(scd2_history(stored, cols), version)
+        run = batch_id + 1
+        obs_store.merge(batch, dedup, run)
+        stored = obs_store.read(run + 1, batch)
+        if stored is not None:
+            hist_store.write(scd2_history(stored, cols), run)
 
     return _run(observations.select(*keep), handle, checkpoint, available_now)
 
@@ -126,33 +120,31 @@ def samples_stream_daily(samples: DataFrame, subjects: DataFrame, table_path: st
                          available_now: bool = True) -> StreamingQuery:
     """Maintain daily band sleep, resting heart rate and steps from a stream of samples.
 
-    Distinct band samples are stored by the day they end. A batch reads only
-    the days it touches, keeps each sample's first sync and recomputes these
+    Distinct band samples are stored by person and the day they end. A batch
+    reads only the days it touches, keeps each sample's first sync and recomputes these
     days' figures, so a sample counts once however late it is sent again, and
     a late first sync still updates its day.
     """
     spark = samples.sparkSession
-    seen = BucketedTable(spark, f"{table_path}-samples", "date", DAY_BUCKETS)
-    figures = BucketedTable(spark, table_path, "date", DAY_BUCKETS)
+    seen = RunTable(spark, f"{table_path}-samples", *DAY_KEYS)
+    figures = RunTable(spark, table_path, *DAY_KEYS)
+    first = F.row_number().over(Window.partitionBy("sample_id").orderBy("synced_at"))
+
+    def distinct(base, updates):
+        return _union(base, updates).withColumn("_n", first).where(F.col("_n") == 1).drop("_n")
 
     def handle(batch: DataFrame, batch_id: int):
-        version = batch_id + 1
+        run = batch_id + 1
         own = band_samples(batch, subjects, DAILY_TYPES).withColumn("date", F.to_date("end_ts"))
-        touched = [r[0] for r in own.select(seen.bucket_of(F.col("date"))).distinct().collect()]
-        if not touched or version in figures.versions():
-            return
-        first = F.row_number().over(Window.partitionBy("sample_id").orderBy("synced_at"))
-
-        def distinct(base, updates):
-            return _union(base, updates).withColumn("_n", first).where(F.col("_n") == 1).drop("_n")
-
-        seen.merge(own, distinct, version)
-        figures.write(daily_figures(seen.read(upto=version, buckets=touched)), version, touched)
+        seen.merge(own, distinct, run)
+        stored = seen.read(run + 1, own)
+        if stored is not None:
+            figures.write(daily_figures(stored), run, own)
 
     return _run(samples, handle, checkpoint, available_now)
 
 
 def read_samples_daily(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained daily table, or an empty one before the first batch."""
-    stored = BucketedTable(spark, table_path, "date", DAY_BUCKETS).read()
+    stored = RunTable(spark, table_path, *DAY_KEYS).read()
     return spark.createDataFrame([], SAMPLE_DAYS) if stored is None else stored

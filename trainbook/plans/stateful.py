@@ -47,7 +47,11 @@ def apply_runs(spark: SparkSession, history_path: str, runs: DataFrame, cols: li
         return scd2_history(updates, cols) if base is None else scd2_apply(base, updates, cols)
 
     runs = runs.select("subject_id", "observed_at", *cols)
-    store.merge(_changing(store.read(run), runs, cols), combine, run)
+    changing = _changing(store.read(run), runs, cols).persist()
+    try:
+        store.merge(changing, combine, run)
+    finally:
+        changing.unpersist()
     stored = store.read()
     return scd2_history(runs, cols) if stored is None else stored
 

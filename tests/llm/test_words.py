@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from trainbook.llm import phrases, spelling, urls
+from trainbook.llm.common import written
 
 EXTRA = "n int, word string, key int, rank int, hash int, host int, score int, words int"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -56,6 +57,14 @@ def test_variants_equal_comparing_all_words(spark, rows):
     assert {tuple(r) for r in spelling.group_variants(texts(spark, rows)).collect()} == expected
 
 
+def test_gram_lists_are_joined_in_parts(spark, capsys):
+    """The lists are many times larger than the words they are made from, so no process can hold them whole."""
+    words = written(spark.createDataFrame([("garden", 9), ("gardn", 3)], "word string, n long"), "words")
+    spelling.near_pairs(words, spelling.frequent_grams(words)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_variants_of_nothing(spark):
     assert spelling.group_variants(texts(spark, [])).collect() == []
     assert spelling.group_variants(texts(spark, [("en", None), ("en", "one two")])).collect() == []

@@ -150,7 +150,8 @@ def near_pairs(words: DataFrame, frequent: Grams) -> DataFrame:
     a = words.mapInPandas(lookups, schema).select(F.col("word").alias("a"), F.col("n").alias("a_n"), "key")
     b = words.mapInPandas(lists, schema).select(F.col("word").alias("b"), F.col("n").alias("b_n"), "key")
     ordered = (F.length("b") > F.length("a")) | (F.col("a") < F.col("b"))
-    return a.join(b, "key").where(ordered & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n").distinct()
+    # The lists have some thirty rows per word, but Spark takes them to be as small as `words`, and would send them to every task.
+    return a.join(b.hint("merge"), "key").where(ordered & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:

@@ -26,6 +26,17 @@ def test_names_and_contents_survive(spark):
     assert {(r.file, r.reason) for r in note_date_errors(notes).collect()} == {("2026-10-07.md", "no_text")}
 
 
+def test_only_names_of_people_pass_through_the_driver(spark, monkeypatch):
+    root, passed, create = tempfile.mkdtemp(prefix="vault-"), [], spark.createDataFrame
+    for i in range(40):
+        _write(root, "Days", f"{i}.md", b"text")
+    _write(root, "Days/More.md", "1.md", b"too deep")
+    monkeypatch.setattr(spark, "createDataFrame", lambda rows, *a: passed.extend(rows) or create(rows, *a))
+    assert scan_notes(spark, root).count() == 40
+    assert passed == [("1",)]
+    assert scan_notes(spark, f"{root}/none").count() == 0
+
+
 def test_files_give_the_same_daily_table(spark):
     root = tempfile.mkdtemp(prefix="vault-")
     for folder, name, text in NOTES:

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from trainbook.llm import phrases, spelling, urls
 from trainbook.llm.common import written
@@ -97,6 +98,16 @@ def test_phrases_equal_plain_counting(spark, rows, shard, monkeypatch):
     assert {lang for lang, *_ in found} == {"en", "fr", "und"}
 
 
+def test_few_shards_share_a_file(spark, monkeypatch):
+    """A shard is a row of megabytes, and tasks hold many rows of a file at once."""
+    found = []
+    monkeypatch.setattr(phrases, "SHARD", 1)
+    monkeypatch.setattr(phrases, "written", lambda *a, **options: found.append(written(*a, **options)) or found[-1])
+    phrases.count_phrases(texts(spark, [("en", "one two")] * 6000), 4, 12)
+    rows = [r["count"] for r in found[0].groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 30 and max(rows) <= 8
+
+
 def test_phrases_of_nothing(spark):
     assert phrases.collocations(texts(spark, [])).collect() == []
     assert phrases.collocations(texts(spark, [("en", None), (None, "...")])).collect() == []

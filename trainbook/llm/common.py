@@ -17,14 +17,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """`df` written as Parquet under the cluster's shared folder and read back.
 
     This cuts lineage: a later stage that loses an executor reads the files
-    again instead of repeating the work behind them.
+    again instead of repeating the work behind them. Very large rows need few
+    `rows_per_file` (0: any number), as tasks hold many rows of a file at once.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -165,7 +165,7 @@ def count_phrases(docs: DataFrame, min_count: int = 100, bits: int = 24) -> Data
     the indexes counts words and pairs by their hashes, and the second counts
     only phrases whose pairs are all frequent, by their words.
     """
-    index = written(index_shards(docs), "index").withColumn("hashes", F.transform("words", lambda w: F.xxhash64("lang", w)))
+    index = written(index_shards(docs), "index", rows_per_file=8).withColumn("hashes", F.transform("words", lambda w: F.xxhash64("lang", w)))
     frequent = index.sparkSession.sparkContext.broadcast(frequent_pairs(index, min_count, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

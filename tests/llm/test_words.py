@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,18 @@ def test_phrases_equal_plain_counting(spark, rows, shard, monkeypatch):
     assert {lang for lang, *_ in found} == {"en", "fr", "und"}
 
 
+def test_only_phrases_of_frequent_phrases_are_counted(spark):
+    """Frequent pairs do not make a frequent phrase; counting all that they could make grows much faster than the text."""
+    docs = texts(spark, [("en", "one two. two three")] * 300 + [("en", "one two three four")])
+    index = phrases.index_shards(docs).withColumn("hashes", F.transform("words", lambda w: F.xxhash64("lang", w)))
+    table = phrases.frequent_phrases(index, 200, 24)
+    words = ["one", "two", "three", "four"]
+    hashes = np.array(spark.createDataFrame([(words,)], "w array<string>").select(F.transform("w", lambda w: F.xxhash64(F.lit("en"), w))).first()[0])
+    kept = lambda *phrase: phrases._keep(hashes.view(np.uint64), table, 4)(np.array([phrase])).tolist()
+    assert kept(0) == kept(0, 1) == kept(1, 2) == [True]
+    assert kept(3) == kept(2, 3) == kept(0, 1, 2) == [False]
+
+
 def test_few_shards_share_a_file(spark, monkeypatch):
     """A shard is a row of megabytes, and tasks hold many rows of a file at once."""
     found = []

@@ -17,7 +17,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+def written(df: DataFrame, name: str, rows_per_file: int = 0, compression: str | None = None) -> DataFrame:
     """`df` written as Parquet under the cluster's shared folder and read back.
 
     This cuts lineage: a later stage that loses an executor reads the files
@@ -25,7 +25,7 @@ def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     `rows_per_file` (0: any number), as tasks hold many rows of a file at once.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -23,6 +23,8 @@ from trainbook.llm.common import written
 LONGEST = 5
 SHARD = 1 << 18
 ROWS = 1 << 16
+HELD = 1 << 20
+HASH_BITS = 30
 BREAK = "\n"
 
 
@@ -106,9 +108,17 @@ def index_shards(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(build, "lang string, words array<string>, before binary")
 
 
-def _small(columns: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
-    """A table in batches small enough to be passed on without using much memory."""
-    return iter(pa.table(columns).to_batches(ROWS))
+def _by_first_word(found: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Counts (lang, first, rest, n) added up, a row per first word: its phrases' other words and their counts, as lines of text.
+
+    Text is far smaller than arrays once compressed. The batches are small
+    enough to be passed on without using much memory.
+    """
+    added = pa.concat_tables(found).group_by(["lang", "first", "rest"], use_threads=False).aggregate([("n", "sum")])
+    added = added.set_column(added.column_names.index("n_sum"), "n", added["n_sum"].cast(pa.string()))
+    rows = added.group_by(["lang", "first"], use_threads=False).aggregate([("rest", "list"), ("n", "list")])
+    lines = {c: pc.binary_join(rows[f"{c}_list"], BREAK) for c in ("rest", "n")}
+    return iter(pa.table({"lang": rows["lang"], "first": rows["first"], **lines}).to_batches(ROWS))
 
 
 def _head(hashes: np.ndarray, phrases: np.ndarray, size: int) -> np.ndarray:
@@ -130,28 +140,58 @@ def _keep(hashes: np.ndarray, table: np.ndarray, size: int) -> Callable[[np.ndar
     return keep
 
 
-def frequent_pairs(index: DataFrame, min_count: int, bits: int) -> np.ndarray:
-    """A table of 2 ** `bits` bits in which each word and word pair with at least `min_count` occurrences sets the bit of its hash.
+def _added(found: list[tuple[np.ndarray, np.ndarray]], most: int) -> pa.RecordBatch:
+    """Counts (hashes, n) added up by the first `HASH_BITS` bits of the hash, `most` at most.
 
-    Words are counted first, then the pairs of frequent words. The table has
-    the same size for every corpus. Other phrases may share a set bit, which
-    costs time but changes no count.
+    A row holds all counts whose first bits agree, so it needs only the 16
+    bits in which they differ. Counts take a byte; larger ones come in pieces.
+    """
+    hashes, n = (np.concatenate(arrays) for arrays in zip(*found))
+    numbers = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+    order = np.argsort(numbers)
+    starts = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+    n = np.minimum(np.add.reduceat(n[order], starts), most) if len(n) else n
+    pieces = -(-n // 127)
+    numbers, bytes_ = np.repeat(numbers[order][starts], pieces), np.full(pieces.sum(), 127, np.int8)
+    bytes_[np.cumsum(pieces) - 1] = n - 127 * (pieces - 1)
+    rows = np.flatnonzero(np.diff(numbers >> 16, prepend=-1))
+    ends = pa.array(np.append(rows, len(numbers)), pa.int32())
+    return pa.RecordBatch.from_pydict({
+        "high": pa.array(numbers[rows] >> 16, pa.int32()),
+        "low": pa.ListArray.from_arrays(ends, pa.array(numbers.astype(np.uint16).view(np.int16))),
+        "n": pa.ListArray.from_arrays(ends, pa.array(bytes_))})
+
+
+def frequent_phrases(index: DataFrame, min_count: int, bits: int) -> np.ndarray:
+    """A table of 2 ** `bits` bits in which each phrase of less than `LONGEST` words with at least `min_count` occurrences sets the bit of its hash.
+
+    Words are counted first, then the pairs of frequent words, and so on: a
+    phrase is counted only if the two phrases that lack its first or its last
+    word are frequent. The table has the same size for every corpus. Other
+    phrases may share a set bit, which costs time but changes no count.
     """
     table = np.zeros(1 << bits - 3, np.uint8)
-    for size in (1, 2):
+    for size in range(1, LONGEST):
         frequent = index.sparkSession.sparkContext.broadcast(table)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = []
             for batch in batches:
                 for before, hashes in zip(batch["before"], batch["hashes"]):
                     hashes = hashes.values.to_numpy().view(np.uint64)
                     *_, (phrases, n) = intervals(np.frombuffer(before.as_py(), "<i4"), _keep(hashes, frequent.value, size - 1), size)
-                    yield from _small({"hash": pa.array(_head(hashes, phrases, size).view(np.int64)), "n": pa.array(n)})
-
-        counts = index.select("before", "hashes").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-        bit = F.shiftrightunsigned("hash", 64 - bits)
-        cells = (counts.where(F.col("n") >= min_count).groupBy(F.shiftright(bit, 3).alias("cell"))
-                 .agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(hash, {64 - bits}) & 7 as int))")).alias("bits")).toPandas())
+                    found.append((_head(hashes, phrases, size), n))
+                    if sum(len(n) for _, n in found) >= HELD:
+                        yield _added(found, min_count)
+                        found = []
+            if found:
+                yield _added(found, min_count)
+
+        counts = (index.select("before", "hashes").mapInArrow(count, "high int, low array<smallint>, n array<tinyint>")
+                  .repartition("high").select("high", F.inline(F.arrays_zip("low", "n"))).groupBy("high", "low").agg(F.sum("n").alias("n")))
+        bit = F.shiftright(F.shiftleft("high", 16).bitwiseOR(F.col("low").cast("int").bitwiseAND(0xFFFF)), HASH_BITS - bits)
+        cells = (counts.where(F.col("n") >= min_count).select(bit.alias("bit")).groupBy(F.shiftright("bit", 3).alias("cell"))
+                 .agg(F.bit_or(F.expr("shiftleft(1, bit & 7)")).alias("bits")).toPandas())
         frequent.unpersist()
         table = table.copy()
         table[cells["cell"].to_numpy(np.int64)] |= cells["bits"].to_numpy(np.uint8)
@@ -161,28 +201,38 @@ def frequent_pairs(index: DataFrame, min_count: int, bits: int) -> np.ndarray:
 def count_phrases(docs: DataFrame, min_count: int = 100, bits: int = 24) -> DataFrame:
     """(lang, phrase, n) for all phrases of up to `LONGEST` words with `min_count` or more occurrences; phrase '' counts all words.
 
-    No phrase is more frequent than a word pair in it. So a first pass over
-    the indexes counts words and pairs by their hashes, and the second counts
-    only phrases whose pairs are all frequent, by their words.
+    No phrase is more frequent than a shorter one in it. So the first passes
+    over the indexes find the frequent phrases of each length by their hashes,
+    and the last counts only these, and the longest ones made of them, by
+    their words.
     """
-    index = written(index_shards(docs), "index", rows_per_file=8).withColumn("hashes", F.transform("words", lambda w: F.xxhash64("lang", w)))
-    frequent = index.sparkSession.sparkContext.broadcast(frequent_pairs(index, min_count, bits))
+    index = written(index_shards(docs), "index", rows_per_file=8, compression="zstd").withColumn("hashes", F.transform("words", lambda w: F.xxhash64("lang", w)))
+    frequent = index.sparkSession.sparkContext.broadcast(frequent_phrases(index, min_count, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
         for batch in batches:
             for lang, words, before, hashes in zip(*[batch[c] for c in ("lang", "words", "before", "hashes")]):
                 before, hashes = np.frombuffer(before.as_py(), "<i4"), hashes.values.to_numpy().view(np.uint64)
 
-                def rows(phrases, n):
-                    return _small({"lang": pa.repeat(lang, len(n)), "phrase": phrases, "n": pa.array(n, pa.int64())})
+                def rows(first, rest, n):
+                    return pa.table({"lang": pa.repeat(lang, len(n)), "first": first, "rest": rest, "n": pa.array(n, pa.int64())})
 
-                yield from rows(pa.array([""]), [np.count_nonzero(before)])
-                for phrases, n in intervals(before, _keep(hashes, frequent.value, 2)):
-                    text = [words.values.take(pa.array(column)) for column in phrases.T]
-                    yield from rows(pc.binary_join_element_wise(*text, " "), n)
+                found.append(rows(pa.array([""]), pa.array([""]), [np.count_nonzero(before)]))
+                for phrases, n in intervals(before, _keep(hashes, frequent.value, LONGEST - 1)):
+                    first, *rest = [words.values.take(pa.array(column)) for column in phrases.T]
+                    found.append(rows(first, pc.binary_join_element_wise(*rest, " ") if rest else pa.repeat("", len(n)), n))
+                if sum(map(len, found)) >= HELD:
+                    yield from _by_first_word(found)
+                    found = []
+        if found:
+            yield from _by_first_word(found)
 
-    return (index.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= min_count) | (F.col("phrase") == "")))
+    lines = F.arrays_zip(F.split("rest", BREAK).alias("rest"), F.split("n", BREAK).cast("array<long>").alias("n"))
+    counts = (index.mapInArrow(count, "lang string, first string, rest string, n string").repartition("lang", "first")
+              .select("lang", "first", F.inline(lines)).groupBy("lang", "first", "rest").agg(F.sum("n").alias("n")))
+    return (counts.where((F.col("n") >= min_count) | (F.col("first") == ""))
+            .select("lang", F.concat_ws(" ", "first", F.nullif("rest", F.lit(""))).alias("phrase"), "n"))
 
 
 def collocations(docs: DataFrame, k: int = 2000, min_count: int = 100, covered: float = 1.0, bits: int = 24) -> DataFrame:
@@ -192,7 +242,7 @@ def collocations(docs: DataFrame, k: int = 2000, min_count: int = 100, covered:
     words. Cut in two, its parts occur `l` and `r` times; `score` is 1000 a n
     / (l r), rounded down, for the cut where it is lowest (ties: the first).
     Phrases are left out if one that holds them occurs at least `covered`
-    times as often. `bits` sizes the table in `frequent_pairs`. Ties in score go to the more frequent phrase, then to the
+    times as often. `bits` (at most `HASH_BITS`) sizes the table in `frequent_phrases`. Ties in score go to the more frequent phrase, then to the
     smaller one. Phrases do not cross `.,;:!?` or line ends. A null language
     is `und`; null and empty texts have no words; repeated rows count each
     time; other columns are ignored.
